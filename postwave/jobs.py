@@ -8,12 +8,24 @@ shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from postwave.operators import stats
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postwave.functions.times import day_bucket as bucket
+from postwave.operators import listings as listing_ops
+from postwave.operators import messages as message_ops
+from postwave.operators import newest, search, stats
+from postwave.plans import ingest
+from postwave.session import fresh_folder
+from postwave.sources import listings as listing_src
 from postwave.sources.lake import LAKE_FOLDERS, lake_conform_report, lake_folders
 from postwave.sources.lake import lake_scan as scan_lake
-from postwave.sources.tables import table_path
+from postwave.sources.tables import read_table, table_path
+
+# Load time stamped on posts landed from topics by the batch and stream loaders.
+LOAD_TIME = dt.datetime(2024, 12, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +48,8 @@ def known_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct load-time string with its UTC day."""
-    from postwave.functions.times import day_bucket as bucket
     return (lake(spark, data_dir).select("ETL_DATE").distinct()
-            .select(stats.F.col("ETL_DATE").alias("etl_date"), bucket("ETL_DATE").alias("day")))
+            .select(F.col("ETL_DATE").alias("etl_date"), bucket("ETL_DATE").alias("day")))
 
 
 def posts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +94,110 @@ def sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.lake_exact_repeats(lake(spark, data_dir))
+
+
+def load_time_literal() -> F.Column:
+    return F.lit(LOAD_TIME).cast("timestamp")
+
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listings")
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "dag_runs")
+
+
+def keyword_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per keyword item of every run."""
+    return listing_src.keyword_list(_runs(spark, data_dir))
+
+
+def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_src.listing_scan(_listings(spark, data_dir))
+
+
+def listing_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_ops.listing_guard(_listings(spark, data_dir))
+
+
+def listing_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_ops.listing_explode(_listings(spark, data_dir))
+
+
+def post_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_ops.post_project(_listings(spark, data_dir))
+
+
+def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_ops.text_clean_rows(_listings(spark, data_dir))
+
+
+def numeric_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_ops.numeric_cast_rows(_listings(spark, data_dir))
+
+
+def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_ops.message_encode(_listings(spark, data_dir))
+
+
+def keyword_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest.keyword_newest(_listings(spark, data_dir), _runs(spark, data_dir))
+
+
+def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly ingest into a fresh folder and return the published records."""
+    out = ingest.hourly_ingest(spark, _listings(spark, data_dir), _runs(spark, data_dir),
+                               fresh_folder(spark, "hourly-ingest"))
+    return ingest.read_topic_records(spark, out.records)
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.publish_report(hourly_ingest(spark, data_dir))
+
+
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_run_report(_listings(spark, data_dir), _runs(spark, data_dir))
+
+
+def keyword_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.keyword_fetch_status(_listings(spark, data_dir), _runs(spark, data_dir))
+
+
+def listings_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land valid belonging listings as lake Parquet and return the folder read back."""
+    folder = ingest.land_listings(spark, _listings(spark, data_dir), _runs(spark, data_dir),
+                                  fresh_folder(spark, "listings-to-lake"))
+    return spark.read.parquet(folder)
+
+
+def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_records")
+
+
+def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_ops.message_decode(_topics(spark, data_dir))
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_ops.message_quarantine(_topics(spark, data_dir))
+
+
+def post_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_ops.post_enrich(message_decode(spark, data_dir), load_time_literal())
+
+
+def search_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the term table of the lake; return it read back."""
+    folder = fresh_folder(spark, "search-index")
+    search.store_index(search.search_index(lake(spark, data_dir)), folder)
+    return search.load_index(spark, folder)
+
+
+def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.term_document_frequency(search_index_load(spark, data_dir))
+
+
+def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "search_requests")
+    return search.post_search(requests, search_index_load(spark, data_dir))

@@ -70,7 +70,24 @@ def enrich_columns(topic: Column, load_time: Column) -> list[Column]:
     return [values.get(n, F.col(n)).cast(t).alias(n) for n, t in LAKE_COLUMNS]
 
 
+# Enriched rows keep each row's message position under names that cannot
+# clash with the lake's own TOPIC column (names compare case-insensitively).
+STORED_POSITION = {"topic": "source_topic", "partition": "source_partition",
+                   "offset": "source_offset"}
+
+
+def enrich_for_storage(decoded: DataFrame, load_time: Column) -> DataFrame:
+    """Decoded messages as lake rows with their position in source_* columns."""
+    return decoded.select(*[F.col(k).alias(v) for k, v in STORED_POSITION.items()],
+                          *enrich_columns(F.col("topic"), load_time))
+
+
+def with_message_position(stored: DataFrame) -> DataFrame:
+    """Stored lake rows keyed as topic, partition and offset, then the lake columns."""
+    return stored.select(*[F.col(v).alias(k) for k, v in STORED_POSITION.items()],
+                         *[n for n, _ in LAKE_COLUMNS])
+
+
 def post_enrich(decoded: DataFrame, load_time: Column) -> DataFrame:
     """Decoded messages as lake rows keyed by topic, partition and offset."""
-    return decoded.select("topic", "partition", "offset",
-                          *enrich_columns(F.col("topic"), load_time))
+    return with_message_position(enrich_for_storage(decoded, load_time))

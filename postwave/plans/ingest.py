@@ -146,3 +146,24 @@ def land_listings(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
     finally:
         guarded.unpersist()
     return f"{target}/lake"
+
+
+def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
+                       compression: str = "zstd") -> str:
+    """Land all decodable topic records once as lake Parquet under ``target``.
+
+    Undecodable records are quarantined in ``<target>/quarantine``; lake rows,
+    keyed by topic, partition and offset, go to ``<target>/lake`` (batch 0).
+    """
+    from postwave.operators.messages import (POSITION, decode_fields, enrich_for_storage,
+                                             with_parsed_value)
+    from postwave.streaming.runner import write_batch
+    parsed = with_parsed_value(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(parsed.filter(F.col("reason").isNotNull()).select(*POSITION, "reason"), 0,
+                    f"{target}/quarantine")
+        write_batch(enrich_for_storage(decode_fields(parsed, *POSITION), load_time),
+                    0, f"{target}/lake", compression=compression)
+    finally:
+        parsed.unpersist()
+    return f"{target}/lake"

@@ -33,8 +33,8 @@ def load_instant_seconds(col: Column | str) -> Column:
     ss = F.when(group(3) == "", F.lit(":00")).otherwise(group(3))
     local = F.concat(group(1), F.lit(" "), hm, ss, F.lit("+00:00"))
     wall = F.try_to_timestamp(local, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    off_h = group(6).cast("int")
-    off_m = group(7).cast("int")
+    off_h = group(6).try_cast("int")
+    off_m = group(7).try_cast("int")
     offset = F.when(group(5) == "", F.lit(0)).otherwise(
         F.when((off_h <= 23) & (off_m <= 59),
                (off_h * 3600 + off_m * 60) * F.when(group(5) == "-", -1).otherwise(1)))

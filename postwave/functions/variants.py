@@ -81,3 +81,26 @@ def is_numeric_like(v: str) -> str:
 def field(v: str, key: str) -> str:
     """The variant at key of an object; SQL null when absent, variant null when JSON null."""
     return f"variant_get({v}, '$.{key}')"
+
+
+def as_number(v: str) -> str:
+    """A JSON number as DOUBLE; strings and every other type give null."""
+    return f"CASE WHEN {is_number(v)} THEN try_variant_get({v}, '$', 'double') END"
+
+
+CONVERTERS = {"double": as_double, "bigint": as_bigint, "boolean": as_boolean,
+              "string": as_string, "number": as_number}
+
+
+def read_typed(df, fields, keep):
+    """Select ``keep`` plus typed fields read from variants, in two projections.
+
+    ``fields`` is a list of (output name, variant SQL expression, kind), kind
+    being 'double', 'bigint', 'boolean' or 'string'.  The variants are
+    extracted once in the first projection; the second converts each one,
+    so no path lookup is repeated inside a field's type checks.
+    """
+    from pyspark.sql import functions as F
+    staged = df.select(*keep, *[F.expr(expr).alias(f"_v_{name}") for name, expr, _ in fields])
+    return staged.select(*keep, *[F.expr(CONVERTERS[kind](f"`_v_{name}`")).alias(name)
+                                  for name, _, kind in fields])

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from postwave.functions import variants as V
 from postwave.functions.text import text_clean
-from postwave.schemas import CHILD_FIELDS, MESSAGE_NAMES, REQUIRED_CHILD_KEYS
+from postwave.schemas import CHILD_FIELDS, MESSAGE_COLUMNS, MESSAGE_NAMES, REQUIRED_CHILD_KEYS
 from postwave.sources.listings import CHILDREN, DOC, parse_listings
+from postwave.sources.tables import spread
 
 CHILD = "_child"
 
@@ -50,13 +51,22 @@ def with_guard(parsed: DataFrame) -> DataFrame:
 
 def listing_guard(listings: DataFrame) -> DataFrame:
     """Per listing: valid, or rejected with the first rule that applies."""
-    return with_guard(parse_listings(listings)).select("listing_id", "keyword", "valid", "reason")
+    return with_guard(parse_listings(spread(listings))).select(
+        "listing_id", "keyword", "valid", "reason")
 
 
-def explode_children(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of the children array, with its 0-based position."""
-    return (parsed.filter(F.col(CHILDREN).isNotNull())
-            .select(*keep, F.posexplode(CHILDREN).alias("pos", CHILD))
+def explode_children(parsed: DataFrame, *keep: str, only_valid: bool = False) -> DataFrame:
+    """One row per element of the children array, with its 0-based position.
+
+    A listing without an array (or, with ``only_valid``, a rejected listing)
+    explodes to no rows.  Selecting listings this way instead of with a
+    filter keeps the optimizer from copying the JSON parse into a pushed-down
+    predicate, so each body is parsed once, after the input is spread.
+    """
+    children = F.col(CHILDREN)
+    if only_valid:
+        children = F.when(F.col("valid"), children)
+    return (parsed.select(*keep, F.posexplode(children).alias("pos", CHILD))
             .withColumn("pos", F.col("pos").cast("int")))
 
 
@@ -64,22 +74,18 @@ def _post(key: str) -> str:
     return V.field(f"variant_get({CHILD}, '$.data')", key)
 
 
-def _number_only(v: str) -> str:
-    return f"CASE WHEN {V.is_number(v)} THEN try_variant_get({v}, '$', 'double') END"
-
-
 def listing_explode(listings: DataFrame) -> DataFrame:
     """Every child of every listing that has a children array, valid or not."""
-    rows = explode_children(parse_listings(listings), "listing_id", "keyword")
+    rows = explode_children(parse_listings(spread(listings)), "listing_id", "keyword")
     return rows.select(
         "listing_id", "keyword", "pos",
         F.expr(V.as_string(_post("id"))).alias("post_id"),
-        F.expr(_number_only(_post("created_utc"))).alias("created_utc"))
+        F.expr(V.as_number(_post("created_utc"))).alias("created_utc"))
 
 
 def text_clean_rows(listings: DataFrame) -> DataFrame:
     """Cleaned title and text of every child of every listing with a children array."""
-    rows = explode_children(parse_listings(listings), "listing_id")
+    rows = explode_children(parse_listings(spread(listings)), "listing_id")
     return rows.select(
         "listing_id", "pos",
         text_clean(F.expr(V.as_string(_post("title")))).alias("TITLE"),
@@ -88,37 +94,27 @@ def text_clean_rows(listings: DataFrame) -> DataFrame:
 
 def numeric_cast_rows(listings: DataFrame) -> DataFrame:
     """Score and vote ratio of every child as doubles; numeric strings are converted."""
-    rows = explode_children(parse_listings(listings), "listing_id")
+    rows = explode_children(parse_listings(spread(listings)), "listing_id")
     return rows.select(
         "listing_id", "pos",
         F.expr(V.as_double(_post("score"))).alias("SCORE"),
         F.expr(V.as_double(_post("upvote_ratio"))).alias("VOTE_RATIO"))
 
 
-def _message_column(child_key: str, message_name: str):
-    v = _post(child_key)
-    if message_name in ("TITLE", "TEXT"):
-        return text_clean(F.expr(V.as_string(v))).alias(message_name)
-    if message_name in ("TS", "TS_UTC", "VOTE_RATIO", "SCORE"):
-        return F.expr(V.as_double(v)).alias(message_name)
-    if message_name == "NSFW":
-        return F.expr(V.as_boolean(v)).alias(message_name)
-    if message_name in ("WLS", "SUBREDDIT_SUBSCRIBER_COUNT"):
-        return F.expr(V.as_bigint(v)).alias(message_name)
-    return F.expr(V.as_string(v)).alias(message_name)
-
-
 def project_posts(guarded: DataFrame, *keep: str) -> DataFrame:
     """The 13-field message of every child of the valid listings among ``guarded``."""
-    rows = explode_children(guarded.filter("valid"), "listing_id", *keep)
-    by_name = {m: c for c, m in CHILD_FIELDS}
-    return rows.select("listing_id", *keep, "pos",
-                       *[_message_column(by_name[m], m) for m in MESSAGE_NAMES])
+    rows = explode_children(guarded, "listing_id", *keep, only_valid=True)
+    types = dict(MESSAGE_COLUMNS)
+    fields = [(m, _post(c), types[m].simpleString()) for c, m in CHILD_FIELDS]
+    typed = V.read_typed(rows, fields, ["listing_id", *keep, "pos"])
+    cleaned = {"TITLE": text_clean("TITLE").alias("TITLE"), "TEXT": text_clean("TEXT").alias("TEXT")}
+    return typed.select("listing_id", *keep, "pos",
+                        *[cleaned.get(m, F.col(m)) for m in MESSAGE_NAMES])
 
 
 def post_project(listings: DataFrame) -> DataFrame:
     """Flat messages of every post of every valid listing."""
-    return project_posts(with_guard(parse_listings(listings)))
+    return project_posts(with_guard(parse_listings(spread(listings))))
 
 
 def encode_messages(messages: DataFrame, topic_col: str = "keyword") -> DataFrame:
@@ -132,4 +128,4 @@ def encode_messages(messages: DataFrame, topic_col: str = "keyword") -> DataFram
 
 
 def message_encode(listings: DataFrame) -> DataFrame:
-    return encode_messages(project_posts(with_guard(parse_listings(listings)), "keyword"))
+    return encode_messages(project_posts(with_guard(parse_listings(spread(listings))), "keyword"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postwave.functions import variants as V
 from postwave.functions.times import epoch_text, utc_text
 from postwave.schemas import LAKE_COLUMNS, MESSAGE_COLUMNS
+from postwave.sources.tables import spread
 
 MSG = "_msg"
 POSITION = ("topic", "partition", "offset", "timestamp")
@@ -30,31 +31,23 @@ def with_parsed_value(records: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def _decoded(name: str, dtype) -> Column:
-    v = f"variant_get({MSG}, '$.{name}')"
-    simple = dtype.simpleString()
-    if simple == "double":
-        return F.expr(V.as_double(v)).alias(name)
-    if simple == "bigint":
-        return F.expr(V.as_bigint(v)).alias(name)
-    if simple == "boolean":
-        return F.expr(V.as_boolean(v)).alias(name)
-    return F.expr(V.as_string(v)).alias(name)
-
-
 def decode_fields(parsed: DataFrame, *keep: str) -> DataFrame:
     """The decodable records of ``parsed`` with the 13 typed message fields."""
-    return parsed.filter(F.col("reason").isNull()).select(
-        *keep, *[_decoded(n, t) for n, t in MESSAGE_COLUMNS])
+    fields = [(n, f"variant_get({MSG}, '$.{n}')", t.simpleString()) for n, t in MESSAGE_COLUMNS]
+    # An undecodable record explodes to no row; unlike a filter, this keeps the
+    # optimizer from copying the JSON parse into a pushed-down predicate.
+    decodable = parsed.select(*keep, F.explode(
+        F.when(F.col("reason").isNull(), F.array(MSG))).alias(MSG))
+    return V.read_typed(decodable, fields, list(keep))
 
 
 def message_decode(records: DataFrame) -> DataFrame:
-    return decode_fields(with_parsed_value(records), *POSITION)
+    return decode_fields(with_parsed_value(spread(records)), *POSITION)
 
 
 def message_quarantine(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with 'null_value', 'not_json' or 'not_object'."""
-    return (with_parsed_value(records).filter(F.col("reason").isNotNull())
+    return (with_parsed_value(spread(records)).filter(F.col("reason").isNotNull())
             .select(*POSITION, "reason"))
 
 

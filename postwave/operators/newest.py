@@ -17,6 +17,7 @@ from postwave.functions.text import ascii_lower
 from postwave.operators.listings import CHILD, explode_children, with_guard
 from postwave.schemas import SEARCH_DAG
 from postwave.sources.listings import parse_listings
+from postwave.sources.tables import spread
 
 PAGE_SIZE = 100
 
@@ -36,17 +37,16 @@ def _child(key: str) -> str:
 
 def latest_posts(listings: DataFrame) -> DataFrame:
     """Children of valid listings, one per post id, from the latest fetch of it."""
-    rows = explode_children(with_guard(parse_listings(listings)).filter("valid"),
-                            "listing_id", "fetched_at")
-    posts = rows.select(
-        "listing_id", "fetched_at",
-        F.expr(V.as_string(_child("id"))).alias("post_id"),
-        F.expr(f"CASE WHEN {V.is_number(_child('created_utc'))} THEN "
-               f"try_variant_get({_child('created_utc')}, '$', 'double') END").alias("created_utc"),
-        F.expr(V.as_string(_child("url"))).alias("url"),
-        F.expr(V.as_string(_child("subreddit"))).alias("subreddit"),
-        F.expr(V.as_string(_child("title"))).alias("title"),
-        F.expr(V.as_string(_child("selftext"))).alias("selftext"))
+    rows = explode_children(with_guard(parse_listings(spread(listings))),
+                            "listing_id", "fetched_at", only_valid=True)
+    posts = V.read_typed(rows, [
+        ("post_id", _child("id"), "string"),
+        ("created_utc", _child("created_utc"), "number"),
+        ("url", _child("url"), "string"),
+        ("subreddit", _child("subreddit"), "string"),
+        ("title", _child("title"), "string"),
+        ("selftext", _child("selftext"), "string"),
+    ], ["listing_id", "fetched_at"])
     fields = F.struct("created_utc", "url", "subreddit", "title", "selftext")
     return (posts.groupBy("post_id")
             .agg(F.max_by(fields, F.struct("fetched_at", "listing_id")).alias("p"))

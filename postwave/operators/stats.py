@@ -32,14 +32,26 @@ def posts_per_author(lake: DataFrame) -> DataFrame:
             .orderBy(F.desc("count")))
 
 
+def count_by_day(lake: DataFrame, *keys: str) -> DataFrame:
+    """Rows per load day (and ``keys``), counting each raw load-time string first.
+
+    A load time is shared by every row of a landed batch, so rows are first
+    counted per raw ETL_DATE string (combined inside each task before the
+    shuffle), and the costly parse to a day runs once per distinct string.
+    """
+    raw = lake.groupBy("ETL_DATE", *keys).agg(F.count(F.lit(1)).alias("n"))
+    return (raw.groupBy(day_bucket("ETL_DATE").alias("date"), *keys)
+            .agg(F.sum("n").alias("count")))
+
+
 def posts_per_day(lake: DataFrame) -> DataFrame:
     """Rows per load day (UTC, from ETL_DATE); unparseable times form the null day."""
-    return lake.groupBy(day_bucket("ETL_DATE").alias("date")).count()
+    return count_by_day(lake)
 
 
 def posts_per_day_author(lake: DataFrame) -> DataFrame:
     """Rows per load day and author; null day and null author are groups of their own."""
-    return lake.groupBy(day_bucket("ETL_DATE").alias("date"), "USER_NAME").count()
+    return count_by_day(lake, "USER_NAME")
 
 
 def posts_per_topic(lake: DataFrame) -> DataFrame:
@@ -73,10 +85,22 @@ def approx_distinct_posts_per_topic(lake: DataFrame, rsd: float = APPROX_RSD) ->
         F.approx_count_distinct("URL", rsd).cast("double").alias("posts_estimate"))
 
 
-def approx_distinct_authors_per_day(lake: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null authors per load day."""
-    return lake.groupBy(day_bucket("ETL_DATE").alias("date")).agg(
-        F.approx_count_distinct("USER_NAME", rsd).cast("double").alias("authors_estimate"))
+# log2 of the HLL sketch size: 2^12 buckets give a relative standard error of about 1.6%.
+HLL_LG_K = 12
+
+
+def approx_distinct_authors_per_day(lake: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HLL estimate of distinct non-null authors per load day.
+
+    Sketches are built per raw load-time string and then merged per day, so
+    the parse to a day runs once per distinct string and no author list is
+    ever gathered in one place.
+    """
+    raw = lake.groupBy("ETL_DATE").agg(F.hll_sketch_agg("USER_NAME", lg_k).alias("sketch"))
+    per_day = raw.groupBy(day_bucket("ETL_DATE").alias("date")).agg(
+        F.hll_union_agg("sketch").alias("sketch"))
+    return per_day.select("date", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
+                          .cast("double").alias("authors_estimate"))
 
 
 def sighting_dedup(lake: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from postwave.operators.messages import enrich_columns
 from postwave.schemas import SEARCH_DAG
 from postwave.sources.listings import (CHILDREN, belonging_listings, parse_listings,
                                        search_run_items)
+from postwave.sources.tables import spread
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()),
@@ -34,7 +35,7 @@ TOPIC_FOLDER = "topic_folder"
 
 def guarded_belonging(listings: DataFrame, dag_runs: DataFrame) -> DataFrame:
     """Belonging listings, parsed and checked, with their child counts."""
-    guarded = with_guard(parse_listings(belonging_listings(listings, dag_runs)))
+    guarded = with_guard(parse_listings(spread(belonging_listings(listings, dag_runs))))
     return guarded.withColumn("child_count", F.size(CHILDREN))
 
 
@@ -158,7 +159,7 @@ def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
     from postwave.operators.messages import (POSITION, decode_fields, enrich_for_storage,
                                              with_parsed_value)
     from postwave.streaming.runner import write_batch
-    parsed = with_parsed_value(records).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = with_parsed_value(spread(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(parsed.filter(F.col("reason").isNotNull()).select(*POSITION, "reason"), 0,
                     f"{target}/quarantine")

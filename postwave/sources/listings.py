@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwave.schemas import SEARCH_DAG
+from postwave.sources.tables import spread
 
 DOC = "_doc"
 CHILDREN = "_children"
@@ -26,7 +27,7 @@ def parse_listings(listings: DataFrame) -> DataFrame:
 
 def listing_scan(listings: DataFrame) -> DataFrame:
     """Per request: whether the body has the listing shape and how many posts it holds."""
-    parsed = parse_listings(listings)
+    parsed = parse_listings(spread(listings))
     return parsed.select(
         "listing_id", "keyword", "fetched_at",
         F.col(CHILDREN).isNotNull().alias("parsed"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from oracle import assert_same, duck
 from postwave import jobs
 from postwave.operators import stats
 from postwave.schemas import LAKE_NAMES, LAKE_SCHEMA

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
-from conftest import duck
+from oracle import duck
 from postwave import jobs
 from postwave.operators import listings as ops
 from postwave.schemas import LISTING_SCHEMA

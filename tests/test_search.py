@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
-from conftest import assert_same, duck
+from oracle import assert_same, duck
 from postwave import jobs
 from postwave.operators import search
 from postwave.schemas import LAKE_NAMES, LAKE_SCHEMA

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.functions.times import day_bucket
-from postwave.plans.versions import MAIN, VersionedTable
+from postwave.plans.versions import MAIN, EventLog, VersionedTable
 from postwave.schemas import (AUTHOR_TABLE, AVG_SCORE_TABLE, DAILY_TABLE, DAY_AUTHOR_TABLE,
                               SUMMARY_TABLES, TOPIC_TABLE, SummaryTable)
 
@@ -71,19 +71,23 @@ class SummaryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        # One event log for the namespace: a refresh commits all tables at once.
+        self.log = EventLog(spark, f"{self.root}/_log")
         self._tables: dict[str, VersionedTable] = {}
 
     def table(self, spec: SummaryTable) -> VersionedTable:
         if spec.name not in self._tables:
             self._tables[spec.name] = VersionedTable(
-                self.spark, f"{self.root}/{spec.name}", spec.schema, spec.partition_by)
+                self.spark, f"{self.root}/{spec.name}", spec.schema, spec.partition_by,
+                self.log, spec.name)
         return self._tables[spec.name]
 
     def create(self) -> None:
         """Create the namespace and the five tables if absent."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
+        self.log.create()
         for spec in SUMMARY_TABLES:
-            table = self.table(spec).create()
+            table = self.table(spec)
             parts = ["snapshot_id"] + ([spec.partition_by] if spec.partition_by else [])
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{self.namespace}`.`{spec.name}` "
@@ -100,13 +104,18 @@ def daily_stats_refresh(spark: SparkSession, lake: DataFrame, store: SummaryStor
     store.create()
     groups = summary_groups(lake).checkpoint(eager=True)
     summaries = split_summaries(groups)
-    report = []
+    report, events = [], []
     for spec in SUMMARY_TABLES:
         metrics = {"total": F.sum(spec.total_column)} if spec.total_column else {}
-        snap = store.table(spec).append(summaries[spec.name], MAIN, committed_at, metrics)
-        store.register_new_partitions(spec)
+        snap, pending = store.table(spec).write_snapshot(summaries[spec.name], MAIN,
+                                                         committed_at, metrics)
+        events += [(spec.name,) + e for e in pending]
         total = snap.metrics.get("total") if spec.total_column else None
         report.append((spec.name, snap.added_records, total))
+    # One commit publishes the five snapshots together.
+    store.log.commit(events)
+    for spec in SUMMARY_TABLES:
+        store.register_new_partitions(spec)
     return spark.createDataFrame(report, "table_name string, rows bigint, total bigint")
 
 

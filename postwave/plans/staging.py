@@ -71,12 +71,19 @@ def ref_count(table: VersionedTable, ref: str) -> int | None:
 
 
 def staging_report(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """Rows visible through each ref after each of the six steps (null when the ref is absent)."""
-    counts: list[tuple[int, str, int | None]] = []
+    """Rows visible through each ref after each of the six steps (null when the ref is absent).
+
+    The heads of the refs are recorded after every step; the rows are then
+    counted per snapshot in one scan, and each ref's count is the sum over
+    its head's lineage (snapshots never change once written).
+    """
+    heads: list[tuple[int, dict]] = []
 
     def record(step: int, table: VersionedTable) -> None:
-        for ref in REFS:
-            counts.append((step, ref, ref_count(table, ref)))
+        heads.append((step, {n: r.snapshot_id for n, r in table.refs().items()}))
 
-    stage(spark, rows, root, 6, record)
+    table = stage(spark, rows, root, 6, record)
+    per_snapshot = table.snapshot_row_counts()
+    counts = [(step, ref, table.visible_rows(refs[ref], per_snapshot) if ref in refs else None)
+              for step, refs in heads for ref in REFS]
     return spark.createDataFrame(counts, "step int, ref string, rows bigint")

@@ -32,6 +32,7 @@ MAIN = "main"
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
+    T.StructField("table_name", T.StringType()),
     T.StructField("event", T.StringType()),
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("parent_id", T.LongType()),
@@ -69,57 +70,86 @@ class Ref:
     snapshot_id: int | None
 
 
+class EventLog:
+    """An append-only log of snapshot and ref events for one or more tables.
+
+    Several tables may share one log, so that one commit (one file) can
+    publish snapshots of all of them together.  The log is read once and then
+    kept up to date in memory by this object's own commits (one writer).
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._cache: list[tuple] | None = None
+
+    def create(self) -> None:
+        """Create the log if absent (appending no events is harmless when it exists)."""
+        self.spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.path)
+
+    def rows(self) -> list[tuple]:
+        if self._cache is None:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
+            self._cache = sorted((tuple(r) for r in rows), key=lambda r: r[0])
+        return list(self._cache)
+
+    def events(self, table_name: str) -> list[tuple]:
+        """Events of one table, without seq and table name, in commit order."""
+        return [r[2:] for r in self.rows() if r[1] == table_name]
+
+    def commit(self, events: list[tuple]) -> None:
+        """Append (table name, event...) tuples as one file, numbering them."""
+        log = self.rows()
+        start = (log[-1][0] + 1) if log else 1
+        rows = [(start + i,) + e for i, e in enumerate(events)]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.path)
+        self._cache = log + rows
+
+
 class VersionedTable:
-    """A table of ``schema`` at ``root`` whose appends are snapshots on branches."""
+    """A table of ``schema`` at ``root`` whose appends are snapshots on branches.
+
+    The table keeps its events in ``<root>/log`` unless it is given a shared
+    ``log`` and its ``name`` there.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: str | None = None):
+                 partition_by: str | None = None, log: EventLog | None = None,
+                 name: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
         self.rows_path = f"{self.root}/rows"
-        self.log_path = f"{self.root}/log"
+        self.log = log or EventLog(spark, f"{self.root}/log")
+        self.name = name
 
     # ------------------------------------------------------------ logs
-    # The log is read once per table object and then kept up to date in
-    # memory by this object's own commits (one writer per table).
-    _log_cache: list | None = None
-
     def _log(self) -> list[tuple]:
-        if self._log_cache is None:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            self._log_cache = sorted((tuple(r) for r in rows), key=lambda r: r[0])
-        return list(self._log_cache)
+        return self.log.events(self.name)
 
     def _commit(self, events: list[tuple]) -> None:
-        """Append events (without seq) to the log as one file, numbering them."""
-        log = self._log()
-        start = (log[-1][0] + 1) if log else 1
-        rows = [(start + i,) + e for i, e in enumerate(events)]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path)
-        self._log_cache = log + rows
+        self.log.commit([(self.name,) + e for e in events])
 
     def create(self) -> "VersionedTable":
-        """Create the log if absent (appending no events is harmless when it exists)."""
-        self.spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path)
+        self.log.create()
         return self
 
     def snapshot_log(self) -> dict[int, Snapshot]:
         out = {}
         for r in self._log():
-            if r[1] == "snapshot":
-                out[r[2]] = Snapshot(r[2], r[3], r[4], r[5], r[6], r[7], tuple(r[8]))
+            if r[0] == "snapshot":
+                out[r[1]] = Snapshot(r[1], r[2], r[3], r[4], r[5], r[6], tuple(r[7]))
         return out
 
     def refs(self) -> dict[str, Ref]:
         """Live refs by name: the latest event of each name, unless it is a tombstone."""
         latest = {}
         for r in self._log():
-            if r[1] == "ref":
-                latest[r[9]] = (r[10], r[2], r[11])
+            if r[0] == "ref":
+                latest[r[8]] = (r[9], r[1], r[10])
         return {n: Ref(n, k, sid) for n, (k, sid, dropped) in latest.items() if not dropped}
 
     @staticmethod
@@ -138,6 +168,17 @@ class VersionedTable:
         ``metrics`` maps names to aggregate columns observed during the write;
         their values are returned in ``Snapshot.metrics`` without a second pass.
         """
+        snap, events = self.write_snapshot(df, branch, committed_at, metrics)
+        self._commit(events)
+        return snap
+
+    def write_snapshot(self, df: DataFrame, branch: str = MAIN,
+                       committed_at: dt.datetime | None = None, metrics: dict | None = None
+                       ) -> tuple[Snapshot, list[tuple]]:
+        """Write the rows of a new snapshot and return it with the events that publish it.
+
+        Nothing is visible until the events are committed to the log.
+        """
         refs = self.refs()
         if branch not in refs and branch != MAIN:
             raise VersionError(f"branch {branch!r} does not exist")
@@ -166,11 +207,10 @@ class VersionedTable:
 
         snap = Snapshot(snapshot_id, parent_id, branch, when, "append", added, lineage,
                         {n: values.get(n) for n in (metrics or {})})
-        self._commit([
+        return snap, [
             ("snapshot", snapshot_id, parent_id, branch, when, "append", added, list(lineage),
              None, None, None),
-            self._ref_event(branch, "branch", snapshot_id)])
-        return snap
+            self._ref_event(branch, "branch", snapshot_id)]
 
     def create_branch(self, name: str) -> Ref:
         """A writable ref at main's current head; fails if the name exists."""
@@ -198,13 +238,13 @@ class VersionedTable:
         self._set_ref(name, "branch", refs[name].snapshot_id, dropped=True)
 
     # ------------------------------------------------------------ reads
-    def _rows_of(self, lineage: tuple[int, ...]) -> DataFrame:
-        if not lineage:
-            return self.spark.createDataFrame([], self.schema)
+    def _rows_of(self, lineage: tuple[int, ...], with_snapshot: bool = False) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField("snapshot_id", T.LongType())])
+        names = [f.name for f in (full if with_snapshot else self.schema)]
+        if not lineage:
+            return self.spark.createDataFrame([], full).select(names)
         rows = self.spark.read.schema(full).option("basePath", self.rows_path).parquet(self.rows_path)
-        return (rows.where(F.col("snapshot_id").isin(list(lineage)))
-                .select([f.name for f in self.schema]))
+        return rows.where(F.col("snapshot_id").isin(list(lineage))).select(names)
 
     def resolve(self, ref: str) -> int | None:
         refs = self.refs()
@@ -234,6 +274,21 @@ class VersionedTable:
             raise VersionError(f"snapshot {snapshot_id} does not exist")
         return self._rows_of((snapshot_id,))
 
+    def snapshot_row_counts(self) -> dict[int, int]:
+        """Rows held by each snapshot itself, from one grouped scan of the rows."""
+        ids = tuple(self.snapshot_log())
+        if not ids:
+            return {}
+        counts = (self._rows_of(ids, with_snapshot=True).groupBy("snapshot_id")
+                  .agg(F.count(F.lit(1)).alias("n")).collect())
+        return {r.snapshot_id: r.n for r in counts}
+
+    def visible_rows(self, head: int | None, counts: dict[int, int]) -> int:
+        """Rows visible at snapshot ``head``: the sum over its lineage."""
+        if head is None:
+            return 0
+        return sum(counts.get(i, 0) for i in self.snapshot_log()[head].lineage)
+
     # ------------------------------------------------------------ metadata
     def refs_frame(self) -> DataFrame:
         rows = [(r.name, r.kind, r.snapshot_id) for r in self.refs().values()]

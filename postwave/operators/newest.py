@@ -2,9 +2,9 @@
 
 A post matches a keyword when its community equals the keyword, or its raw
 title or text contains 'r/' followed by the keyword, ignoring ASCII case.
-Matching is two equi-joins against the keyword table: one on the folded
-community name, one on candidate strings cut after every 'r/' of a text at
-each keyword length.  No post is paired with every keyword.
+Matching is one equi-join against the keyword table on candidate strings:
+the folded community name and the text after every 'r/' cut at each keyword
+length.  No post is paired with every keyword.
 """
 
 from __future__ import annotations
@@ -53,39 +53,45 @@ def latest_posts(listings: DataFrame) -> DataFrame:
             .select("post_id", "p.*"))
 
 
-def _mention_candidates(posts: DataFrame, max_len: int) -> DataFrame:
-    """(post_id, candidate): the folded text after each 'r/' cut at every length up to max_len."""
-    tail = f"(?=r/([\\s\\S]{{0,{max_len}}}))"
-    texts = posts.select("post_id", F.explode(F.array(
-        ascii_lower("title"), ascii_lower("selftext"))).alias("t")).filter(F.col("t").contains("r/"))
-    tails = texts.select("post_id", F.explode(
-        F.regexp_extract_all("t", F.lit(tail), F.lit(1))).alias("tail"))
-    cands = tails.select("post_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.length("tail")), lambda n: F.substring("tail", 1, n)))
-        .alias("candidate"))
-    return cands.distinct()
+def _candidates(posts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Posts with one row per string that could equal a folded keyword.
+
+    The candidates of a post are its folded community name and, after every
+    'r/' in its folded title or text, the following characters cut at each
+    keyword length.  The post's own fields travel with each candidate.
+    """
+    longest = max(lengths)
+    tail = f"(?=r/([\\s\\S]{{0,{longest}}}))"
+
+    def tails(col: str) -> F.Column:
+        return F.regexp_extract_all(F.coalesce(ascii_lower(col), F.lit("")), F.lit(tail), F.lit(1))
+
+    cuts = F.array(*[F.lit(n) for n in sorted(set(lengths))])
+    mentions = F.flatten(F.transform(
+        F.concat(tails("title"), tails("selftext")),
+        lambda t: F.transform(F.filter(cuts, lambda n: n <= F.length(t)),
+                              lambda n: F.substring(t, 1, n))))
+    candidates = F.array_distinct(F.concat(F.array(ascii_lower("subreddit")), mentions))
+    return posts.select("post_id", "created_utc", "url", "subreddit",
+                        F.explode(candidates).alias("candidate"))
 
 
 def keyword_newest(listings: DataFrame, dag_runs: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """Per configured keyword, its ``n`` newest matching posts with their rank.
 
-    The keyword table is one run's list, so it is broadcast; posts are
+    The keyword table is one run's list, so it is broadcast, and its
+    distinct lengths (a handful of numbers) shape the candidates.  Posts are
     ranked within each keyword with a literal rank bound, which Spark turns
-    into a per-task group limit before the shuffle.
+    into a per-task group limit before the shuffle, so a hot keyword never
+    sends all its matches to one task.
     """
     keywords = configured_keywords(dag_runs).withColumn("folded", ascii_lower("keyword"))
-    keywords = F.broadcast(keywords)
-    posts = latest_posts(listings)
-    max_len = keywords.agg(F.max(F.length("folded"))).first()[0]
-    by_community = (posts.join(keywords, ascii_lower(posts["subreddit"]) == keywords["folded"])
-                    .select("keyword", "post_id"))
-    matches = by_community
-    if max_len is not None:
-        cands = _mention_candidates(posts, int(max_len))
-        by_mention = (cands.join(keywords, cands["candidate"] == keywords["folded"])
-                      .select("keyword", "post_id"))
-        matches = matches.unionByName(by_mention)
-    matched = matches.distinct().join(posts, "post_id")
+    lengths = [r[0] for r in keywords.select(F.length("folded")).distinct().collect()]
+    if not lengths:
+        lengths = [0]
+    cands = _candidates(latest_posts(listings), lengths)
+    matched = (cands.join(F.broadcast(keywords), cands["candidate"] == keywords["folded"])
+               .dropDuplicates(["keyword", "post_id"]))
     order = Window.partitionBy("keyword").orderBy(
         F.col("created_utc").desc_nulls_last(), F.col("url").asc_nulls_last(),
         F.col("post_id").asc_nulls_last())

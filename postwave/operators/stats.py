@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave.functions.times import LOAD_TIME_PATTERN, day_bucket
+from postwave.operators.ordering import order_desc
 from postwave.sources.lake import LAKE_SCAN_SQL
 
 # Relative standard error asked of the distinct-count sketches.
@@ -28,8 +29,7 @@ def with_day(lake: DataFrame, source: str = "ETL_DATE", name: str = "date") -> D
 
 def posts_per_author(lake: DataFrame) -> DataFrame:
     """Rows per non-null author, highest count first."""
-    return (known_authors(lake).groupBy("USER_NAME").count()
-            .orderBy(F.desc("count")))
+    return order_desc(known_authors(lake).groupBy("USER_NAME").count(), "count")
 
 
 def count_by_day(lake: DataFrame, *keys: str) -> DataFrame:

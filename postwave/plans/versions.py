@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postwave.operators.ordering import cluster_for_write
+
 MAIN = "main"
 
 LOG_SCHEMA = T.StructType([
@@ -197,7 +199,7 @@ class VersionedTable:
         writer_input = rows
         if self.partition_by:
             # Cluster by the partition column so each value lands in few files.
-            writer_input = rows.repartition(self.partition_by)
+            writer_input = cluster_for_write(rows, self.partition_by)
         writer = writer_input.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)

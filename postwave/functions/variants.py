@@ -8,6 +8,9 @@ a Spark SQL expression string so that callers can use it inside lambdas.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 # A decimal number in text: optional surrounding white space, sign, fraction
 # and exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -92,7 +95,7 @@ CONVERTERS = {"double": as_double, "bigint": as_bigint, "boolean": as_boolean,
               "string": as_string, "number": as_number}
 
 
-def read_typed(df, fields, keep):
+def read_typed(df: DataFrame, fields: list[tuple[str, str, str]], keep: list[str]) -> DataFrame:
     """Select ``keep`` plus typed fields read from variants, in two projections.
 
     ``fields`` is a list of (output name, variant SQL expression, kind), kind
@@ -100,7 +103,6 @@ def read_typed(df, fields, keep):
     extracted once in the first projection; the second converts each one,
     so no path lookup is repeated inside a field's type checks.
     """
-    from pyspark.sql import functions as F
     staged = df.select(*keep, *[F.expr(expr).alias(f"_v_{name}") for name, expr, _ in fields])
     return staged.select(*keep, *[F.expr(CONVERTERS[kind](f"`_v_{name}`")).alias(name)
                                   for name, _, kind in fields])

@@ -17,12 +17,18 @@ from postwave.functions.times import day_bucket as bucket
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
-from postwave.plans import ingest
+from postwave.plans import ingest, refresh, staging
+from postwave.schemas import TOPIC_TABLE
 from postwave.session import fresh_folder
 from postwave.sources import listings as listing_src
 from postwave.sources.lake import LAKE_FOLDERS, lake_conform_report, lake_folders
 from postwave.sources.lake import lake_scan as scan_lake
 from postwave.sources.tables import read_table, table_path
+from postwave.streaming.ingest import listing_ingest_until_done
+from postwave.streaming.lake import posts_per_day_until_done
+from postwave.streaming.runner import file_stream, run_available
+from postwave.streaming.topics import (land_topics_until_done, landed_rows,
+                                       start_sighting_dedup, topic_counts_until_done)
 
 # Load time stamped on posts landed from topics by the batch and stream loaders.
 LOAD_TIME = dt.datetime(2024, 12, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -203,22 +209,18 @@ def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.post_search(requests, search_index_load(spark, data_dir))
 
 
-def _store(spark: SparkSession, purpose: str):
-    from postwave.plans.refresh import SummaryStore
+def _store(spark: SparkSession, purpose: str) -> refresh.SummaryStore:
     root = fresh_folder(spark, purpose)
-    return SummaryStore(spark, root, "posts_" + root.rsplit("-", 1)[-1][:12])
+    return refresh.SummaryStore(spark, root, "posts_" + root.rsplit("-", 1)[-1][:12])
 
 
 def daily_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh of the five summary tables into fresh tables; rows and totals per table."""
-    from postwave.plans import refresh
     return refresh.daily_stats_refresh(spark, lake(spark, data_dir), _store(spark, "refresh"))
 
 
 def latest_refresh_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two refreshes, then the topic table as written by the latest one only."""
-    from postwave.plans import refresh
-    from postwave.schemas import TOPIC_TABLE
     store = _store(spark, "latest-refresh")
     posts = lake(spark, data_dir)
     refresh.daily_stats_refresh(spark, posts, store)
@@ -227,14 +229,12 @@ def latest_refresh_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str, through: int):
-    from postwave.plans import staging
     rows = staging.daily_rows(lake(spark, data_dir)).checkpoint(eager=True)
     return staging.stage(spark, rows, fresh_folder(spark, "daily-staging"), through)
 
 
 def daily_table_branch_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows visible through main, the branch and the tag after each staging step."""
-    from postwave.plans import staging
     rows = staging.daily_rows(lake(spark, data_dir)).checkpoint(eager=True)
     return staging.staging_report(spark, rows, fresh_folder(spark, "daily-staging"))
 
@@ -282,14 +282,12 @@ def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str):
-    from postwave.streaming.runner import file_stream
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     return file_stream(spark, data_dir, schema, f"{name}.parquet")
 
 
 def listing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest as a stream over the saved listings; the published records when it is done."""
-    from postwave.streaming.ingest import listing_ingest_until_done
     root = fresh_folder(spark, "listing-stream")
     return listing_ingest_until_done(spark, _table_stream(spark, data_dir, "listings"),
                                      _runs(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
@@ -297,7 +295,6 @@ def listing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records landed in the lake by a stream; the landed folder read back."""
-    from postwave.streaming.topics import land_topics_until_done
     root = fresh_folder(spark, "topic-lake-stream")
     return land_topics_until_done(spark, _table_stream(spark, data_dir, "topic_records"),
                                   load_time_literal(), f"{root}/out", f"{root}/checkpoint")
@@ -305,21 +302,18 @@ def topic_lake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_land_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All decodable topic records landed once as lake Parquet; the folder read back."""
-    from postwave.streaming.topics import landed_rows
     target = fresh_folder(spark, "lake-land")
     ingest.land_topic_records(_topics(spark, data_dir), load_time_literal(), target)
     return landed_rows(spark, target)
 
 
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from postwave.streaming.topics import topic_counts_until_done
     root = fresh_folder(spark, "topic-counts")
     return topic_counts_until_done(spark, _table_stream(spark, data_dir, "topic_records"),
                                    f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    from postwave.streaming.lake import posts_per_day_until_done
     root = fresh_folder(spark, "posts-per-day")
     streams = [_table_stream(spark, data_dir, n) for n in LAKE_FOLDERS]
     return posts_per_day_until_done(spark, streams, f"{root}/out", f"{root}/checkpoint")
@@ -327,8 +321,6 @@ def stream_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First sightings of each post in the topic stream within the allowed delay."""
-    from postwave.streaming.runner import read_batches, run_available
-    from postwave.streaming.topics import start_sighting_dedup
     root = fresh_folder(spark, "sighting-dedup")
     run_available(start_sighting_dedup(_table_stream(spark, data_dir, "topic_records"),
                                        f"{root}/out", f"{root}/checkpoint"))

@@ -68,7 +68,12 @@ def post_search(requests: DataFrame, index: DataFrame, default_k: int = DEFAULT_
                  F.first("nterms").alias("nterms"), F.first("k_eff").alias("k_eff"))
             .filter(F.col("matched") == F.col("nterms")))
     order = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("url"))
+    # A literal bound (the largest k asked) lets Spark keep at most that many
+    # rows per request in each task before the shuffle; each request's own k
+    # is applied after.
+    largest_k = req.agg(F.max("k_eff")).first()[0] or 0
     return (hits.withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= F.lit(largest_k))
             .filter(F.col("rank") <= F.col("k_eff"))
             .select("request_id", F.col("rank").cast("int").alias("rank"), "url",
                     F.col("score").cast("bigint").alias("score")))

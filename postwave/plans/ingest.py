@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postwave.operators.listings import encode_messages, project_posts, with_guard
-from postwave.operators.messages import enrich_columns
+from postwave.operators.messages import (POSITION, decode_fields, enrich_columns,
+                                         enrich_for_storage, with_parsed_value)
 from postwave.schemas import SEARCH_DAG
 from postwave.sources.listings import (CHILDREN, belonging_listings, parse_listings,
                                        search_run_items)
 from postwave.sources.tables import spread
+from postwave.streaming.runner import write_batch
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()),
@@ -156,9 +158,6 @@ def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
     Undecodable records are quarantined in ``<target>/quarantine``; lake rows,
     keyed by topic, partition and offset, go to ``<target>/lake`` (batch 0).
     """
-    from postwave.operators.messages import (POSITION, decode_fields, enrich_for_storage,
-                                             with_parsed_value)
-    from postwave.streaming.runner import write_batch
     parsed = with_parsed_value(spread(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(parsed.filter(F.col("reason").isNotNull()).select(*POSITION, "reason"), 0,

@@ -6,7 +6,6 @@ import json
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import plain
 from oracle import duck
@@ -246,4 +245,3 @@ def test_keyword_newest_mentions_are_found_anywhere(spark):
     from postwave.operators.newest import keyword_newest
     got = sorted((r.keyword, r.rank, r.post_id) for r in keyword_newest(lst, runs).collect())
     assert got == [("Bikes", 1, "b"), ("Bikes", 2, "a"), ("bikes", 1, "b"), ("bikes", 2, "a")]
-    assert F is not None

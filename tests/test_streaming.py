@@ -15,7 +15,7 @@ from postwave.operators.stats import posts_per_day
 from postwave.sources.lake import lake_scan
 from postwave.streaming.ingest import listing_ingest_until_done
 from postwave.streaming.lake import posts_per_day_until_done
-from postwave.streaming.runner import file_stream, read_batches, run_available
+from postwave.streaming.runner import file_stream, run_available
 from postwave.streaming.topics import (land_topics_until_done, start_sighting_dedup,
                                        topic_counts_until_done)
 
@@ -125,4 +125,3 @@ def test_sighting_dedup_keeps_first_sightings(spark, tmp_path):
     run_available(start_sighting_dedup(stream, str(tmp_path / "out"), str(tmp_path / "ck")))
     out = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(r.offset for r in out.collect()) == [0, 2]
-    assert read_batches is not None

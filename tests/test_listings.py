@@ -245,3 +245,40 @@ def test_keyword_newest_mentions_are_found_anywhere(spark):
     from postwave.operators.newest import keyword_newest
     got = sorted((r.keyword, r.rank, r.post_id) for r in keyword_newest(lst, runs).collect())
     assert got == [("Bikes", 1, "b"), ("Bikes", 2, "a"), ("bikes", 1, "b"), ("bikes", 2, "a")]
+
+
+def test_ingest_belonging_rules(spark, tmp_path):
+    # Made-up runs and listings: a repeated item, a case variant, a listing of
+    # another run, a statistics run and an empty item.
+    runs = spark.createDataFrame(
+        [(1, "post_search", None, "cars,cars, Bikes,", "x"),
+         (2, "post_statistics", None, None, None),
+         (3, "post_search", None, None, "tea")],
+        "run_id bigint, dag_id string, logical_ts timestamp, conf_names string, "
+        "default_names string")
+    listings = spark.createDataFrame([
+        (10, 1, "cars", None, 200, body(CHILD, CHILD)),
+        (11, 1, "Cars", None, 200, body(CHILD)),
+        (12, 1, " Bikes", None, 200, body(CHILD)),
+        (13, 1, "", None, 200, body(CHILD)),
+        (14, 2, "cars", None, 200, body(CHILD)),
+        (15, 1, "tea", None, 200, body(CHILD)),
+        (16, 3, "tea", None, 200, "null"),
+        (17, 1, "cars", None, 200, body(CHILD)),
+    ], LISTING_SCHEMA)
+    from postwave.plans import ingest
+    out = ingest.hourly_ingest(spark, listings, runs, str(tmp_path / "ingest"))
+    records = ingest.read_topic_records(spark, out.records).collect()
+    assert sorted((r.listing_id, r.pos, r.topic) for r in records) == [
+        (10, 0, "cars"), (10, 1, "cars"), (12, 0, " Bikes"), (13, 0, ""), (17, 0, "cars")]
+    quarantined = spark.read.parquet(out.quarantine).collect()
+    assert [(r.listing_id, r.reason) for r in quarantined] == [(16, "null_body")]
+    report = {r.topic: r.published for r in ingest.publish_report(
+        ingest.read_topic_records(spark, out.records)).collect()}
+    assert report == {"cars": 3, " Bikes": 1, "": 1}
+    runs_report = {r.run_id: tuple(r)[1:] for r in ingest.ingest_run_report(listings, runs).collect()}
+    assert runs_report == {1: (4, 4, 4, 0, 5), 3: (1, 1, 0, 1, 0)}
+    status = sorted(tuple(r) for r in ingest.keyword_fetch_status(listings, runs).collect())
+    assert status == [(1, 0, "cars", 2, 2, "published"), (1, 1, "cars", 2, 2, "published"),
+                      (1, 2, " Bikes", 1, 1, "published"), (1, 3, "", 1, 1, "published"),
+                      (3, 0, "tea", 1, 0, "rejected")]

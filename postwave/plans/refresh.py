@@ -15,11 +15,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postwave.functions.times import day_bucket
 from postwave.plans.versions import MAIN, EventLog, VersionedTable
 from postwave.schemas import (AUTHOR_TABLE, AVG_SCORE_TABLE, DAILY_TABLE, DAY_AUTHOR_TABLE,
                               SUMMARY_TABLES, TOPIC_TABLE, SummaryTable)
+from postwave.sources.tables import literal_frame
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
+    T.StructField("total", T.LongType())])
 
 # grouping_id() of each grouping set over (USER_NAME, ETL_DATE, TOPIC): a bit
 # is set for every column the set leaves out.
@@ -116,7 +122,7 @@ def daily_stats_refresh(spark: SparkSession, lake: DataFrame, store: SummaryStor
     store.log.commit(events)
     for spec in SUMMARY_TABLES:
         store.register_new_partitions(spec)
-    return spark.createDataFrame(report, "table_name string, rows bigint, total bigint")
+    return literal_frame(spark, report, REPORT_SCHEMA)
 
 
 def latest_refresh(store: SummaryStore, spec: SummaryTable) -> DataFrame:

@@ -12,11 +12,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postwave.operators.stats import posts_per_day
 from postwave.plans.versions import MAIN, VersionedTable, VersionError
 from postwave.schemas import DAILY_TABLE
+from postwave.sources.tables import literal_frame
 
+REPORT_SCHEMA = T.StructType([
+    T.StructField("step", T.IntegerType()), T.StructField("ref", T.StringType()),
+    T.StructField("rows", T.LongType())])
 BRANCH = "development"
 TAG = "1_REPORT"
 REFS = (MAIN, BRANCH, TAG)
@@ -86,4 +91,4 @@ def staging_report(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame
     per_snapshot = table.snapshot_row_counts()
     counts = [(step, ref, table.visible_rows(refs[ref], per_snapshot) if ref in refs else None)
               for step, refs in heads for ref in REFS]
-    return spark.createDataFrame(counts, "step int, ref string, rows bigint")
+    return literal_frame(spark, counts, REPORT_SCHEMA)

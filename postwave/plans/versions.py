@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postwave.operators.ordering import cluster_for_write
+from postwave.sources.tables import literal_frame
 
 MAIN = "main"
 
@@ -49,6 +50,20 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+REFS_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("snapshot_id", T.LongType())])
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("made_current_at", T.TimestampType()),
+    T.StructField("snapshot_id", T.LongType()), T.StructField("parent_id", T.LongType()),
+    T.StructField("is_current_ancestor", T.BooleanType())])
+SNAPSHOTS_SCHEMA = T.StructType([
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("snapshot_id", T.LongType()), T.StructField("parent_id", T.LongType()),
+    T.StructField("operation", T.StringType()),
+    T.StructField("summary", T.MapType(T.StringType(), T.StringType()))])
+
+
 class VersionError(ValueError):
     """A ref or snapshot that does not exist, or a name that is already taken."""
 
@@ -87,7 +102,7 @@ class EventLog:
 
     def create(self) -> None:
         """Create the log if absent (appending no events is harmless when it exists)."""
-        self.spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        literal_frame(self.spark, [], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path)
 
     def rows(self) -> list[tuple]:
@@ -105,7 +120,7 @@ class EventLog:
         log = self.rows()
         start = (log[-1][0] + 1) if log else 1
         rows = [(start + i,) + e for i, e in enumerate(events)]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        literal_frame(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path)
         self._cache = log + rows
 
@@ -244,7 +259,7 @@ class VersionedTable:
         full = T.StructType(list(self.schema.fields) + [T.StructField("snapshot_id", T.LongType())])
         names = [f.name for f in (full if with_snapshot else self.schema)]
         if not lineage:
-            return self.spark.createDataFrame([], full).select(names)
+            return literal_frame(self.spark, [], full).select(names)
         rows = self.spark.read.schema(full).option("basePath", self.rows_path).parquet(self.rows_path)
         return rows.where(F.col("snapshot_id").isin(list(lineage))).select(names)
 
@@ -294,7 +309,7 @@ class VersionedTable:
     # ------------------------------------------------------------ metadata
     def refs_frame(self) -> DataFrame:
         rows = [(r.name, r.kind, r.snapshot_id) for r in self.refs().values()]
-        return self.spark.createDataFrame(rows, "name string, kind string, snapshot_id bigint")
+        return literal_frame(self.spark, rows, REFS_SCHEMA)
 
     def history(self) -> DataFrame:
         """Snapshots that were main's head, in commit order, with current-ancestry flags."""
@@ -304,9 +319,7 @@ class VersionedTable:
         rows = [(s.committed_at, s.snapshot_id, s.parent_id, s.snapshot_id in current)
                 for s in sorted(log.values(), key=lambda s: (s.committed_at, s.snapshot_id))
                 if s.branch == MAIN]
-        return self.spark.createDataFrame(
-            rows, "made_current_at timestamp, snapshot_id bigint, parent_id bigint, "
-                  "is_current_ancestor boolean")
+        return literal_frame(self.spark, rows, HISTORY_SCHEMA)
 
     def snapshots(self) -> DataFrame:
         """Every snapshot on any branch, with a summary map."""
@@ -315,6 +328,4 @@ class VersionedTable:
                  {"added-records": str(s.added_records), "branch": s.branch,
                   "total-records": str(sum(log[i].added_records for i in s.lineage))})
                 for s in sorted(log.values(), key=lambda s: s.snapshot_id)]
-        return self.spark.createDataFrame(
-            rows, "committed_at timestamp, snapshot_id bigint, parent_id bigint, "
-                  "operation string, summary map<string,string>")
+        return literal_frame(self.spark, rows, SNAPSHOTS_SCHEMA)

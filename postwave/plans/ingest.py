@@ -46,9 +46,14 @@ def write_topic_records(records: DataFrame, folder: str) -> None:
 
     The exact topic stays a data column; the folder name is only a layout,
     since partition values lose '' and leading zeros on the way back.
+    Records are range-partitioned on (topic, listing, position): each task
+    writes a contiguous run of topics, so a topic lands in few files, and a
+    topic too big for one task is split across several instead of piling
+    onto one.
     """
     (records.withColumn(TOPIC_FOLDER, F.col("topic"))
-     .sortWithinPartitions(TOPIC_FOLDER)
+     .repartitionByRange(TOPIC_FOLDER, "listing_id", "pos")
+     .sortWithinPartitions(TOPIC_FOLDER, "listing_id", "pos")
      .write.mode("append").option("compression", "zstd")
      .partitionBy(TOPIC_FOLDER).parquet(folder))
 

@@ -79,7 +79,7 @@ def post_search(requests: DataFrame, index: DataFrame, default_k: int = DEFAULT_
                     F.col("score").cast("bigint").alias("score")))
 
 
-# Reference SQL (DuckDB) of the term table.
+# Expected-result SQL (DuckDB) of the term table.
 _DUCK_TERMS = "regexp_extract_all(coalesce({c}, ''), '[\\p{{L}}\\p{{N}}]+')"
 SEARCH_INDEX_SQL = f"""
 WITH versions AS (

@@ -116,7 +116,7 @@ def lake_exact_repeats(lake: DataFrame) -> DataFrame:
 
 
 def _duckdb_day(e: str) -> str:
-    """DuckDB expression for the UTC load day of text ``e`` (reference SQL only)."""
+    """DuckDB expression for the UTC load day of text ``e`` (expected-result SQL only)."""
     t = f"regexp_replace({e}, '^\\s+|\\s+$', '', 'g')"
     p = "'" + LOAD_TIME_PATTERN + "'"
 
@@ -135,7 +135,7 @@ def _duckdb_day(e: str) -> str:
 
 DUCKDB_DAY = _duckdb_day("ETL_DATE")
 
-# Reference SQL (DuckDB) of the lake summaries.
+# Expected-result SQL (DuckDB) of the lake summaries.
 LAKE_SCAN_ROWS_SQL = LAKE_SCAN_SQL
 KNOWN_AUTHORS_SQL = f"SELECT * FROM ({LAKE_SCAN_SQL}) WHERE USER_NAME IS NOT NULL"
 DAY_BUCKET_SQL = (f"SELECT DISTINCT ETL_DATE AS etl_date, {DUCKDB_DAY} AS day "

@@ -91,7 +91,7 @@ def lake_conform_report(spark: SparkSession, sources: dict[str, str]) -> DataFra
     return out
 
 
-# Reference SQL (DuckDB) of the lake scan over the two lake tables.
+# Expected-result SQL (DuckDB) of the lake scan over the two lake tables.
 LAKE_SCAN_SQL = """
 SELECT filename, CAST(SCORE AS FLOAT) AS SCORE, SUBREDDIT, ETL_DATE, TITLE, TEXT,
        SUBREDDIT_TYPE, TRY_CAST(SUBREDDIT_SUBSCRIBER_COUNT AS INTEGER) AS SUBREDDIT_SUBSCRIBER_COUNT,

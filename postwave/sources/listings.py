@@ -66,7 +66,7 @@ def belonging_listings(listings: DataFrame, dag_runs: DataFrame) -> DataFrame:
     return listings.join(items, ["run_id", "keyword"], "left_semi")
 
 
-# Reference SQL (DuckDB) of the keyword expansion.
+# Expected-result SQL (DuckDB) of the keyword expansion.
 KEYWORD_LIST_SQL = """
 WITH chosen AS (
   SELECT run_id, coalesce(conf_names, default_names) AS names FROM dag_runs

@@ -84,3 +84,15 @@ def with_message_position(stored: DataFrame) -> DataFrame:
 def post_enrich(decoded: DataFrame, load_time: Column) -> DataFrame:
     """Decoded messages as lake rows keyed by topic, partition and offset."""
     return with_message_position(enrich_for_storage(decoded, load_time))
+
+
+# Expected-result SQL (DuckDB) of the undecodable records and of decodable records per topic.
+_REASON_SQL = ("CASE WHEN value IS NULL THEN 'null_value' WHEN NOT json_valid(value) "
+               "THEN 'not_json' WHEN json_type(value) <> 'OBJECT' THEN 'not_object' END")
+MESSAGE_QUARANTINE_SQL = f"""
+SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", reason
+FROM (SELECT *, {_REASON_SQL} AS reason FROM topic_records) WHERE reason IS NOT NULL
+"""
+DECODABLE_PER_TOPIC_SQL = f"""
+SELECT topic, count(*) AS count FROM topic_records WHERE ({_REASON_SQL}) IS NULL GROUP BY topic
+"""

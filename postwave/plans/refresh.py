@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postwave.functions.times import day_bucket
+from postwave.operators.stats import (POSTS_PER_AUTHOR_SQL, POSTS_PER_DAY_AUTHOR_SQL,
+                                      POSTS_PER_DAY_SQL, POSTS_PER_TOPIC_SQL)
 from postwave.plans.versions import MAIN, EventLog, VersionedTable
 from postwave.schemas import (AUTHOR_TABLE, AVG_SCORE_TABLE, DAILY_TABLE, DAY_AUTHOR_TABLE,
                               SUMMARY_TABLES, TOPIC_TABLE, SummaryTable)
@@ -132,3 +134,23 @@ def latest_refresh(store: SummaryStore, spec: SummaryTable) -> DataFrame:
     if head is None:
         return table.read()
     return table.read_snapshot_only(head)
+
+
+# Expected-result SQL (DuckDB): what one refresh into empty tables appends.
+DAILY_STATS_REFRESH_SQL = f"""
+SELECT 'most_write_user_withpartitions' AS table_name,
+       (SELECT count(*) FROM ({POSTS_PER_AUTHOR_SQL})) AS rows,
+       (SELECT CAST(sum(count) AS BIGINT) FROM ({POSTS_PER_AUTHOR_SQL})) AS total
+UNION ALL SELECT 'daily_message_withpartitions', (SELECT count(*) FROM ({POSTS_PER_DAY_SQL})),
+       (SELECT CAST(sum(count) AS BIGINT) FROM ({POSTS_PER_DAY_SQL}))
+UNION ALL SELECT 'most_subscriber_per_day_withpartitions',
+       (SELECT count(*) FROM ({POSTS_PER_DAY_AUTHOR_SQL})),
+       (SELECT CAST(sum(count) AS BIGINT) FROM ({POSTS_PER_DAY_AUTHOR_SQL}))
+UNION ALL SELECT 'topic_count', (SELECT count(*) FROM ({POSTS_PER_TOPIC_SQL})),
+       (SELECT CAST(sum(count) AS BIGINT) FROM ({POSTS_PER_TOPIC_SQL}))
+UNION ALL SELECT 'avg_score_per_topic', (SELECT count(*) FROM ({POSTS_PER_TOPIC_SQL})),
+       CAST(NULL AS BIGINT)
+"""
+# Expected-result SQL (DuckDB): the topic table as written by the latest refresh alone.
+LATEST_REFRESH_READ_SQL = (f"SELECT topic, CAST(count AS INTEGER) AS count "
+                           f"FROM ({POSTS_PER_TOPIC_SQL})")

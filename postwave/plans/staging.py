@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwave.operators.stats import posts_per_day
+from postwave.operators.stats import POSTS_PER_DAY_SQL, posts_per_day
 from postwave.plans.versions import MAIN, VersionedTable, VersionError
 from postwave.schemas import DAILY_TABLE
 from postwave.sources.tables import literal_frame
@@ -92,3 +92,40 @@ def staging_report(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame
     counts = [(step, ref, table.visible_rows(refs[ref], per_snapshot) if ref in refs else None)
               for step, refs in heads for ref in REFS]
     return literal_frame(spark, counts, REPORT_SCHEMA)
+
+
+# Expected-result SQL (DuckDB) of the staging scenario, stated from the daily counts D.
+_DAILY_ROWS_SQL = ("SELECT CAST(date AS DATE) AS date, CAST(count AS INTEGER) AS count "
+                   f"FROM ({POSTS_PER_DAY_SQL})")
+BRANCH_CREATE_SQL = _DAILY_ROWS_SQL
+TAG_READ_SQL = _DAILY_ROWS_SQL
+BRANCH_READ_SQL = f"{_DAILY_ROWS_SQL} UNION ALL {_DAILY_ROWS_SQL}"
+BRANCH_APPEND_SQL = (f"SELECT 'main' AS ref, * FROM ({_DAILY_ROWS_SQL}) UNION ALL "
+                     f"SELECT 'development', * FROM ({BRANCH_READ_SQL})")
+SNAPSHOT_READ_SQL = (f"SELECT CAST(1 AS BIGINT) AS as_of, * FROM ({_DAILY_ROWS_SQL}) UNION ALL "
+                     f"SELECT CAST(2 AS BIGINT), * FROM ({BRANCH_READ_SQL}) UNION ALL "
+                     f"SELECT CAST(3 AS BIGINT), * FROM ({BRANCH_READ_SQL})")
+# Rows visible per step and ref, as multiples of N (null: the ref does not exist).
+DAILY_TABLE_BRANCH_TAG_SQL = f"""
+SELECT CAST(v.step AS INTEGER) AS step, v.ref, CAST(v.m * d.n AS BIGINT) AS rows
+FROM (VALUES (1, 'main', 1), (1, 'development', NULL), (1, '1_REPORT', NULL),
+             (2, 'main', 1), (2, 'development', 1), (2, '1_REPORT', NULL),
+             (3, 'main', 1), (3, 'development', 2), (3, '1_REPORT', NULL),
+             (4, 'main', 1), (4, 'development', 2), (4, '1_REPORT', 1),
+             (5, 'main', 2), (5, 'development', 2), (5, '1_REPORT', 1),
+             (6, 'main', 2), (6, 'development', NULL), (6, '1_REPORT', 1)) v(step, ref, m),
+     (SELECT count(*) AS n FROM ({_DAILY_ROWS_SQL})) d
+"""
+TABLE_HISTORY_SQL = """
+SELECT CAST(t AS TIMESTAMP) AS made_current_at, CAST(s AS BIGINT) AS snapshot_id,
+       CAST(p AS BIGINT) AS parent_id, a AS is_current_ancestor
+FROM (VALUES ('2024-12-09 01:00:00', 1, NULL, true), ('2024-12-09 01:02:00', 3, 1, true)) v(t, s, p, a)
+"""
+TAG_CREATE_SQL = """
+SELECT name, kind, CAST(s AS BIGINT) AS snapshot_id
+FROM (VALUES ('main', 'branch', 1), ('development', 'branch', 2), ('1_REPORT', 'tag', 1)) v(name, kind, s)
+"""
+BRANCH_DROP_SQL = """
+SELECT name, kind, CAST(s AS BIGINT) AS snapshot_id
+FROM (VALUES ('main', 'branch', 3), ('1_REPORT', 'tag', 1)) v(name, kind, s)
+"""

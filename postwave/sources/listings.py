@@ -78,3 +78,15 @@ FROM chosen, LATERAL (
          generate_subscripts(string_split(names, ','), 1) AS pos
 ) u
 """
+
+# Expected-result SQL (DuckDB) of the listing scan.
+LISTING_SCAN_SQL = """
+SELECT listing_id, keyword, CAST(fetched_at AS TIMESTAMP) AS fetched_at, parsed,
+       CAST(CASE WHEN parsed THEN json_array_length(CASE WHEN parsed THEN body END,
+                                                    '$.data.children') END AS INTEGER)
+         AS child_count
+FROM (SELECT *, coalesce(CASE WHEN json_valid(body)
+                              THEN json_type(body, '$.data.children') = 'ARRAY' END, false)
+                   AS parsed
+      FROM listings)
+"""

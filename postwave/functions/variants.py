@@ -106,3 +106,44 @@ def read_typed(df: DataFrame, fields: list[tuple[str, str, str]], keep: list[str
     staged = df.select(*keep, *[F.expr(expr).alias(f"_v_{name}") for name, expr, _ in fields])
     return staged.select(*keep, *[F.expr(CONVERTERS[kind](f"`_v_{name}`")).alias(name)
                                   for name, _, kind in fields])
+
+
+_DUCK_WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def duck_json_read(source: str, path: str, kind: str) -> str:
+    """DuckDB expression reading ``path`` of JSON text ``source`` by the same typing rules.
+
+    Used only to state expected results in SQL: a JSON number or a numeric
+    string for 'double' (and 'number', numbers only), a whole number or an
+    integer string for 'bigint', true/false for 'boolean', a JSON string for
+    'string'; anything else is null.
+    """
+    p = f"'{path}'"
+    t = f"json_type({source}, {p})"
+    text = f"json_extract_string({source}, {p})"
+    number = f"CAST(json_extract({source}, {p}) AS DOUBLE)"
+    is_number = f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    if kind == "number":
+        return f"CASE WHEN {is_number} THEN {number} END"
+    if kind == "double":
+        return (f"CASE WHEN {is_number} THEN {number} WHEN {t} = 'VARCHAR' AND "
+                f"regexp_full_match({text}, '{DECIMAL_TEXT}') THEN "
+                f"TRY_CAST(trim({text}, {_DUCK_WHITE_SPACE}) AS DOUBLE) END")
+    if kind == "bigint":
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract({source}, {p}) "
+                f"AS BIGINT) WHEN {t} = 'DOUBLE' AND {number} = floor({number}) THEN "
+                f"TRY_CAST({number} AS BIGINT) WHEN {t} = 'VARCHAR' AND "
+                f"regexp_full_match({text}, '{INTEGER_TEXT}') THEN "
+                f"TRY_CAST(trim({text}, {_DUCK_WHITE_SPACE}) AS BIGINT) END")
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract({source}, {p}) AS BOOLEAN) END"
+    return f"CASE WHEN {t} = 'VARCHAR' THEN {text} END"
+
+
+def duck_numeric_like(source: str, path: str) -> str:
+    """DuckDB: true for a JSON number or a string holding a decimal number at ``path``."""
+    p = f"'{path}'"
+    t = f"json_type({source}, {p})"
+    return (f"coalesce({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR ({t} = 'VARCHAR' AND "
+            f"regexp_full_match(json_extract_string({source}, {p}), '{DECIMAL_TEXT}')), false)")

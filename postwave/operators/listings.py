@@ -129,3 +129,70 @@ def encode_messages(messages: DataFrame, topic_col: str = "keyword") -> DataFram
 
 def message_encode(listings: DataFrame) -> DataFrame:
     return encode_messages(project_posts(with_guard(parse_listings(spread(listings))), "keyword"))
+
+
+def _duck_children_sql() -> str:
+    """DuckDB: listings with their valid-JSON body, children list and rejection reason."""
+    child = "c"
+    present = " AND ".join(f"json_type({child}, '$.data.{k}') IS NOT NULL"
+                           for k in REQUIRED_CHILD_KEYS)
+    good = (f"coalesce(json_type({child}, '$.data') = 'OBJECT' AND {present} AND "
+            f"json_type({child}, '$.data.title') = 'VARCHAR' AND "
+            f"json_type({child}, '$.data.selftext') = 'VARCHAR' AND "
+            f"{V.duck_numeric_like(child, '$.data.score')} AND "
+            f"{V.duck_numeric_like(child, '$.data.upvote_ratio')}, false)")
+    return f"""
+SELECT *, CASE WHEN body IS NULL THEN 'no_response' WHEN j IS NULL THEN 'not_json'
+               WHEN json_type(j) = 'NULL' THEN 'null_body' WHEN children IS NULL THEN 'no_children'
+               WHEN coalesce(list_bool_or(list_transform(children, lambda {child}: NOT {good})), false)
+               THEN 'bad_child' END AS reason
+FROM (SELECT *, CASE WHEN json_type(j, '$.data.children') = 'ARRAY'
+                     THEN json_extract(j, '$.data.children[*]') END AS children
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM listings))
+"""
+
+
+DUCK_LISTINGS_SQL = _duck_children_sql()
+DUCK_CHILD_ROWS_SQL = f"""
+SELECT listing_id, run_id, keyword, fetched_at, reason, c, CAST(pos - 1 AS INTEGER) AS pos
+FROM (SELECT *, unnest(children) AS c, generate_subscripts(children, 1) AS pos
+      FROM ({DUCK_LISTINGS_SQL}) WHERE children IS NOT NULL)
+"""
+
+
+def _duck_message_fields() -> str:
+    types = dict(MESSAGE_COLUMNS)
+    cols = []
+    for key, name in CHILD_FIELDS:
+        read = V.duck_json_read("c", f"$.data.{key}", types[name].simpleString())
+        if name in ("TITLE", "TEXT"):
+            read = f"replace(replace({read}, chr(10), ' '), '/r', '')"
+        cols.append(f"{read} AS {name}")
+    return ", ".join(cols)
+
+
+# Expected-result SQL (DuckDB) of the listing checks and flattening.
+LISTING_GUARD_SQL = f"""
+SELECT listing_id, keyword, reason IS NULL AS valid, reason FROM ({DUCK_LISTINGS_SQL})
+"""
+LISTING_EXPLODE_SQL = f"""
+SELECT listing_id, keyword, pos, {V.duck_json_read('c', '$.data.id', 'string')} AS post_id,
+       {V.duck_json_read('c', '$.data.created_utc', 'number')} AS created_utc
+FROM ({DUCK_CHILD_ROWS_SQL})
+"""
+TEXT_CLEAN_SQL = f"""
+SELECT listing_id, pos,
+       replace(replace({V.duck_json_read('c', '$.data.title', 'string')}, chr(10), ' '), '/r', '') AS TITLE,
+       replace(replace({V.duck_json_read('c', '$.data.selftext', 'string')}, chr(10), ' '), '/r', '') AS TEXT
+FROM ({DUCK_CHILD_ROWS_SQL})
+"""
+NUMERIC_CAST_SQL = f"""
+SELECT listing_id, pos, {V.duck_json_read('c', '$.data.score', 'double')} AS SCORE,
+       {V.duck_json_read('c', '$.data.upvote_ratio', 'double')} AS VOTE_RATIO
+FROM ({DUCK_CHILD_ROWS_SQL})
+"""
+POST_PROJECT_ROWS_SQL = f"""
+SELECT listing_id, run_id, keyword, fetched_at, pos, {_duck_message_fields()}
+FROM ({DUCK_CHILD_ROWS_SQL}) WHERE reason IS NULL
+"""
+POST_PROJECT_SQL = f"SELECT * EXCLUDE (run_id, keyword, fetched_at) FROM ({POST_PROJECT_ROWS_SQL})"

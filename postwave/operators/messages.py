@@ -96,3 +96,24 @@ FROM (SELECT *, {_REASON_SQL} AS reason FROM topic_records) WHERE reason IS NOT
 DECODABLE_PER_TOPIC_SQL = f"""
 SELECT topic, count(*) AS count FROM topic_records WHERE ({_REASON_SQL}) IS NULL GROUP BY topic
 """
+
+
+def _duck_decoded() -> str:
+    fields = ", ".join(f"{V.duck_json_read('value', '$.' + n, t.simpleString())} AS {n}"
+                       for n, t in MESSAGE_COLUMNS)
+    return (f"SELECT topic, \"partition\", \"offset\", CAST(\"timestamp\" AS TIMESTAMP) AS "
+            f"\"timestamp\", {fields} FROM (SELECT * FROM topic_records WHERE ({_REASON_SQL}) "
+            f"IS NULL AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END)")
+
+
+# Expected-result SQL (DuckDB) of decoding and of enrichment at the fixed load time.
+MESSAGE_DECODE_SQL = _duck_decoded()
+POST_ENRICH_SQL = f"""
+SELECT topic, "partition", "offset", topic || '_2024-12-09' AS filename,
+       CAST(SCORE AS FLOAT) AS SCORE, SUBREDDIT, '2024-12-09 00:00:00' AS ETL_DATE, TITLE, TEXT,
+       SUBREDDIT_TYPE, TRY_CAST(SUBREDDIT_SUBSCRIBER_COUNT AS INTEGER) AS SUBREDDIT_SUBSCRIBER_COUNT,
+       URL, CAST(TRY_CAST(trunc(TS) AS BIGINT) AS VARCHAR) AS TS,
+       CAST(VOTE_RATIO AS FLOAT) AS VOTE_RATIO, topic AS TOPIC, USER_NAME,
+       CAST(WLS AS FLOAT) AS WLS
+FROM ({MESSAGE_DECODE_SQL})
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave.functions import variants as V
-from postwave.functions.text import ascii_lower
-from postwave.operators.listings import CHILD, explode_children, with_guard
+from postwave.functions.text import LOWER_ASCII, UPPER_ASCII, ascii_lower
+from postwave.operators.listings import (CHILD, DUCK_CHILD_ROWS_SQL, explode_children,
+                                         with_guard)
 from postwave.schemas import SEARCH_DAG
 from postwave.sources.listings import parse_listings
 from postwave.sources.tables import spread
@@ -99,3 +100,45 @@ def keyword_newest(listings: DataFrame, dag_runs: DataFrame, n: int = PAGE_SIZE)
             .filter(F.col("rank") <= n)
             .select("keyword", F.col("rank").cast("int").alias("rank"), "post_id",
                     "created_utc", "url", "subreddit"))
+
+
+# Expected-result SQL (DuckDB) of the newest posts per configured keyword.  Being a
+# statement of the result only, it may pair every post with every keyword.
+KEYWORD_NEWEST_SQL = f"""
+WITH latest_run AS (
+  SELECT default_names FROM dag_runs WHERE dag_id = '{SEARCH_DAG}'
+  ORDER BY logical_ts DESC, run_id DESC LIMIT 1
+), keywords AS (
+  SELECT DISTINCT unnest(string_split(default_names, ',')) AS keyword FROM latest_run
+  WHERE default_names IS NOT NULL
+), children AS (
+  SELECT listing_id, fetched_at,
+         {V.duck_json_read('c', '$.data.id', 'string')} AS post_id,
+         {V.duck_json_read('c', '$.data.created_utc', 'number')} AS created_utc,
+         {V.duck_json_read('c', '$.data.url', 'string')} AS url,
+         {V.duck_json_read('c', '$.data.subreddit', 'string')} AS subreddit,
+         {V.duck_json_read('c', '$.data.title', 'string')} AS title,
+         {V.duck_json_read('c', '$.data.selftext', 'string')} AS selftext
+  FROM ({DUCK_CHILD_ROWS_SQL}) WHERE reason IS NULL
+), posts AS (
+  SELECT post_id, arg_max(struct_pack(created_utc, url, subreddit, title, selftext),
+                          struct_pack(fetched_at, listing_id)) AS p
+  FROM children GROUP BY post_id
+), matched AS (
+  SELECT k.keyword, s.post_id, s.p.created_utc AS created_utc, s.p.url AS url,
+         s.p.subreddit AS subreddit
+  FROM keywords k, posts s
+  WHERE translate(s.p.subreddit, '{UPPER_ASCII}', '{LOWER_ASCII}')
+          = translate(k.keyword, '{UPPER_ASCII}', '{LOWER_ASCII}')
+     OR contains(translate(s.p.title, '{UPPER_ASCII}', '{LOWER_ASCII}'),
+                 'r/' || translate(k.keyword, '{UPPER_ASCII}', '{LOWER_ASCII}'))
+     OR contains(translate(s.p.selftext, '{UPPER_ASCII}', '{LOWER_ASCII}'),
+                 'r/' || translate(k.keyword, '{UPPER_ASCII}', '{LOWER_ASCII}'))
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY created_utc DESC NULLS LAST,
+                               url ASC NULLS LAST, post_id ASC NULLS LAST) AS rank
+  FROM matched
+)
+SELECT keyword, CAST(rank AS INTEGER) AS rank, post_id, created_utc, url, subreddit
+FROM ranked WHERE rank <= {PAGE_SIZE}
+"""

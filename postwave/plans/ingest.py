@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwave.operators.listings import encode_messages, project_posts, with_guard
+from postwave.operators.listings import (DUCK_LISTINGS_SQL, POST_PROJECT_ROWS_SQL,
+                                         encode_messages, project_posts, with_guard)
 from postwave.operators.messages import (POSITION, decode_fields, enrich_columns,
                                          enrich_for_storage, with_parsed_value)
 from postwave.schemas import SEARCH_DAG
-from postwave.sources.listings import (CHILDREN, belonging_listings, parse_listings,
-                                       search_run_items)
+from postwave.sources.listings import (CHILDREN, SEARCH_RUN_ITEMS_SQL, belonging_listings,
+                                       parse_listings, search_run_items)
 from postwave.sources.tables import spread
 from postwave.streaming.runner import write_batch
 
@@ -172,3 +173,52 @@ def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
     finally:
         parsed.unpersist()
     return f"{target}/lake"
+
+
+# Expected-result SQL (DuckDB) of the ingest: belonging listings, their records and reports.
+_DUCK_BELONGING = f"""
+SELECT l.* FROM ({DUCK_LISTINGS_SQL}) l
+WHERE EXISTS (SELECT 1 FROM ({SEARCH_RUN_ITEMS_SQL}) i
+              WHERE i.run_id = l.run_id AND i.keyword = l.keyword)
+"""
+PUBLISH_REPORT_SQL = f"""
+SELECT keyword AS topic, CAST(sum(len(children)) AS BIGINT) AS published
+FROM ({_DUCK_BELONGING}) WHERE reason IS NULL GROUP BY keyword HAVING sum(len(children)) > 0
+"""
+INGEST_RUN_REPORT_SQL = f"""
+WITH items AS (SELECT run_id, count(*) AS keywords FROM ({SEARCH_RUN_ITEMS_SQL}) GROUP BY run_id),
+checked AS (
+  SELECT run_id, count(*) AS listings, count(*) FILTER (WHERE reason IS NULL) AS valid_listings,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_listings,
+         coalesce(sum(len(children)) FILTER (WHERE reason IS NULL), 0) AS records
+  FROM ({_DUCK_BELONGING}) GROUP BY run_id)
+SELECT r.run_id, CAST(coalesce(i.keywords, 0) AS BIGINT) AS keywords,
+       CAST(coalesce(c.listings, 0) AS BIGINT) AS listings,
+       CAST(coalesce(c.valid_listings, 0) AS BIGINT) AS valid_listings,
+       CAST(coalesce(c.rejected_listings, 0) AS BIGINT) AS rejected_listings,
+       CAST(coalesce(c.records, 0) AS BIGINT) AS records
+FROM dag_runs r LEFT JOIN items i USING (run_id) LEFT JOIN checked c USING (run_id)
+WHERE r.dag_id = '{SEARCH_DAG}'
+"""
+KEYWORD_FETCH_STATUS_SQL = f"""
+WITH checked AS (
+  SELECT run_id, keyword, count(*) AS listings, count(*) FILTER (WHERE reason IS NULL) AS valid
+  FROM ({_DUCK_BELONGING}) GROUP BY run_id, keyword)
+SELECT i.run_id, i.pos, i.keyword, CAST(coalesce(c.listings, 0) AS BIGINT) AS listings,
+       CAST(coalesce(c.valid, 0) AS BIGINT) AS valid,
+       CASE WHEN coalesce(c.valid, 0) >= 1 THEN 'published'
+            WHEN coalesce(c.listings, 0) >= 1 THEN 'rejected' ELSE 'missing' END AS status
+FROM ({SEARCH_RUN_ITEMS_SQL}) i LEFT JOIN checked c USING (run_id, keyword)
+"""
+LISTINGS_TO_LAKE_SQL = f"""
+SELECT listing_id, pos,
+       keyword || '_' || strftime(timezone('UTC', fetched_at), '%Y-%m-%d') AS filename,
+       CAST(SCORE AS FLOAT) AS SCORE, SUBREDDIT,
+       strftime(timezone('UTC', fetched_at), '%Y-%m-%d %H:%M:%S') AS ETL_DATE, TITLE, TEXT,
+       SUBREDDIT_TYPE, TRY_CAST(SUBREDDIT_SUBSCRIBER_COUNT AS INTEGER) AS SUBREDDIT_SUBSCRIBER_COUNT,
+       URL, CAST(TRY_CAST(trunc(TS) AS BIGINT) AS VARCHAR) AS TS, CAST(VOTE_RATIO AS FLOAT) AS VOTE_RATIO,
+       keyword AS TOPIC, USER_NAME, CAST(WLS AS FLOAT) AS WLS
+FROM ({POST_PROJECT_ROWS_SQL}) p
+WHERE EXISTS (SELECT 1 FROM ({SEARCH_RUN_ITEMS_SQL}) i
+              WHERE i.run_id = p.run_id AND i.keyword = p.keyword)
+"""

@@ -66,11 +66,10 @@ def belonging_listings(listings: DataFrame, dag_runs: DataFrame) -> DataFrame:
     return listings.join(items, ["run_id", "keyword"], "left_semi")
 
 
-# Expected-result SQL (DuckDB) of the keyword expansion.
-KEYWORD_LIST_SQL = """
+_KEYWORD_ITEMS_SQL = """
 WITH chosen AS (
   SELECT run_id, coalesce(conf_names, default_names) AS names FROM dag_runs
-  WHERE coalesce(conf_names, default_names) IS NOT NULL
+  WHERE coalesce(conf_names, default_names) IS NOT NULL{where}
 )
 SELECT run_id, CAST(u.pos - 1 AS INTEGER) AS pos, u.keyword
 FROM chosen, LATERAL (
@@ -78,6 +77,9 @@ FROM chosen, LATERAL (
          generate_subscripts(string_split(names, ','), 1) AS pos
 ) u
 """
+# Expected-result SQL (DuckDB) of the keyword expansion, for all runs and for search runs.
+KEYWORD_LIST_SQL = _KEYWORD_ITEMS_SQL.format(where="")
+SEARCH_RUN_ITEMS_SQL = _KEYWORD_ITEMS_SQL.format(where=f" AND dag_id = '{SEARCH_DAG}'")
 
 # Expected-result SQL (DuckDB) of the listing scan.
 LISTING_SCAN_SQL = """

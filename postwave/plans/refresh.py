@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postwave.functions.numbers import checked_int
 from postwave.functions.times import day_bucket
 from postwave.operators.stats import (POSTS_PER_AUTHOR_SQL, POSTS_PER_DAY_AUTHOR_SQL,
                                       POSTS_PER_DAY_SQL, POSTS_PER_TOPIC_SQL)
@@ -56,7 +57,7 @@ def split_summaries(groups: DataFrame) -> dict[str, DataFrame]:
         return (part(gid).groupBy(day_bucket("ETL_DATE").alias("day"), *keys)
                 .agg(F.sum("n").alias("n")))
 
-    count = F.col("n").cast("int").alias("count")
+    count = checked_int("n").alias("count")
     midnight = F.to_timestamp(F.concat(F.col("day"), F.lit(" 00:00:00+00:00")),
                               "yyyy-MM-dd HH:mm:ssXXX")
     return {

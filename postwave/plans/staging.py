@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postwave.functions.numbers import checked_int
 from postwave.operators.stats import POSTS_PER_DAY_SQL, posts_per_day
 from postwave.plans.versions import MAIN, VersionedTable, VersionError
 from postwave.schemas import DAILY_TABLE
@@ -35,7 +36,7 @@ STEP_TIMES = {
 def daily_rows(lake: DataFrame) -> DataFrame:
     """Posts per load day typed for the daily table: date DATE, count INT (overflow fails)."""
     return posts_per_day(lake).select(F.col("date").cast("date").alias("date"),
-                                      F.col("count").cast("int").alias("count"))
+                                      checked_int("count").alias("count"))
 
 
 def daily_table(spark: SparkSession, root: str) -> VersionedTable:

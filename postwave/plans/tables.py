@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from postwave.functions.numbers import cast_to_schema
 from postwave.operators.ordering import cluster_for_write
 from postwave.schemas import SummaryTable
 
@@ -32,7 +32,7 @@ def append_by_name(spark: SparkSession, df: DataFrame, table: str) -> None:
     target = spark.table(table)
     partition_cols = [c.name for c in spark.catalog.listColumns(table.replace("`", ""))
                       if c.isPartition]
-    rows = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema])
+    rows = cast_to_schema(df, target.schema)
     for col in partition_cols:
         rows = cluster_for_write(rows, col)
     rows.write.insertInto(table)

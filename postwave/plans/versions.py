@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postwave.functions.numbers import cast_to_schema
 from postwave.operators.ordering import cluster_for_write
 from postwave.sources.tables import literal_frame
 
@@ -207,7 +208,7 @@ class VersionedTable:
         lineage = (log[parent_id].lineage if parent_id else ()) + (snapshot_id,)
         when = committed_at or dt.datetime.now(dt.timezone.utc)
 
-        rows = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+        rows = cast_to_schema(df, self.schema)
         observed = Observation(f"append-{snapshot_id}")
         extra = [c.alias(n) for n, c in (metrics or {}).items()]
         rows = rows.observe(observed, F.count(F.lit(1)).alias("added"), *extra)

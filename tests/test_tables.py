@@ -35,8 +35,12 @@ def test_int_overflow_fails_a_plain_append(spark):
     name = tables.create_table(spark, "plain_tables_test", TOPIC_TABLE,
                                fresh_folder(spark, "plain-overflow"))
     rows = spark.createDataFrame([("t", 2**40)], "topic string, count bigint")
-    with pytest.raises(Exception):
-        tables.append_by_name(spark, rows, name)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="int range"):
+            tables.append_by_name(spark, rows, name)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_ordering_helpers(spark, odd):

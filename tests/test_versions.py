@@ -95,10 +95,15 @@ def test_refresh_twice_and_latest(spark, odd):
     assert types == {"date": "timestamp", "USER_NAME": "string", "count": "int"}
 
 
-def test_count_beyond_int_fails_the_write(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_count_beyond_int_fails_the_write(spark, ansi):
     table = VersionedTable(spark, fresh_folder(spark, "test-overflow"), DAILY_TABLE.schema,
                            DAILY_TABLE.partition_by).create()
     rows = spark.createDataFrame([("2024-10-10", 2**40)], "date string, count bigint")
-    with pytest.raises(Exception):
-        table.append(rows.select(F.col("date").cast("date"), F.col("count").cast("int")))
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="int range"):
+            table.append(rows.select(F.col("date").cast("date"), "count"))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
     assert table.resolve("main") is None

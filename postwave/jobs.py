@@ -102,6 +102,11 @@ def lake_exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.lake_exact_repeats(lake(spark, data_dir))
 
 
+def load_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per topic and days between a post's creation and its load."""
+    return stats.load_delay_report(lake(spark, data_dir))
+
+
 def load_time_literal() -> F.Column:
     return F.lit(LOAD_TIME).cast("timestamp")
 
@@ -166,6 +171,11 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_run_report(_listings(spark, data_dir), _runs(spark, data_dir))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected listings per fetch day and reason."""
+    return ingest.quarantine_report(_listings(spark, data_dir))
+
+
 def keyword_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.keyword_fetch_status(_listings(spark, data_dir), _runs(spark, data_dir))
 

@@ -158,3 +158,32 @@ SIGHTING_DEDUP_SQL = (f"SELECT TOPIC, URL, USER_NAME, TS, count(*) AS sightings
                       f"FROM ({LAKE_SCAN_SQL}) GROUP BY ALL")
 LAKE_EXACT_REPEATS_SQL = (f"SELECT *, count(*) AS copies FROM ({LAKE_SCAN_SQL}) "
                           f"GROUP BY ALL HAVING count(*) >= 2")
+
+
+def post_day(ts_text: str = "TS") -> F.Column:
+    """UTC creation day (DATE) of a post from its epoch-seconds text; null when not a number."""
+    secs = F.col(ts_text).try_cast("double")
+    return F.date_from_unix_date(F.floor(secs / F.lit(86400)).try_cast("int"))
+
+
+def load_delay_report(lake: DataFrame) -> DataFrame:
+    """Rows per topic and load delay: whole days from a post's creation to its load day.
+
+    The delay is null when the creation time or the load time is missing or
+    not a time.  Rows are counted per raw (TOPIC, ETL_DATE, TS) first, so the
+    load-time parse runs once per distinct combination.
+    """
+    raw = lake.groupBy("TOPIC", "ETL_DATE", "TS").agg(F.count(F.lit(1)).alias("n"))
+    delay = F.datediff(day_bucket("ETL_DATE").cast("date"), post_day("TS"))
+    return (raw.groupBy(F.col("TOPIC").alias("topic"), delay.alias("delay_days"))
+            .agg(F.sum("n").alias("rows")))
+
+
+# Expected-result SQL (DuckDB) of the load delay report.
+LOAD_DELAY_REPORT_SQL = f"""
+SELECT TOPIC AS topic,
+       CAST(date_diff('day', DATE '1970-01-01' + CAST(floor(TRY_CAST(TS AS DOUBLE) / 86400) AS INTEGER),
+                      CAST({DUCKDB_DAY} AS DATE)) AS INTEGER) AS delay_days,
+       count(*) AS rows
+FROM ({LAKE_SCAN_SQL}) GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ from postwave.operators.messages import (POSITION, decode_fields, enrich_columns
 from postwave.schemas import SEARCH_DAG
 from postwave.sources.listings import (CHILDREN, SEARCH_RUN_ITEMS_SQL, belonging_listings,
                                        parse_listings, search_run_items)
+from postwave.functions.times import utc_text
 from postwave.sources.tables import spread
 from postwave.streaming.runner import write_batch
 
@@ -222,3 +223,20 @@ FROM ({POST_PROJECT_ROWS_SQL}) p
 WHERE EXISTS (SELECT 1 FROM ({SEARCH_RUN_ITEMS_SQL}) i
               WHERE i.run_id = p.run_id AND i.keyword = p.keyword)
 """
+
+
+def quarantine_report(listings: DataFrame) -> DataFrame:
+    """Rejected listings per UTC fetch day and reason, for watching the fetcher's health."""
+    checked = with_guard(parse_listings(spread(listings)))
+    rejected = checked.select(utc_text("fetched_at", "yyyy-MM-dd").alias("day"), "reason",
+                              F.col("valid"))
+    return (rejected.groupBy("day", "reason")
+            .agg(F.count(F.when(~F.col("valid"), 1)).alias("listings"))
+            .filter(F.col("listings") > 0))
+
+
+# Expected-result SQL (DuckDB) of the quarantine report.
+QUARANTINE_REPORT_SQL = f"""
+SELECT strftime(timezone('UTC', fetched_at), '%Y-%m-%d') AS day, reason, count(*) AS listings
+FROM ({DUCK_LISTINGS_SQL}) WHERE reason IS NOT NULL GROUP BY ALL
+"""

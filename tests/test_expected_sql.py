@@ -41,6 +41,8 @@ EXPECTED = {
     "ingest_run_report": ingest.INGEST_RUN_REPORT_SQL,
     "keyword_fetch_status": ingest.KEYWORD_FETCH_STATUS_SQL,
     "listings_to_lake": ingest.LISTINGS_TO_LAKE_SQL,
+    "load_delay_report": stats.LOAD_DELAY_REPORT_SQL,
+    "quarantine_report": ingest.QUARANTINE_REPORT_SQL,
 }
 
 

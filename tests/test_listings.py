@@ -282,3 +282,13 @@ def test_ingest_belonging_rules(spark, tmp_path):
     assert status == [(1, 0, "cars", 2, 2, "published"), (1, 1, "cars", 2, 2, "published"),
                       (1, 2, " Bikes", 1, 1, "published"), (1, 3, "", 1, 1, "published"),
                       (3, 0, "tea", 1, 0, "rejected")]
+
+
+def test_quarantine_report_counts_reasons(payloads):
+    from postwave.plans.ingest import quarantine_report
+    got = {(r.day, r.reason): r.listings for r in quarantine_report(payloads).collect()}
+    want = {}
+    for _, _, reason in PAYLOADS:
+        if reason:
+            want[(None, reason)] = want.get((None, reason), 0) + 1
+    assert got == want

@@ -98,8 +98,40 @@ SELECT filename, CAST(SCORE AS FLOAT) AS SCORE, SUBREDDIT, ETL_DATE, TITLE, TEXT
        URL, TS, CAST(VOTE_RATIO AS FLOAT) AS VOTE_RATIO, TOPIC, USER_NAME, CAST(WLS AS FLOAT) AS WLS
 FROM lake_posts
 UNION ALL
-SELECT filename, CAST(SCORE AS FLOAT), SUBREDDIT, ETL_DATE, TITLE, TEXT,
-       SUBREDDIT_TYPE, TRY_CAST(SUBREDDIT_SUBSCRIBER_COUNT AS INTEGER),
-       URL, TS, CAST(VOTE_RATIO AS FLOAT), TOPIC, USER_NAME, CAST(WLS AS FLOAT)
+SELECT filename, CAST(SCORE AS FLOAT) AS SCORE, SUBREDDIT, ETL_DATE, TITLE, TEXT,
+       SUBREDDIT_TYPE, TRY_CAST(SUBREDDIT_SUBSCRIBER_COUNT AS INTEGER) AS SUBREDDIT_SUBSCRIBER_COUNT,
+       URL, TS, CAST(VOTE_RATIO AS FLOAT) AS VOTE_RATIO, TOPIC, USER_NAME, CAST(WLS AS FLOAT) AS WLS
 FROM lake_posts_legacy
 """
+
+
+def _conform_report_sql() -> str:
+    """DuckDB: per lake table and column, file type, declared type and values lost."""
+    declared = ", ".join(f"('{n}', '{t.simpleString()}')" for n, t in LAKE_COLUMNS)
+    spark_names = ("CASE data_type WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' "
+                   "WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+                   "WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' "
+                   "ELSE lower(data_type) END")
+    parts = []
+    for i, source in enumerate(("lake_posts", "lake_posts_legacy")):
+        conformed = LAKE_SCAN_SQL.split("UNION ALL")[i]
+        parts.append(f"""
+SELECT '{source}' AS source, c.column_name, c.file_type, d.declared_type,
+       coalesce(i.n, 0) AS non_null_in,
+       CASE WHEN d.declared_type IS NOT NULL THEN coalesce(o.n, 0) END AS non_null_out
+FROM (SELECT column_name, {spark_names} AS file_type FROM information_schema.columns
+      WHERE table_name = '{source}') c
+FULL JOIN (SELECT * FROM (VALUES {declared}) v(column_name, declared_type)) d USING (column_name)
+LEFT JOIN (SELECT column_name, count(*) AS n FROM
+           (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {source}) ON COLUMNS(*)
+            INTO NAME column_name VALUE v) GROUP BY column_name) i USING (column_name)
+LEFT JOIN (SELECT column_name, count(*) AS n FROM
+           (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM ({conformed})) ON COLUMNS(*)
+            INTO NAME column_name VALUE v) GROUP BY column_name) o USING (column_name)""")
+    body = " UNION ALL ".join(parts)
+    return (f"SELECT source, column_name, file_type, declared_type, non_null_in, non_null_out, "
+            f"non_null_in - non_null_out AS lost FROM ({body})")
+
+
+# Expected-result SQL (DuckDB) of the conform report.
+LAKE_CONFORM_SQL = _conform_report_sql()

@@ -9,7 +9,7 @@ from postwave import jobs
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages, newest, stats
 from postwave.plans import ingest, refresh, staging
-from postwave.sources import listings
+from postwave.sources import lake, listings
 
 EXPECTED = {
     "listing_scan": listings.LISTING_SCAN_SQL,
@@ -43,6 +43,7 @@ EXPECTED = {
     "listings_to_lake": ingest.LISTINGS_TO_LAKE_SQL,
     "load_delay_report": stats.LOAD_DELAY_REPORT_SQL,
     "quarantine_report": ingest.QUARANTINE_REPORT_SQL,
+    "lake_conform": lake.LAKE_CONFORM_SQL,
 }
 
 

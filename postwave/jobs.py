@@ -19,7 +19,7 @@ from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
 from postwave.plans import ingest, refresh, staging
 from postwave.schemas import TOPIC_TABLE
-from postwave.session import fresh_folder
+from postwave.session import fresh_folder, reliable_checkpoint
 from postwave.sources import listings as listing_src
 from postwave.sources.lake import LAKE_FOLDERS, lake_conform_report, lake_folders
 from postwave.sources.lake import lake_scan as scan_lake
@@ -239,13 +239,13 @@ def latest_refresh_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str, through: int):
-    rows = staging.daily_rows(lake(spark, data_dir)).checkpoint(eager=True)
+    rows = reliable_checkpoint(staging.daily_rows(lake(spark, data_dir)))
     return staging.stage(spark, rows, fresh_folder(spark, "daily-staging"), through)
 
 
 def daily_table_branch_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows visible through main, the branch and the tag after each staging step."""
-    rows = staging.daily_rows(lake(spark, data_dir)).checkpoint(eager=True)
+    rows = reliable_checkpoint(staging.daily_rows(lake(spark, data_dir)))
     return staging.staging_report(spark, rows, fresh_folder(spark, "daily-staging"))
 
 

@@ -24,6 +24,7 @@ from postwave.operators.stats import (POSTS_PER_AUTHOR_SQL, POSTS_PER_DAY_AUTHOR
 from postwave.plans.versions import MAIN, EventLog, VersionedTable
 from postwave.schemas import (AUTHOR_TABLE, AVG_SCORE_TABLE, DAILY_TABLE, DAY_AUTHOR_TABLE,
                               SUMMARY_TABLES, TOPIC_TABLE, SummaryTable)
+from postwave.session import reliable_checkpoint
 from postwave.sources.tables import literal_frame
 
 REPORT_SCHEMA = T.StructType([
@@ -111,7 +112,7 @@ def daily_stats_refresh(spark: SparkSession, lake: DataFrame, store: SummaryStor
                         committed_at: dt.datetime | None = None) -> DataFrame:
     """Scan the lake once, append the five summaries, and report rows and totals per table."""
     store.create()
-    groups = summary_groups(lake).checkpoint(eager=True)
+    groups = reliable_checkpoint(summary_groups(lake))
     summaries = split_summaries(groups)
     report, events = [], []
     for spec in SUMMARY_TABLES:

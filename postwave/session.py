@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC day boundaries, adaptive execution for
 # shuffle sizing and skew, and Arrow for the few pandas hand-offs.
@@ -33,25 +33,34 @@ def build_session(master: str | None = None, app_name: str = "postwave",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local-mode session with no
-    such setting gets a fresh folder of its own, because a machine-local
-    folder is not shared between executors.
+    Taken from ``spark.checkpoint.dir`` (or the folder already given to
+    ``SparkContext.setCheckpointDir``).  Only a local-mode session with
+    neither gets a fresh folder of its own, because a machine-local folder
+    is not shared between executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="postwave-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="postwave-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, never used folder under the shared root for one run's output."""
     return f"{shared_root(spark)}/postwave/{purpose}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it, unlike a cached or locally checkpointed result.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,12 +11,12 @@ from postwave import jobs
 from postwave.plans import refresh, staging
 from postwave.plans.versions import VersionedTable, VersionError
 from postwave.schemas import DAILY_TABLE, SUMMARY_TABLES, TOPIC_TABLE
-from postwave.session import fresh_folder
+from postwave.session import fresh_folder, reliable_checkpoint
 
 
 @pytest.fixture(scope="module")
 def daily(spark, odd):
-    return staging.daily_rows(jobs.lake_scan(spark, odd)).checkpoint(eager=True)
+    return reliable_checkpoint(staging.daily_rows(jobs.lake_scan(spark, odd)))
 
 
 def test_staging_report(spark, daily):

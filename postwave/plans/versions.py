@@ -1,7 +1,7 @@
 """Append-only versioned tables with branches, tags and snapshot reads.
 
 Every write to a summary table is an append, so a version is a set of
-appended batches.  A versioned table keeps three Parquet datasets:
+appended batches.  A versioned table keeps two Parquet datasets:
 
 * ``rows``: the table's columns, partitioned by ``snapshot_id`` and then by
   the declared partition column;
@@ -16,7 +16,7 @@ A read resolves a ref or snapshot id to its lineage and filters ``rows`` on
 its rows first and then one log file holding both its snapshot event and its
 ref event, so an unfinished append is never visible, and a retried append
 overwrites only its own snapshot folder.  Only log rows reach the driver.
-The design assumes one writer per table.
+The design assumes one writer per table; call ``create()`` before the first use.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
 from postwave.plans import ingest, refresh, staging
-from postwave.schemas import TOPIC_TABLE
+from postwave.schemas import LAKE_NAMES, TOPIC_TABLE
 from postwave.session import fresh_folder, reliable_checkpoint
 from postwave.sources import listings as listing_src
 from postwave.sources.lake import LAKE_FOLDERS, lake_conform_report, lake_folders
@@ -184,7 +184,7 @@ def listings_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land valid belonging listings as lake Parquet and return the folder read back."""
     folder = ingest.land_listings(spark, _listings(spark, data_dir), _runs(spark, data_dir),
                                   fresh_folder(spark, "listings-to-lake"))
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).select("listing_id", "pos", *LAKE_NAMES)
 
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ listing's order, and every field is read with its JSON type checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwave.functions import variants as V
@@ -112,6 +112,32 @@ def project_posts(guarded: DataFrame, *keep: str) -> DataFrame:
                         *[cleaned.get(m, F.col(m)) for m in MESSAGE_NAMES])
 
 
+def project_checked(guarded: DataFrame, *keep: str) -> DataFrame:
+    """Messages of the children of valid listings, plus one row per rejected listing.
+
+    A rejected listing gives one row with a null position and null message
+    fields (its ``reason`` says why).  Both kinds come out of one pass over
+    the parsed listings, so a job can write its records and its quarantine
+    in one write, without keeping the parsed listings for a second pass.
+    """
+    children = F.when(F.col("valid"), F.col(CHILDREN)).otherwise(
+        F.array(F.lit(None).cast("variant")))
+    rows = guarded.select("listing_id", *keep, "valid", "reason",
+                          F.posexplode(children).alias("pos", CHILD))
+    types = dict(MESSAGE_COLUMNS)
+    fields = [(m, _post(c), types[m].simpleString()) for c, m in CHILD_FIELDS]
+    typed = V.read_typed(rows, fields, ["listing_id", *keep, "valid", "reason", "pos"])
+    cleaned = {"TITLE": text_clean("TITLE").alias("TITLE"), "TEXT": text_clean("TEXT").alias("TEXT")}
+    return typed.select("listing_id", *keep, "valid", "reason",
+                        F.when(F.col("valid"), F.col("pos").cast("int")).alias("pos"),
+                        *[cleaned.get(m, F.col(m)) for m in MESSAGE_NAMES])
+
+
+def message_json() -> Column:
+    """The 13-field message as a JSON object, null fields written as JSON null."""
+    return F.to_json(F.struct(*MESSAGE_NAMES), {"ignoreNullFields": "false"})
+
+
 def post_project(listings: DataFrame) -> DataFrame:
     """Flat messages of every post of every valid listing."""
     return project_posts(with_guard(parse_listings(spread(listings))))
@@ -122,9 +148,8 @@ def encode_messages(messages: DataFrame, topic_col: str = "keyword") -> DataFram
 
     Null fields are written as JSON null so every one of the 13 keys is present.
     """
-    body = F.to_json(F.struct(*MESSAGE_NAMES), {"ignoreNullFields": "false"})
     return messages.select("listing_id", "pos", F.col(topic_col).alias("topic"),
-                           F.lit("data").alias("key"), body.alias("value"))
+                           F.lit("data").alias("key"), message_json().alias("value"))
 
 
 def message_encode(listings: DataFrame) -> DataFrame:

@@ -69,10 +69,10 @@ STORED_POSITION = {"topic": "source_topic", "partition": "source_partition",
                    "offset": "source_offset"}
 
 
-def enrich_for_storage(decoded: DataFrame, load_time: Column) -> DataFrame:
+def enrich_for_storage(decoded: DataFrame, load_time: Column, *keep: str) -> DataFrame:
     """Decoded messages as lake rows with their position in source_* columns."""
     return decoded.select(*[F.col(k).alias(v) for k, v in STORED_POSITION.items()],
-                          *enrich_columns(F.col("topic"), load_time))
+                          *enrich_columns(F.col("topic"), load_time), *keep)
 
 
 def with_message_position(stored: DataFrame) -> DataFrame:

@@ -11,21 +11,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postwave.operators.listings import (DUCK_LISTINGS_SQL, POST_PROJECT_ROWS_SQL,
-                                         encode_messages, project_posts, with_guard)
-from postwave.operators.messages import (POSITION, decode_fields, enrich_columns,
-                                         enrich_for_storage, with_parsed_value)
-from postwave.schemas import SEARCH_DAG
+                                         message_json, project_checked, project_posts,
+                                         with_guard)
+from postwave.functions.variants import read_typed
+from postwave.operators.messages import (MSG, POSITION, enrich_columns, enrich_for_storage,
+                                         with_parsed_value)
+from postwave.schemas import LAKE_NAMES, MESSAGE_COLUMNS, SEARCH_DAG
 from postwave.sources.listings import (CHILDREN, SEARCH_RUN_ITEMS_SQL, belonging_listings,
                                        parse_listings, search_run_items)
 from postwave.functions.times import utc_text
 from postwave.sources.tables import spread
-from postwave.streaming.runner import write_batch
+from postwave.streaming.runner import BATCH
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()),
@@ -43,21 +44,14 @@ def guarded_belonging(listings: DataFrame, dag_runs: DataFrame) -> DataFrame:
     return guarded.withColumn("child_count", F.size(CHILDREN))
 
 
-def write_topic_records(records: DataFrame, folder: str) -> None:
-    """Append records to one sub-folder per topic.
-
-    The exact topic stays a data column; the folder name is only a layout,
-    since partition values lose '' and leading zeros on the way back.
-    Records are range-partitioned on (topic, listing, position): each task
-    writes a contiguous run of topics, so a topic lands in few files, and a
-    topic too big for one task is split across several instead of piling
-    onto one.
-    """
-    (records.withColumn(TOPIC_FOLDER, F.col("topic"))
-     .repartitionByRange(TOPIC_FOLDER, "listing_id", "pos")
-     .sortWithinPartitions(TOPIC_FOLDER, "listing_id", "pos")
-     .write.mode("append").option("compression", "zstd")
-     .partitionBy(TOPIC_FOLDER).parquet(folder))
+KIND = "kind"
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
 
 
 def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +59,11 @@ def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).drop(TOPIC_FOLDER)
 
 
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected listings with their reason (``topic`` is the listing's keyword)."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(folder)
+
+
 @dataclass
 class IngestOutput:
     records: str
@@ -75,21 +74,29 @@ def hourly_ingest(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
                   target: str) -> IngestOutput:
     """Check and flatten every belonging listing and publish its posts under ``target``.
 
-    Rejected listings go to ``<target>/quarantine`` with their reason, records to
-    ``<target>/topics/topic_folder=<topic>``.  The checked listings are kept for
-    both writes so each body is parsed once.
+    One pass over the parsed listings writes one dataset: records under
+    ``<target>/kind=records/topic_folder=<topic>`` and rejected listings,
+    with their reason, under ``<target>/kind=quarantine``.  The exact topic
+    stays a data column; the folder name is only a layout, since partition
+    values lose '' and leading zeros on the way back.  Rows are
+    range-partitioned on (kind, topic, listing, position): each task writes a
+    contiguous run of topics, so a topic lands in few files, and a topic too
+    big for one task is split across several instead of piling onto one.
     """
-    guarded = guarded_belonging(listings, dag_runs).drop("body").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        (guarded.filter(~F.col("valid"))
-         .select("listing_id", "run_id", "keyword", "fetched_at", "reason")
-         .write.mode("append").parquet(f"{target}/quarantine"))
-        records = encode_messages(project_posts(guarded, "keyword"))
-        write_topic_records(records, f"{target}/topics")
-    finally:
-        guarded.unpersist()
-    return IngestOutput(f"{target}/topics", f"{target}/quarantine")
+    rows = project_checked(guarded_belonging(listings, dag_runs), "run_id", "keyword",
+                           "fetched_at")
+    valid = F.col("valid")
+    out = rows.select(
+        F.when(valid, "records").otherwise("quarantine").alias(KIND),
+        F.when(valid, F.col("keyword")).alias(TOPIC_FOLDER),
+        "listing_id", "pos", F.col("keyword").alias("topic"),
+        F.when(valid, F.lit("data")).alias("key"), F.when(valid, message_json()).alias("value"),
+        "run_id", "fetched_at", "reason")
+    (out.repartitionByRange(KIND, TOPIC_FOLDER, "listing_id", "pos")
+     .sortWithinPartitions(KIND, TOPIC_FOLDER, "listing_id", "pos")
+     .write.mode("append").option("compression", "zstd")
+     .partitionBy(KIND, TOPIC_FOLDER).parquet(target))
+    return IngestOutput(f"{target}/{KIND}=records", f"{target}/{KIND}=quarantine")
 
 
 def publish_report(records: DataFrame) -> DataFrame:
@@ -140,40 +147,44 @@ def land_listings(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
                   target: str, compression: str = "zstd") -> str:
     """Land the posts of valid belonging listings as lake Parquet in one batch.
 
-    Rejected listings go to ``<target>/quarantine``; lake rows, with their
-    listing id and position for lineage, to ``<target>/lake``.
+    One pass writes one dataset: lake rows, with their listing id and
+    position for lineage, under ``<target>/kind=lake`` and rejected listings
+    under ``<target>/kind=quarantine``.  Returns the lake folder.
     """
-    guarded = guarded_belonging(listings, dag_runs).drop("body").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        (guarded.filter(~F.col("valid"))
-         .select("listing_id", "run_id", "keyword", "fetched_at", "reason")
-         .write.mode("append").parquet(f"{target}/quarantine"))
-        messages = project_posts(guarded, "keyword", "fetched_at")
-        rows = messages.select("listing_id", "pos", *enrich_columns(
-            F.col("keyword"), F.col("fetched_at")))
-        rows.write.mode("append").option("compression", compression).parquet(f"{target}/lake")
-    finally:
-        guarded.unpersist()
-    return f"{target}/lake"
+    rows = project_checked(guarded_belonging(listings, dag_runs), "run_id", "keyword",
+                           "fetched_at")
+    valid = F.col("valid")
+    lake = [F.when(valid, c).alias(n) for c, n in zip(
+        enrich_columns(F.col("keyword"), F.col("fetched_at")), LAKE_NAMES)]
+    out = rows.select(F.when(valid, "lake").otherwise("quarantine").alias(KIND),
+                      "listing_id", "pos", *lake, "run_id",
+                      F.col("keyword").alias("keyword"), "fetched_at", "reason")
+    (out.write.mode("append").option("compression", compression)
+     .partitionBy(KIND).parquet(target))
+    return f"{target}/{KIND}=lake"
 
 
 def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
                        compression: str = "zstd") -> str:
     """Land all decodable topic records once as lake Parquet under ``target``.
 
-    Undecodable records are quarantined in ``<target>/quarantine``; lake rows,
-    keyed by topic, partition and offset, go to ``<target>/lake`` (batch 0).
+    One pass writes one dataset as batch 0: lake rows, keyed by topic,
+    partition and offset, under ``<target>/kind=lake`` and undecodable
+    records, with their reason, under ``<target>/kind=quarantine`` (the
+    layout the streaming loader uses too).  Returns the lake folder.
     """
-    parsed = with_parsed_value(spread(records)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_batch(parsed.filter(F.col("reason").isNotNull()).select(*POSITION, "reason"), 0,
-                    f"{target}/quarantine")
-        write_batch(enrich_for_storage(decode_fields(parsed, *POSITION), load_time),
-                    0, f"{target}/lake", compression=compression)
-    finally:
-        parsed.unpersist()
-    return f"{target}/lake"
+    parsed = with_parsed_value(spread(records))
+    fields = [(n, f"variant_get({MSG}, '$.{n}')", t.simpleString()) for n, t in MESSAGE_COLUMNS]
+    typed = read_typed(parsed, fields, [*POSITION, "reason"])
+    decodable = F.col("reason").isNull()
+    stored = enrich_for_storage(typed, load_time, "reason")
+    lake = [F.when(decodable, F.col(n)).alias(n) for n in LAKE_NAMES]
+    out = stored.select(F.when(decodable, "lake").otherwise("quarantine").alias(KIND),
+                        "source_topic", "source_partition", "source_offset", *lake, "reason",
+                        F.lit(0).cast("bigint").alias(BATCH))
+    (out.write.mode("append").option("compression", compression)
+     .partitionBy(KIND, BATCH).parquet(target))
+    return f"{target}/{KIND}=lake"
 
 
 # Expected-result SQL (DuckDB) of the ingest: belonging listings, their records and reports.

@@ -32,14 +32,14 @@ DEDUP_DELAY = "6 hours"
 
 def start_topic_landing(topic_stream: DataFrame, load_time: Column, target: str,
                         checkpoint: str, compression: str = "zstd"):
-    """Start landing; lake rows go to ``<target>/lake``, bad records to ``<target>/quarantine``."""
+    """Start landing; lake rows go to ``<target>/kind=lake``, bad ones to ``<target>/kind=quarantine``."""
     def land(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_value(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(parsed.filter(F.col("reason").isNotNull()).select(*POSITION, "reason"),
-                        batch_id, f"{target}/quarantine")
+                        batch_id, f"{target}/kind=quarantine")
             lake_rows = enrich_for_storage(decode_fields(parsed, *POSITION), load_time)
-            write_batch(lake_rows, batch_id, f"{target}/lake", compression=compression)
+            write_batch(lake_rows, batch_id, f"{target}/kind=lake", compression=compression)
         finally:
             parsed.unpersist()
 
@@ -49,7 +49,7 @@ def start_topic_landing(topic_stream: DataFrame, load_time: Column, target: str,
 
 def landed_rows(spark: SparkSession, target: str) -> DataFrame:
     """The landed lake folder read back, keyed by topic, partition and offset."""
-    return with_message_position(read_batches(spark, f"{target}/lake", LANDED_SCHEMA))
+    return with_message_position(read_batches(spark, f"{target}/kind=lake", LANDED_SCHEMA))
 
 
 def land_topics_until_done(spark: SparkSession, topic_stream: DataFrame, load_time: Column,

@@ -271,7 +271,7 @@ def test_ingest_belonging_rules(spark, tmp_path):
     records = ingest.read_topic_records(spark, out.records).collect()
     assert sorted((r.listing_id, r.pos, r.topic) for r in records) == [
         (10, 0, "cars"), (10, 1, "cars"), (12, 0, " Bikes"), (13, 0, ""), (17, 0, "cars")]
-    quarantined = spark.read.parquet(out.quarantine).collect()
+    quarantined = ingest.read_quarantine(spark, out.quarantine).collect()
     assert [(r.listing_id, r.reason) for r in quarantined] == [(16, "null_body")]
     report = {r.topic: r.published for r in ingest.publish_report(
         ingest.read_topic_records(spark, out.records)).collect()}

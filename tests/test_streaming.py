@@ -78,7 +78,7 @@ def test_topic_landing_restart_equals_batch(spark, odd, tmp_path):
     landed = land_topics_until_done(spark, stream, load, target, ckpt)
     batch = jobs.post_enrich(spark, odd)
     assert rows(landed) == rows(batch)
-    files = [f for _, _, fs in os.walk(f"{target}/lake") for f in fs if f.endswith(".parquet")]
+    files = [f for _, _, fs in os.walk(f"{target}/kind=lake") for f in fs if f.endswith(".parquet")]
     assert files and all(".zstd." in f for f in files)
 
 

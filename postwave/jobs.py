@@ -35,6 +35,7 @@ LOAD_TIME = dt.datetime(2024, 12, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake: both lake folders read with their own types and conformed."""
     return scan_lake(spark, lake_folders(data_dir))
 
 
@@ -49,6 +50,7 @@ def lake_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def known_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake rows that have an author."""
     return stats.known_authors(lake(spark, data_dir))
 
 
@@ -59,46 +61,57 @@ def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per known author, highest count first."""
     return stats.posts_per_author(lake(spark, data_dir))
 
 
 def posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per UTC load day, with unparseable load times as the null day."""
     return stats.posts_per_day(lake(spark, data_dir))
 
 
 def posts_per_day_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per load day and author, null day and null author kept as groups."""
     return stats.posts_per_day_author(lake(spark, data_dir))
 
 
 def posts_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exact topic."""
     return stats.posts_per_topic(lake(spark, data_dir))
 
 
 def avg_score_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean non-null score per topic."""
     return stats.avg_score_per_topic(lake(spark, data_dir))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most prolific known authors, ties broken by name."""
     return stats.top_authors(lake(spark, data_dir))
 
 
 def distinct_posts_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct URLs and all sightings per topic."""
     return stats.distinct_posts_per_topic(lake(spark, data_dir))
 
 
 def approx_distinct_posts_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct URLs per topic."""
     return stats.approx_distinct_posts_per_topic(lake(spark, data_dir))
 
 
 def approx_distinct_authors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct authors per load day."""
     return stats.approx_distinct_authors_per_day(lake(spark, data_dir))
 
 
 def sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (TOPIC, URL, USER_NAME, TS) with its number of sightings."""
     return stats.sighting_dedup(lake(spark, data_dir))
 
 
 def lake_exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of identical lake rows, with their number of copies."""
     return stats.lake_exact_repeats(lake(spark, data_dir))
 
 
@@ -125,34 +138,42 @@ def keyword_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved response: whether it has the listing shape, and its post count."""
     return listing_src.listing_scan(_listings(spark, data_dir))
 
 
 def listing_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved response: valid, or the reason it is rejected."""
     return listing_ops.listing_guard(_listings(spark, data_dir))
 
 
 def listing_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per child of every listing with a children array."""
     return listing_ops.listing_explode(_listings(spark, data_dir))
 
 
 def post_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13-field message of every post of every valid listing."""
     return listing_ops.post_project(_listings(spark, data_dir))
 
 
 def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned title and text of every listed post."""
     return listing_ops.text_clean_rows(_listings(spark, data_dir))
 
 
 def numeric_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and vote ratio of every listed post as doubles."""
     return listing_ops.numeric_cast_rows(_listings(spark, data_dir))
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every projected post as a topic record with a JSON message."""
     return listing_ops.message_encode(_listings(spark, data_dir))
 
 
 def keyword_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 newest matching posts per configured keyword."""
     return newest.keyword_newest(_listings(spark, data_dir), _runs(spark, data_dir))
 
 
@@ -164,10 +185,12 @@ def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records published per topic by the hourly ingest."""
     return ingest.publish_report(hourly_ingest(spark, data_dir))
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search run: items, listings, valid, rejected and records."""
     return ingest.ingest_run_report(_listings(spark, data_dir), _runs(spark, data_dir))
 
 
@@ -177,6 +200,7 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword item of each search run: listings, valid ones and a status."""
     return ingest.keyword_fetch_status(_listings(spark, data_dir), _runs(spark, data_dir))
 
 
@@ -192,14 +216,17 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decodable topic records with their 13 typed message fields."""
     return message_ops.message_decode(_topics(spark, data_dir))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that cannot be decoded, with the reason."""
     return message_ops.message_quarantine(_topics(spark, data_dir))
 
 
 def post_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded records as lake rows stamped with topic, load time and batch name."""
     return message_ops.post_enrich(message_decode(spark, data_dir), load_time_literal())
 
 
@@ -211,10 +238,12 @@ def search_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term: posts holding it and its total frequency."""
     return search.term_document_frequency(search_index_load(spark, data_dir))
 
 
 def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search request answered with its ranked top-k posts."""
     requests = read_table(spark, data_dir, "search_requests")
     return search.post_search(requests, search_index_load(spark, data_dir))
 
@@ -250,10 +279,12 @@ def daily_table_branch_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table read through a branch made at main's head."""
     return _staged(spark, data_dir, 2).read("development")
 
 
 def branch_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows through main and the branch after appending to the branch only."""
     table = _staged(spark, data_dir, 3)
     return (table.read("main").select(F.lit("main").alias("ref"), "date", "count")
             .unionByName(table.read("development")
@@ -261,30 +292,37 @@ def branch_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table read through the branch after main moved on."""
     return _staged(spark, data_dir, 5).read("development")
 
 
 def branch_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's refs after the branch is dropped."""
     return _staged(spark, data_dir, 6).refs_frame()
 
 
 def tag_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's refs after main is tagged."""
     return _staged(spark, data_dir, 4).refs_frame()
 
 
 def tag_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table read through the tag."""
     return _staged(spark, data_dir, 5).read("1_REPORT")
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots that have been main's head, in commit order."""
     return _staged(spark, data_dir, 5).history()
 
 
 def table_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot on any branch, with parent, operation and summary."""
     return _staged(spark, data_dir, 5).snapshots()
 
 
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table read as of snapshots 1, 2 and 3."""
     table = _staged(spark, data_dir, 5)
     frames = [table.read_snapshot(i).select(F.lit(i).cast("bigint").alias("as_of"), "date", "count")
               for i in (1, 2, 3)]
@@ -318,12 +356,14 @@ def lake_land_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decodable records per topic, counted by a stream over the records."""
     root = fresh_folder(spark, "topic-counts")
     return topic_counts_until_done(spark, _table_stream(spark, data_dir, "topic_records"),
                                    f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per load day, counted by a stream over both lake folders."""
     root = fresh_folder(spark, "posts-per-day")
     streams = [_table_stream(spark, data_dir, n) for n in LAKE_FOLDERS]
     return posts_per_day_until_done(spark, streams, f"{root}/out", f"{root}/checkpoint")

@@ -64,6 +64,18 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(folder)
 
 
+def publish_rows(guarded: DataFrame) -> DataFrame:
+    """Records of valid listings and quarantine rows of rejected ones, tagged by ``kind``."""
+    rows = project_checked(guarded, "run_id", "keyword", "fetched_at")
+    valid = F.col("valid")
+    return rows.select(
+        F.when(valid, "records").otherwise("quarantine").alias(KIND),
+        F.when(valid, F.col("keyword")).alias(TOPIC_FOLDER),
+        "listing_id", "pos", F.col("keyword").alias("topic"),
+        F.when(valid, F.lit("data")).alias("key"), F.when(valid, message_json()).alias("value"),
+        "run_id", "fetched_at", "reason")
+
+
 @dataclass
 class IngestOutput:
     records: str
@@ -83,15 +95,7 @@ def hourly_ingest(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
     contiguous run of topics, so a topic lands in few files, and a topic too
     big for one task is split across several instead of piling onto one.
     """
-    rows = project_checked(guarded_belonging(listings, dag_runs), "run_id", "keyword",
-                           "fetched_at")
-    valid = F.col("valid")
-    out = rows.select(
-        F.when(valid, "records").otherwise("quarantine").alias(KIND),
-        F.when(valid, F.col("keyword")).alias(TOPIC_FOLDER),
-        "listing_id", "pos", F.col("keyword").alias("topic"),
-        F.when(valid, F.lit("data")).alias("key"), F.when(valid, message_json()).alias("value"),
-        "run_id", "fetched_at", "reason")
+    out = publish_rows(guarded_belonging(listings, dag_runs))
     (out.repartitionByRange(KIND, TOPIC_FOLDER, "listing_id", "pos")
      .sortWithinPartitions(KIND, TOPIC_FOLDER, "listing_id", "pos")
      .write.mode("append").option("compression", "zstd")

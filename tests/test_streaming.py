@@ -13,7 +13,7 @@ from postwave import jobs
 from postwave.operators.messages import message_decode
 from postwave.operators.stats import posts_per_day
 from postwave.sources.lake import lake_scan
-from postwave.streaming.ingest import listing_ingest_until_done
+from postwave.streaming.ingest import listing_ingest_until_done, quarantined_listings
 from postwave.streaming.lake import posts_per_day_until_done
 from postwave.streaming.runner import file_stream, run_available
 from postwave.streaming.topics import (land_topics_until_done, start_sighting_dedup,
@@ -61,7 +61,7 @@ def test_listing_stream_restart_equals_batch(spark, odd, tmp_path):
     assert first <= again.count() == batch.count()
     assert rows(again) == rows(batch)
     assert again.select("listing_id", "pos").distinct().count() == again.count()
-    quarantine = spark.read.parquet(f"{target}/quarantine")
+    quarantine = quarantined_listings(spark, target)
     assert quarantine.count() == jobs.ingest_run_report(spark, odd).agg(
         F.sum("rejected_listings")).first()[0]
 

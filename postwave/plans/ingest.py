@@ -177,18 +177,22 @@ def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
     records, with their reason, under ``<target>/kind=quarantine`` (the
     layout the streaming loader uses too).  Returns the lake folder.
     """
-    parsed = with_parsed_value(spread(records))
+    out = landing_rows(spread(records), load_time).withColumn(BATCH, F.lit(0).cast("bigint"))
+    (out.write.mode("append").option("compression", compression)
+     .partitionBy(KIND, BATCH).parquet(target))
+    return f"{target}/{KIND}=lake"
+
+
+def landing_rows(records: DataFrame, load_time: F.Column) -> DataFrame:
+    """Lake rows of decodable records and quarantine rows of the others, tagged by ``kind``."""
+    parsed = with_parsed_value(records)
     fields = [(n, f"variant_get({MSG}, '$.{n}')", t.simpleString()) for n, t in MESSAGE_COLUMNS]
     typed = read_typed(parsed, fields, [*POSITION, "reason"])
     decodable = F.col("reason").isNull()
     stored = enrich_for_storage(typed, load_time, "reason")
     lake = [F.when(decodable, F.col(n)).alias(n) for n in LAKE_NAMES]
-    out = stored.select(F.when(decodable, "lake").otherwise("quarantine").alias(KIND),
-                        "source_topic", "source_partition", "source_offset", *lake, "reason",
-                        F.lit(0).cast("bigint").alias(BATCH))
-    (out.write.mode("append").option("compression", compression)
-     .partitionBy(KIND, BATCH).parquet(target))
-    return f"{target}/{KIND}=lake"
+    return stored.select(F.when(decodable, "lake").otherwise("quarantine").alias(KIND),
+                         "source_topic", "source_partition", "source_offset", *lake, "reason")
 
 
 # Expected-result SQL (DuckDB) of the ingest: belonging listings, their records and reports.

@@ -2,7 +2,7 @@
 
 Topic records arrive as Parquet files of a message log.  Landing decodes and
 enriches each micro-batch and writes the lake rows and the quarantined
-records idempotently under the batch id.  The running count per topic is a
+records together, idempotently under the batch id.  The running count per topic is a
 stateful streaming aggregation whose updated rows are written per batch; the
 latest row per topic is the current count.  Repeat sightings are dropped
 with a watermark so the deduplication state only spans the allowed delay.
@@ -10,13 +10,13 @@ with a watermark so the deduplication state only spans the allowed delay.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwave.operators.messages import (POSITION, decode_fields, enrich_for_storage,
-                                         with_message_position, with_parsed_value)
+from postwave.operators.messages import (POSITION, decode_fields, with_message_position,
+                                         with_parsed_value)
+from postwave.plans.ingest import KIND, landing_rows
 from postwave.schemas import LAKE_COLUMNS
 from postwave.streaming.runner import read_batches, run_available, write_batch
 
@@ -34,14 +34,9 @@ def start_topic_landing(topic_stream: DataFrame, load_time: Column, target: str,
                         checkpoint: str, compression: str = "zstd"):
     """Start landing; lake rows go to ``<target>/kind=lake``, bad ones to ``<target>/kind=quarantine``."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_value(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(parsed.filter(F.col("reason").isNotNull()).select(*POSITION, "reason"),
-                        batch_id, f"{target}/kind=quarantine")
-            lake_rows = enrich_for_storage(decode_fields(parsed, *POSITION), load_time)
-            write_batch(lake_rows, batch_id, f"{target}/kind=lake", compression=compression)
-        finally:
-            parsed.unpersist()
+        # One write per batch: lake rows and quarantined records together.
+        write_batch(landing_rows(batch, load_time), batch_id, target, (KIND,),
+                    compression=compression)
 
     return (topic_stream.writeStream.foreachBatch(land)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

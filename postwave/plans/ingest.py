@@ -3,8 +3,9 @@
 For every search run the keyword items are expanded, the run's saved
 listings for those items are checked, rejected listings are quarantined with
 their reason, and every post of a valid listing is published as a topic
-record into one folder per topic.  The per-topic publish report is taken
-from the same write with an observed metric, not from a second scan.
+record into one folder per topic.  Records and quarantine come out of one
+pass over the parsed listings and are written as one dataset.  The reports
+(per topic, per run, per keyword item) aggregate the same checks.
 """
 
 from __future__ import annotations
@@ -15,16 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwave.operators.listings import (DUCK_LISTINGS_SQL, POST_PROJECT_ROWS_SQL,
-                                         message_json, project_checked, project_posts,
-                                         with_guard)
+from postwave.functions.times import utc_text
 from postwave.functions.variants import read_typed
+from postwave.operators.listings import (DUCK_LISTINGS_SQL, POST_PROJECT_ROWS_SQL,
+                                         message_json, project_checked, with_guard)
 from postwave.operators.messages import (MSG, POSITION, enrich_columns, enrich_for_storage,
                                          with_parsed_value)
 from postwave.schemas import LAKE_NAMES, MESSAGE_COLUMNS, SEARCH_DAG
 from postwave.sources.listings import (CHILDREN, SEARCH_RUN_ITEMS_SQL, belonging_listings,
                                        parse_listings, search_run_items)
-from postwave.functions.times import utc_text
 from postwave.sources.tables import spread
 from postwave.streaming.runner import BATCH
 
@@ -139,14 +139,6 @@ def keyword_fetch_status(listings: DataFrame, dag_runs: DataFrame) -> DataFrame:
     return out.withColumn("status", status)
 
 
-def listings_to_lake_rows(listings: DataFrame, dag_runs: DataFrame) -> DataFrame:
-    """Posts of valid belonging listings as lake rows: topic, load time and batch name added."""
-    guarded = guarded_belonging(listings, dag_runs)
-    messages = project_posts(guarded, "keyword", "fetched_at")
-    return messages.select("listing_id", "pos",
-                           *enrich_columns(F.col("keyword"), F.col("fetched_at")))
-
-
 def land_listings(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
                   target: str, compression: str = "zstd") -> str:
     """Land the posts of valid belonging listings as lake Parquet in one batch.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from postwave import jobs
 
 
@@ -36,3 +38,32 @@ def test_refresh_scans_the_lake_once(spark, odd):
     text = plan(summary_groups(jobs.lake_scan(spark, odd)))
     assert text.count("FileScan parquet") == 2
     assert "Expand" in text
+
+
+def test_hot_topic_and_author_stay_exact(spark):
+    # Made-up lake: one topic and one author hold a third of all rows.
+    from pyspark.sql import functions as F
+
+    from postwave.operators import stats
+    from postwave.schemas import LAKE_NAMES, LAKE_SCHEMA
+    n = 3000
+    base = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("t"), (F.col("id") % 50).cast("string"))).alias("TOPIC"),
+        F.when(F.col("id") % 3 == 0, F.lit("bot")).otherwise(
+            F.concat(F.lit("u"), (F.col("id") % 97).cast("string"))).alias("USER_NAME"),
+        F.concat(F.lit("https://example.org/"), (F.col("id") % 700).cast("string")).alias("URL"),
+        F.lit("2024-11-01 10:00:00").alias("ETL_DATE"),
+        (F.col("id") % 7).cast("float").alias("SCORE"))
+    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in LAKE_SCHEMA
+            if f.name not in base.columns]
+    lake = base.select(*base.columns, *fill).select(*LAKE_NAMES).repartition(8)
+    topics = {r.topic: r["count"] for r in stats.posts_per_topic(lake).collect()}
+    assert topics["hot"] == n // 3 and sum(topics.values()) == n
+    authors = {r.USER_NAME: r["count"] for r in stats.posts_per_author(lake).collect()}
+    assert authors["bot"] == n // 3
+    distinct = {r.topic: r.posts for r in stats.distinct_posts_per_topic(lake).collect()}
+    assert distinct["hot"] == len({i % 700 for i in range(0, n, 3)})
+    # Distinct URLs are shuffled on (topic, URL), so the hot topic spreads over tasks.
+    text = plan(stats.distinct_posts_per_topic(lake))
+    assert re.search(r"hashpartitioning\(TOPIC#\d+, URL#\d+", text)

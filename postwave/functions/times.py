@@ -42,8 +42,17 @@ def load_instant_seconds(col: Column | str) -> Column:
 
 
 def day_bucket(col: Column | str) -> Column:
-    """UTC calendar day ('yyyy-MM-dd') of a load-time string; null when not a time."""
-    secs = load_instant_seconds(col)
+    """UTC calendar day ('yyyy-MM-dd') of a load-time string; null when not a time.
+
+    The common form 'yyyy-MM-dd HH:mm:ss' (19 characters, a space at 11) is
+    parsed directly by a strict timestamp parse; every other form goes
+    through the full grammar check.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    common = (F.length(c) == 19) & (F.substring(c, 11, 1) == " ")
+    fast = F.unix_seconds(F.try_to_timestamp(F.concat(c, F.lit("+00:00")),
+                                             F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+    secs = F.when(common, fast).otherwise(load_instant_seconds(c))
     days = F.floor(secs / F.lit(86400)).cast("int")
     return F.date_from_unix_date(days).cast("string")
 

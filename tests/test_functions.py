@@ -40,6 +40,8 @@ LOAD_TIMES = [
     "2024-11-02T22:30:00-03:00", "2024-10-14T14:54:06Z", "2024-11-28", "  2024-11-28 01:02  ",
     "2024-02-30 10:00:00", "2024-10-10 24:00:00", "0000-00-00 00:00:00", "N/A", "", "yesterday",
     "2024-10-10T10:10:10.123456", "2024-10-10 10:10:10+25:00", "2024-13-01", None,
+    "2024-1-010 10:10:10", "2024-10-10 1:10:100", "2024/10/10 10:10:10", "2024-10-10 10:10:60",
+    "+024-10-10 10:10:10", "2024-10-10 10:10:1Z", " 2024-10-10 10:10:1",
 ]
 
 

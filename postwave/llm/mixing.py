@@ -150,7 +150,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     end = F.col("start") + F.col("size")
     row = ["doc_id", "size", "source_size", "target", "source", "text_hash", "source_no",
            "bucket", "place"]
-    read = F.least(end, "to_word") - F.greatest("start", "from_word")
+    # greatest() and least() skip nulls, so blocks without a slot are told apart first.
+    read = F.when(F.col("from_word").isNotNull(),
+                  F.least(end, "to_word") - F.greatest("start", "from_word"))
     return (streams
             .withColumn("block", F.explode(F.expr(
                 f"sequence(start div {block_words}, "

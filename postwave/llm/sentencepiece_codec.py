@@ -11,18 +11,22 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from postwave.llm.text_arrays import code_points, gather, list_array, slices, starts_of
+from postwave.llm.text_arrays import (code_points, gather, list_array, ranges, slices,
+                                      starts_of)
 
 SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
 WORDS_KEPT = 400_000
+IDS_AT_ONCE = 1 << 19
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_TEXT = " ⁇ "
 
@@ -112,7 +116,7 @@ class PieceCodec:
             self.pool = np.concatenate([self.pool, ids])
             self.pool_length = np.concatenate([self.pool_length, lengths])
         counts = np.fromiter(map(len, split), np.int64, len(split))
-        index = np.fromiter((i for words in split for i in map(self.known.__getitem__, words)),
+        index = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)),
                             np.int64, int(counts.sum()))
         lengths = self.pool_length[index]
         per_text = np.zeros(len(texts), np.int64)
@@ -181,7 +185,10 @@ class PieceCodec:
         at = hit - np.arange(len(hit))
         symbol, group, place, rank, piece, best = (
             x[keep] for x in (symbol, group, place, rank, piece, best))
-        touched = np.unique(np.concatenate([at, at[at > 0] - 1]))
+        beside = np.zeros(len(symbol), bool)
+        beside[at] = True
+        beside[at[at > 0] - 1] = True
+        touched = np.flatnonzero(beside)
         last = touched == len(symbol) - 1
         following = np.minimum(touched + 1, len(symbol) - 1)
         found, piece[touched] = self._pairs(symbol[touched], symbol[following])
@@ -255,23 +262,29 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text",
     return docs.select(*keep, text).mapInArrow(_ids_batches(model, text, list(keep)), schema)
 
 
+def _strings(data: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Texts of ``size`` bytes each, cut from UTF-8 data; invalid bytes are replaced."""
+    offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    try:
+        str(data.data, "utf-8")
+    except UnicodeDecodeError:
+        return pa.array([data[a:b].tobytes().decode("utf-8", "replace")
+                         for a, b in zip(offsets, offsets[1:])], pa.string())
+    return pa.LargeStringArray.from_buffers(
+        len(size), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
 def _text_batches(model: bytes, kept: Sequence[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
         for batch in batches:
-            ids = batch.column("ids")
-            lengths = np.asarray(ids.value_lengths().fill_null(0)).astype(np.int64)
-            data, size = codec.decode(np.asarray(ids.flatten()), lengths)
-            offsets = np.concatenate([[0], np.cumsum(size)])
-            try:
-                str(data.data, "utf-8")
-                text = pa.LargeStringArray.from_buffers(
-                    len(size), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
-            except UnicodeDecodeError:
-                text = pa.array([data[a:b].tobytes().decode("utf-8", "replace")
-                                 for a, b in zip(offsets, offsets[1:])], pa.large_string())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), text.cast(pa.string())], [*kept, "decoded"])
+            sizes = np.asarray(pc.list_value_length(batch.column("ids")).fill_null(0))
+            for start, end in ranges(sizes.tolist(), IDS_AT_ONCE):
+                part = batch.slice(start, end - start)
+                data, size = codec.decode(np.asarray(part.column("ids").flatten()),
+                                          sizes[start:end].astype(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in kept), _strings(data, size)], [*kept, "decoded"])
     return run
 
 

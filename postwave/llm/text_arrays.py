@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +10,22 @@ import pyarrow as pa
 SLICE_CHARS = 1 << 20
 
 
-def slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of about ``chars`` characters each, at least one text a range."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > chars:
+def ranges(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose sizes add up to about ``most``, at least one row a range."""
+    start, held, end = 0, 0, 0
+    for i, size in enumerate(sizes):
+        if held and held + size > most:
             yield start, i
             start, held = i, 0
-        held += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        held += size
+        end = i + 1
+    if start < end:
+        yield start, end
+
+
+def slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of about ``chars`` characters each."""
+    return ranges(map(len, texts), chars)
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

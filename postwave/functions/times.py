@@ -50,9 +50,10 @@ def day_bucket(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     common = (F.length(c) == 19) & (F.substring(c, 11, 1) == " ")
+    # A value of that shape may still be another form, such as one with trailing spaces.
     fast = F.unix_seconds(F.try_to_timestamp(F.concat(c, F.lit("+00:00")),
                                              F.lit("yyyy-MM-dd HH:mm:ssXXX")))
-    secs = F.when(common, fast).otherwise(load_instant_seconds(c))
+    secs = F.coalesce(F.when(common, fast), load_instant_seconds(c))
     days = F.floor(secs / F.lit(86400)).cast("int")
     return F.date_from_unix_date(days).cast("string")
 
@@ -60,10 +61,15 @@ def day_bucket(col: Column | str) -> Column:
 def utc_text(ts: Column | str, fmt: str) -> Column:
     """Format a TIMESTAMP as UTC wall-clock text whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz")), fmt)
+    # Counted from the epoch, so a clock change in the session's zone moves nothing.
+    wall = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(c.cast("timestamp")))
+    return F.date_format(wall, fmt)
 
 
 def epoch_text(col: Column | str) -> Column:
     """Epoch seconds truncated toward zero, as plain decimal digits."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("bigint").cast("string")
+    # Beyond the long range every double is whole.
+    return F.coalesce(c.try_cast("bigint").cast("string"),
+                      c.try_cast("decimal(38,0)").cast("string"))

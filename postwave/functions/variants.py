@@ -68,9 +68,11 @@ def as_double(v: str) -> str:
 def as_bigint(v: str) -> str:
     """A whole JSON number, or a string holding an integer, as BIGINT."""
     dec = f"try_variant_get({v}, '$', 'decimal(38,18)')"
+    dbl = f"try_variant_get({v}, '$', 'double')"
     text = f"try_variant_get({v}, '$', 'string')"
     return (f"CASE WHEN {is_number(v)} THEN "
-            f"CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END "
+            f"CASE WHEN {dec} = floor({dec}) AND ({dec} <> 0 OR {dbl} = 0) "
+            f"THEN try_cast({dec} AS BIGINT) END "
             f"WHEN {is_string(v)} THEN {text_to_bigint(text)} END")
 
 
@@ -147,3 +149,23 @@ def duck_numeric_like(source: str, path: str) -> str:
     t = f"json_type({source}, {p})"
     return (f"coalesce({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR ({t} = 'VARCHAR' AND "
             f"regexp_full_match(json_extract_string({source}, {p}), '{DECIMAL_TEXT}')), false)")
+
+
+END_MARK = "~end~"
+
+
+def with_parsed_json(df: DataFrame, text: str, parsed: str) -> DataFrame:
+    """Add ``parsed``: the VARIANT of a JSON text, or null when the text is not valid JSON.
+
+    The parser stops after the first value, so the text is parsed inside an array with an end
+    mark behind it; anything else after the value then shows.  Of repeated keys the last counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.concat(F.lit("["), F.col(text), F.lit(f',"{END_MARK}"]'))
+    return (df.withColumn("_framed", F.try_variant_get(
+                F.try_parse_json(framed), "$", "array<variant>"))
+            .withColumn(parsed, F.when(
+                (F.size("_framed") == 2)
+                & (F.try_variant_get(F.get("_framed", F.lit(1)), "$", "string") == END_MARK),
+                F.get("_framed", F.lit(0))))
+            .drop("_framed"))

@@ -17,7 +17,7 @@ from postwave.functions.times import day_bucket as bucket
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
-from postwave.plans import ingest, refresh, staging
+from postwave.plans import ingest, refresh, staging, tables
 from postwave.schemas import LAKE_NAMES, TOPIC_TABLE
 from postwave.session import fresh_folder, reliable_checkpoint
 from postwave.sources import listings as listing_src
@@ -258,6 +258,14 @@ def daily_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.daily_stats_refresh(spark, lake(spark, data_dir), _store(spark, "refresh"))
 
 
+def summary_tables_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run's five summaries appended to plain summary tables; all their rows read back."""
+    root = fresh_folder(spark, "summary-tables")
+    groups = reliable_checkpoint(refresh.summary_groups(lake(spark, data_dir)))
+    return tables.append_summaries(spark, refresh.split_summaries(groups), root,
+                                   "summaries_" + root.rsplit("-", 1)[-1][:12])
+
+
 def latest_refresh_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two refreshes, then the topic table as written by the latest one only."""
     store = _store(spark, "latest-refresh")
@@ -331,7 +339,8 @@ def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str):
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return file_stream(spark, data_dir, schema, f"{name}.parquet")
+    # The pattern matches a table stored as one file as well as a folder of part files.
+    return file_stream(spark, f"{table_path(data_dir, name)}*", schema)
 
 
 def listing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

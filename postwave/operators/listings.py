@@ -15,7 +15,6 @@ from postwave.functions import variants as V
 from postwave.functions.text import text_clean
 from postwave.schemas import CHILD_FIELDS, MESSAGE_COLUMNS, MESSAGE_NAMES, REQUIRED_CHILD_KEYS
 from postwave.sources.listings import CHILDREN, DOC, parse_listings
-from postwave.sources.tables import spread
 
 CHILD = "_child"
 
@@ -51,7 +50,7 @@ def with_guard(parsed: DataFrame) -> DataFrame:
 
 def listing_guard(listings: DataFrame) -> DataFrame:
     """Per listing: valid, or rejected with the first rule that applies."""
-    return with_guard(parse_listings(spread(listings))).select(
+    return with_guard(parse_listings(listings)).select(
         "listing_id", "keyword", "valid", "reason")
 
 
@@ -61,7 +60,7 @@ def explode_children(parsed: DataFrame, *keep: str, only_valid: bool = False) ->
     A listing without an array (or, with ``only_valid``, a rejected listing)
     explodes to no rows.  Selecting listings this way instead of with a
     filter keeps the optimizer from copying the JSON parse into a pushed-down
-    predicate, so each body is parsed once, after the input is spread.
+    predicate, so each body is parsed once.
     """
     children = F.col(CHILDREN)
     if only_valid:
@@ -76,7 +75,7 @@ def _post(key: str) -> str:
 
 def listing_explode(listings: DataFrame) -> DataFrame:
     """Every child of every listing that has a children array, valid or not."""
-    rows = explode_children(parse_listings(spread(listings)), "listing_id", "keyword")
+    rows = explode_children(parse_listings(listings), "listing_id", "keyword")
     return rows.select(
         "listing_id", "keyword", "pos",
         F.expr(V.as_string(_post("id"))).alias("post_id"),
@@ -85,7 +84,7 @@ def listing_explode(listings: DataFrame) -> DataFrame:
 
 def text_clean_rows(listings: DataFrame) -> DataFrame:
     """Cleaned title and text of every child of every listing with a children array."""
-    rows = explode_children(parse_listings(spread(listings)), "listing_id")
+    rows = explode_children(parse_listings(listings), "listing_id")
     return rows.select(
         "listing_id", "pos",
         text_clean(F.expr(V.as_string(_post("title")))).alias("TITLE"),
@@ -94,7 +93,7 @@ def text_clean_rows(listings: DataFrame) -> DataFrame:
 
 def numeric_cast_rows(listings: DataFrame) -> DataFrame:
     """Score and vote ratio of every child as doubles; numeric strings are converted."""
-    rows = explode_children(parse_listings(spread(listings)), "listing_id")
+    rows = explode_children(parse_listings(listings), "listing_id")
     return rows.select(
         "listing_id", "pos",
         F.expr(V.as_double(_post("score"))).alias("SCORE"),
@@ -140,7 +139,7 @@ def message_json() -> Column:
 
 def post_project(listings: DataFrame) -> DataFrame:
     """Flat messages of every post of every valid listing."""
-    return project_posts(with_guard(parse_listings(spread(listings))))
+    return project_posts(with_guard(parse_listings(listings)))
 
 
 def encode_messages(messages: DataFrame, topic_col: str = "keyword") -> DataFrame:
@@ -153,7 +152,7 @@ def encode_messages(messages: DataFrame, topic_col: str = "keyword") -> DataFram
 
 
 def message_encode(listings: DataFrame) -> DataFrame:
-    return encode_messages(project_posts(with_guard(parse_listings(spread(listings))), "keyword"))
+    return encode_messages(project_posts(with_guard(parse_listings(listings)), "keyword"))
 
 
 def _duck_children_sql() -> str:

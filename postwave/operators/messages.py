@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from postwave.functions import variants as V
 from postwave.functions.times import epoch_text, utc_text
 from postwave.schemas import LAKE_COLUMNS, MESSAGE_COLUMNS
-from postwave.sources.tables import spread
 
 MSG = "_msg"
 POSITION = ("topic", "partition", "offset", "timestamp")
@@ -22,7 +21,7 @@ POSITION = ("topic", "partition", "offset", "timestamp")
 
 def with_parsed_value(records: DataFrame) -> DataFrame:
     """Add the parsed value and the reason it cannot be decoded (null when it can)."""
-    parsed = records.withColumn(MSG, F.expr("try_parse_json(value)"))
+    parsed = V.with_parsed_json(records, "value", MSG)
     # Valid JSON whose first non-blank character is '{' is an object.
     is_object = F.col("value").rlike(r"^[ \t\r\n]*[{]")
     reason = (F.when(F.col("value").isNull(), "null_value")
@@ -42,12 +41,12 @@ def decode_fields(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def message_decode(records: DataFrame) -> DataFrame:
-    return decode_fields(with_parsed_value(spread(records)), *POSITION)
+    return decode_fields(with_parsed_value(records), *POSITION)
 
 
 def message_quarantine(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with 'null_value', 'not_json' or 'not_object'."""
-    return (with_parsed_value(spread(records)).filter(F.col("reason").isNotNull())
+    return (with_parsed_value(records).filter(F.col("reason").isNotNull())
             .select(*POSITION, "reason"))
 
 

@@ -18,7 +18,6 @@ from postwave.operators.listings import (CHILD, DUCK_CHILD_ROWS_SQL, explode_chi
                                          with_guard)
 from postwave.schemas import SEARCH_DAG
 from postwave.sources.listings import parse_listings
-from postwave.sources.tables import spread
 
 PAGE_SIZE = 100
 
@@ -38,7 +37,7 @@ def _child(key: str) -> str:
 
 def latest_posts(listings: DataFrame) -> DataFrame:
     """Children of valid listings, one per post id, from the latest fetch of it."""
-    rows = explode_children(with_guard(parse_listings(spread(listings))),
+    rows = explode_children(with_guard(parse_listings(listings)),
                             "listing_id", "fetched_at", only_valid=True)
     posts = V.read_typed(rows, [
         ("post_id", _child("id"), "string"),

@@ -22,5 +22,8 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 
 
 def cluster_for_write(df: DataFrame, col: str) -> DataFrame:
-    """Rows of each value of ``col`` together in one task, sorted, before a partitioned write."""
-    return df.repartition(col).sortWithinPartitions(col)
+    """Rows of each value of ``col`` in few tasks, sorted, before a partitioned write.
+
+    Spark splits a value that is too large for one task.
+    """
+    return df.hint("rebalance", F.col(col)).sortWithinPartitions(col)

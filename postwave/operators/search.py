@@ -29,8 +29,8 @@ def search_index(lake: DataFrame) -> DataFrame:
     """(term, url, tf) over the titles and texts of posts with a URL."""
     versions = (lake.filter(F.col("URL").isNotNull())
                 .select("URL", "TITLE", "TEXT").distinct()
-                .withColumn("version", F.monotonically_increasing_id()))
-    # Each distinct version row gets its own id, so the texts are not shuffled again.
+                .withColumn("version", F.xxhash64("TITLE", "TEXT")))
+    # A hash names the version, so a task that runs again gives it the same name.
     words = versions.select(
         F.col("URL").alias("url"), "version",
         F.explode(F.concat(terms("TITLE"), terms("TEXT"))).alias("term"))

@@ -33,15 +33,8 @@ def posts_per_author(lake: DataFrame) -> DataFrame:
 
 
 def count_by_day(lake: DataFrame, *keys: str) -> DataFrame:
-    """Rows per load day (and ``keys``), counting each raw load-time string first.
-
-    A load time is shared by every row of a landed batch, so rows are first
-    counted per raw ETL_DATE string (combined inside each task before the
-    shuffle), and the costly parse to a day runs once per distinct string.
-    """
-    raw = lake.groupBy("ETL_DATE", *keys).agg(F.count(F.lit(1)).alias("n"))
-    return (raw.groupBy(day_bucket("ETL_DATE").alias("date"), *keys)
-            .agg(F.sum("n").alias("count")))
+    """Rows per load day (and ``keys``), combined inside each task before the shuffle."""
+    return lake.groupBy(day_bucket("ETL_DATE").alias("date"), *keys).count()
 
 
 def posts_per_day(lake: DataFrame) -> DataFrame:
@@ -92,13 +85,10 @@ HLL_LG_K = 12
 def approx_distinct_authors_per_day(lake: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """HLL estimate of distinct non-null authors per load day.
 
-    Sketches are built per raw load-time string and then merged per day, so
-    the parse to a day runs once per distinct string and no author list is
-    ever gathered in one place.
+    Each task builds one sketch per day, so no author list is ever gathered in one place.
     """
-    raw = lake.groupBy("ETL_DATE").agg(F.hll_sketch_agg("USER_NAME", lg_k).alias("sketch"))
-    per_day = raw.groupBy(day_bucket("ETL_DATE").alias("date")).agg(
-        F.hll_union_agg("sketch").alias("sketch"))
+    per_day = lake.groupBy(day_bucket("ETL_DATE").alias("date")).agg(
+        F.hll_sketch_agg("USER_NAME", lg_k).alias("sketch"))
     return per_day.select("date", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
                           .cast("double").alias("authors_estimate"))
 
@@ -170,13 +160,11 @@ def load_delay_report(lake: DataFrame) -> DataFrame:
     """Rows per topic and load delay: whole days from a post's creation to its load day.
 
     The delay is null when the creation time or the load time is missing or
-    not a time.  Rows are counted per raw (TOPIC, ETL_DATE, TS) first, so the
-    load-time parse runs once per distinct combination.
+    not a time.
     """
-    raw = lake.groupBy("TOPIC", "ETL_DATE", "TS").agg(F.count(F.lit(1)).alias("n"))
     delay = F.datediff(day_bucket("ETL_DATE").cast("date"), post_day("TS"))
-    return (raw.groupBy(F.col("TOPIC").alias("topic"), delay.alias("delay_days"))
-            .agg(F.sum("n").alias("rows")))
+    return (lake.groupBy(F.col("TOPIC").alias("topic"), delay.alias("delay_days"))
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 # Expected-result SQL (DuckDB) of the load delay report.

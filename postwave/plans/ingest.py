@@ -25,7 +25,6 @@ from postwave.operators.messages import (MSG, POSITION, enrich_columns, enrich_f
 from postwave.schemas import LAKE_NAMES, MESSAGE_COLUMNS, SEARCH_DAG
 from postwave.sources.listings import (CHILDREN, SEARCH_RUN_ITEMS_SQL, belonging_listings,
                                        parse_listings, search_run_items)
-from postwave.sources.tables import spread
 from postwave.streaming.runner import BATCH
 
 RECORD_SCHEMA = T.StructType([
@@ -40,7 +39,7 @@ TOPIC_FOLDER = "topic_folder"
 
 def guarded_belonging(listings: DataFrame, dag_runs: DataFrame) -> DataFrame:
     """Belonging listings, parsed and checked, with their child counts."""
-    guarded = with_guard(parse_listings(spread(belonging_listings(listings, dag_runs))))
+    guarded = with_guard(parse_listings(belonging_listings(listings, dag_runs)))
     return guarded.withColumn("child_count", F.size(CHILDREN))
 
 
@@ -76,6 +75,10 @@ def publish_rows(guarded: DataFrame) -> DataFrame:
         "run_id", "fetched_at", "reason")
 
 
+# Tasks that share the writing of one topic.
+TOPIC_SALTS = 8
+
+
 @dataclass
 class IngestOutput:
     records: str
@@ -90,13 +93,12 @@ def hourly_ingest(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
     ``<target>/kind=records/topic_folder=<topic>`` and rejected listings,
     with their reason, under ``<target>/kind=quarantine``.  The exact topic
     stays a data column; the folder name is only a layout, since partition
-    values lose '' and leading zeros on the way back.  Rows are
-    range-partitioned on (kind, topic, listing, position): each task writes a
-    contiguous run of topics, so a topic lands in few files, and a topic too
-    big for one task is split across several instead of piling onto one.
+    values lose '' and leading zeros on the way back.  Rows are dealt out by
+    kind, topic and one of a few salts: a topic lands in few files, and the
+    largest one is still written by several tasks.
     """
     out = publish_rows(guarded_belonging(listings, dag_runs))
-    (out.repartitionByRange(KIND, TOPIC_FOLDER, "listing_id", "pos")
+    (out.repartition(KIND, TOPIC_FOLDER, F.pmod(F.xxhash64("listing_id"), F.lit(TOPIC_SALTS)))
      .sortWithinPartitions(KIND, TOPIC_FOLDER, "listing_id", "pos")
      .write.mode("append").option("compression", "zstd")
      .partitionBy(KIND, TOPIC_FOLDER).parquet(target))
@@ -169,7 +171,7 @@ def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
     records, with their reason, under ``<target>/kind=quarantine`` (the
     layout the streaming loader uses too).  Returns the lake folder.
     """
-    out = landing_rows(spread(records), load_time).withColumn(BATCH, F.lit(0).cast("bigint"))
+    out = landing_rows(records, load_time).withColumn(BATCH, F.lit(0).cast("bigint"))
     (out.write.mode("append").option("compression", compression)
      .partitionBy(KIND, BATCH).parquet(target))
     return f"{target}/{KIND}=lake"
@@ -238,7 +240,7 @@ WHERE EXISTS (SELECT 1 FROM ({SEARCH_RUN_ITEMS_SQL}) i
 
 def quarantine_report(listings: DataFrame) -> DataFrame:
     """Rejected listings per UTC fetch day and reason, for watching the fetcher's health."""
-    checked = with_guard(parse_listings(spread(listings)))
+    checked = with_guard(parse_listings(listings))
     rejected = checked.select(utc_text("fetched_at", "yyyy-MM-dd").alias("day"), "reason",
                               F.col("valid"))
     return (rejected.groupBy("day", "reason")

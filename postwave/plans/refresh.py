@@ -31,20 +31,19 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("total", T.LongType())])
 
-# grouping_id() of each grouping set over (USER_NAME, ETL_DATE, TOPIC): a bit
+# grouping_id() of each grouping set over (USER_NAME, day, TOPIC): a bit
 # is set for every column the set leaves out.
-GID_AUTHOR, GID_LOAD_TIME, GID_LOAD_TIME_AUTHOR, GID_TOPIC = 0b011, 0b101, 0b001, 0b110
+GID_AUTHOR, GID_DAY, GID_DAY_AUTHOR, GID_TOPIC = 0b011, 0b101, 0b001, 0b110
 
 
 def summary_groups(lake: DataFrame) -> DataFrame:
     """All five summaries in one aggregation over one scan, tagged with their grouping set.
 
-    Day summaries are grouped by the raw load-time string here; the parse to
-    a day runs afterwards on the distinct strings only.
+    Load times are mapped to their day first, so the result has a row per day and author.
     """
-    slim = lake.select("USER_NAME", "ETL_DATE", "TOPIC", "SCORE")
-    return (slim.groupingSets([["USER_NAME"], ["ETL_DATE"], ["ETL_DATE", "USER_NAME"], ["TOPIC"]],
-                              "USER_NAME", "ETL_DATE", "TOPIC")
+    slim = lake.select("USER_NAME", day_bucket("ETL_DATE").alias("day"), "TOPIC", "SCORE")
+    return (slim.groupingSets([["USER_NAME"], ["day"], ["day", "USER_NAME"], ["TOPIC"]],
+                              "USER_NAME", "day", "TOPIC")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("SCORE").alias("avg_score"),
                  F.grouping_id().alias("gid")))
 
@@ -54,19 +53,15 @@ def split_summaries(groups: DataFrame) -> dict[str, DataFrame]:
     def part(gid: int) -> DataFrame:
         return groups.filter(F.col("gid") == gid)
 
-    def by_day(gid: int, *keys: str) -> DataFrame:
-        return (part(gid).groupBy(day_bucket("ETL_DATE").alias("day"), *keys)
-                .agg(F.sum("n").alias("n")))
-
     count = checked_int("n").alias("count")
     midnight = F.to_timestamp(F.concat(F.col("day"), F.lit(" 00:00:00+00:00")),
                               "yyyy-MM-dd HH:mm:ssXXX")
     return {
         AUTHOR_TABLE.name: part(GID_AUTHOR).filter(F.col("USER_NAME").isNotNull())
         .select("USER_NAME", count),
-        DAILY_TABLE.name: by_day(GID_LOAD_TIME).select(F.col("day").cast("date").alias("date"),
+        DAILY_TABLE.name: part(GID_DAY).select(F.col("day").cast("date").alias("date"),
                                                        count),
-        DAY_AUTHOR_TABLE.name: by_day(GID_LOAD_TIME_AUTHOR, "USER_NAME").select(
+        DAY_AUTHOR_TABLE.name: part(GID_DAY_AUTHOR).select(
             midnight.alias("date"), "USER_NAME", count),
         TOPIC_TABLE.name: part(GID_TOPIC).select(F.col("TOPIC").alias("topic"), count),
         AVG_SCORE_TABLE.name: part(GID_TOPIC).select(F.col("TOPIC").alias("topic"),

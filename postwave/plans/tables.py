@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwave.functions.numbers import cast_to_schema
-from postwave.operators.ordering import cluster_for_write
-from postwave.schemas import SummaryTable
+from postwave.operators.ordering import cluster_for_write, limit_partitions, order_desc
+from postwave.schemas import AUTHOR_TABLE, DAY_AUTHOR_TABLE, SUMMARY_TABLES, SummaryTable
 
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:
@@ -42,3 +45,32 @@ def append_by_position(spark: SparkSession, df: DataFrame, table: str,
                        declared: list[str]) -> None:
     """Append ``df`` whose columns are in ``declared`` order, whatever they are called."""
     append_by_name(spark, df.toDF(*declared), table)
+
+
+def append_summaries(spark: SparkSession, summaries: dict[str, DataFrame], root: str,
+                     namespace: str) -> DataFrame:
+    """Create the five summary tables if absent, append one run's rows, and read them back.
+
+    Four summaries are appended by column position and the day-and-author one by name.  The
+    author ranking lands in at most two files.  Each row tells its table; a column that the
+    table lacks is null.
+    """
+    create_namespace(spark, namespace)
+    frames = []
+    for spec in SUMMARY_TABLES:
+        table = create_table(spark, namespace, spec, f"{root}/{spec.name}",
+                             partitioned=spec is not AUTHOR_TABLE)
+        rows = summaries[spec.name]
+        if spec is AUTHOR_TABLE:
+            rows = limit_partitions(order_desc(rows, "count", "USER_NAME"), 2)
+        if spec is DAY_AUTHOR_TABLE:
+            append_by_name(spark, rows, table)
+        else:
+            append_by_position(spark, rows, table, spec.names)
+        held = spark.table(table)
+        frames.append(held.select(
+            F.lit(spec.name).alias("table_name"),
+            *[(F.col(c) if c in held.columns else F.lit(None)).cast(t).alias(c)
+              for c, t in (("date", "timestamp"), ("USER_NAME", "string"), ("topic", "string"),
+                           ("count", "int"), ("AVG_SCORE", "double"))]))
+    return reduce(DataFrame.unionByName, frames)

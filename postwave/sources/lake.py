@@ -39,9 +39,14 @@ def lake_folders(data_dir: str) -> list[str]:
     return [table_path(data_dir, name) for name in LAKE_FOLDERS]
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A lake folder with every column that any of its files has."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def lake_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All rows of all lake folders, conformed; repeated rows stay."""
-    frames = [lake_conform(spark.read.parquet(p)) for p in paths]
+    frames = [lake_conform(read_folder(spark, p)) for p in paths]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -57,7 +62,7 @@ def lake_conform_report(spark: SparkSession, sources: dict[str, str]) -> DataFra
     declared = dict(LAKE_COLUMNS)
     reports = []
     for source, path in sources.items():
-        raw = spark.read.parquet(path)
+        raw = read_folder(spark, path)
         present = {f.name: f.dataType for f in raw.schema.fields}
         names = list(declared) + [n for n in present if n not in declared]
         aggs = []

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postwave.functions.variants import with_parsed_json
 from postwave.schemas import SEARCH_DAG
-from postwave.sources.tables import spread
 
 DOC = "_doc"
 CHILDREN = "_children"
@@ -19,15 +19,14 @@ CHILDREN = "_children"
 
 def parse_listings(listings: DataFrame) -> DataFrame:
     """Add the parsed body and its ``data.children`` array (null unless it is an array)."""
-    return (listings
-            .withColumn(DOC, F.expr("try_parse_json(body)"))
+    return (with_parsed_json(listings, "body", DOC)
             .withColumn(CHILDREN, F.expr(
                 f"try_variant_get({DOC}, '$.data.children', 'array<variant>')")))
 
 
 def listing_scan(listings: DataFrame) -> DataFrame:
     """Per request: whether the body has the listing shape and how many posts it holds."""
-    parsed = parse_listings(spread(listings))
+    parsed = parse_listings(listings)
     return parsed.select(
         "listing_id", "keyword", "fetched_at",
         F.col(CHILDREN).isNotNull().alias("parsed"),

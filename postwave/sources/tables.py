@@ -16,20 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    Parsing JSON bodies is heavy per row; a small table stored as one large
-    file would otherwise be parsed by a single task.  Inputs of many files
-    already have enough partitions and are left alone, so no shuffle is
-    added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _literal(value, dtype: T.DataType) -> F.Column:
     if value is None:
         return F.lit(None).cast(dtype)

@@ -42,6 +42,7 @@ LOAD_TIMES = [
     "2024-10-10T10:10:10.123456", "2024-10-10 10:10:10+25:00", "2024-13-01", None,
     "2024-1-010 10:10:10", "2024-10-10 1:10:100", "2024/10/10 10:10:10", "2024-10-10 10:10:60",
     "+024-10-10 10:10:10", "2024-10-10 10:10:1Z", " 2024-10-10 10:10:1",
+    "2024-10-10 10:10   ", "2024-10-10         ", "2024-10-10 10:10Z  ", "2024-10-10 10:10.12",
 ]
 
 
@@ -103,3 +104,25 @@ def test_variant_reads_match_json_rules(spark):
         assert s == plain.to_string(x), text
         assert t == plain.to_bool(x), text
         assert numeric == (plain.to_double(x) is not None), text
+
+
+def test_json_with_anything_after_the_value_is_not_json(spark):
+    # Texts made up for the test.
+    cases = {'{"a": 1}': True, ' {"a": 1} ': True, '{"a": 1} trailing': False,
+             '{"a": 1} {"b": 2}': False, '{"a": 1}, 2': False, "null x": False, "null": True,
+             '{"a": 1, "a": 2}': True, "": False, '1, "~end~"': False}
+    df = V.with_parsed_json(spark.createDataFrame(list(cases.items()), "body string, ok boolean"),
+                          "body", "parsed")
+    assert df.where("(parsed is not null) != ok").count() == 0
+
+
+def test_large_times_and_clock_changes_keep_their_value(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            utc_text(F.timestamp_seconds(F.lit(1730615400)), "yyyy-MM-dd HH:mm").alias("t"),
+            epoch_text(F.lit(1e20)).alias("large"), epoch_text(F.lit(-2.7)).alias("cut")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2024-11-03 06:30", "100000000000000000000", "-2")

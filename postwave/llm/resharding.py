@@ -136,7 +136,10 @@ def rewrite_affected(docs: DataFrame, dealt: DataFrame, folder: str) -> list[int
 
 def file_numbers(docs: DataFrame, path: str = "file", number: str = "old_shard",
                  shards: int = 24) -> DataFrame:
-    """Number the rows by the file they came from, in name order, modulo ``shards``."""
+    """Number the rows by the file they came from, in name order, modulo ``shards``.
+
+    The list of files is broadcast: it has one short row per file, whatever the files hold.
+    """
     files = (docs.select(path).distinct()
              .withColumn(number, (F.row_number().over(Window.orderBy(path)) - 1) % shards))
-    return docs.join(files, path)
+    return docs.join(F.broadcast(files), path)

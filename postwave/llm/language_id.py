@@ -143,8 +143,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageMod
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items()
                            for v in (lang, min(1.0, per_language / n))])
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20))
-                         < share[F.col("lang")] * (1 << 20))
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 40))
+                         < share[F.col("lang")] * (1 << 40))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -97,10 +97,20 @@ class SummaryStore:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{self.namespace}`.`{spec.name}` "
                 f"({spec.ddl_columns()}, snapshot_id BIGINT) USING parquet "
-                f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{table.rows_path}'")
-
-    def register_new_partitions(self, spec: SummaryTable) -> None:
-        self.spark.sql(f"ALTER TABLE `{self.namespace}`.`{spec.name}` RECOVER PARTITIONS")
+                f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{table.main_path}'")
+
+    def register(self, spec: SummaryTable, snapshot_id: int) -> None:
+        """Show main's new snapshot in the catalog table; older ones are not looked at."""
+        part = f"snapshot_id = {snapshot_id}"
+        parts = [part]
+        if spec.partition_by:
+            values = self.table(spec).read_snapshot_only(snapshot_id).select(
+                F.col(spec.partition_by).cast("string")).distinct().collect()
+            parts = [f"{part}, `{spec.partition_by}` = " + ("null" if v is None else f"'{v}'")
+                     for v, in values]
+        if parts:
+            self.spark.sql(f"ALTER TABLE `{self.namespace}`.`{spec.name}` ADD IF NOT EXISTS "
+                           + " ".join(f"PARTITION ({p})" for p in parts))
 
 
 def daily_stats_refresh(spark: SparkSession, lake: DataFrame, store: SummaryStore,
@@ -111,16 +121,15 @@ def daily_stats_refresh(spark: SparkSession, lake: DataFrame, store: SummaryStor
     summaries = split_summaries(groups)
     report, events = [], []
     for spec in SUMMARY_TABLES:
-        metrics = {"total": F.sum(spec.total_column)} if spec.total_column else {}
-        snap, pending = store.table(spec).write_snapshot(summaries[spec.name], MAIN,
-                                                         committed_at, metrics)
-        events += [(spec.name,) + e for e in pending]
-        total = snap.metrics.get("total") if spec.total_column else None
-        report.append((spec.name, snap.added_records, total))
+        wanted = {"total": F.sum(spec.total_column)} if spec.total_column else {}
+        event, metrics = store.table(spec).write_snapshot(summaries[spec.name], MAIN,
+                                                          committed_at, wanted)
+        events.append(event)
+        report.append((spec.name, event.added_records, metrics.get("total")))
     # One commit publishes the five snapshots together.
     store.log.commit(events)
-    for spec in SUMMARY_TABLES:
-        store.register_new_partitions(spec)
+    for spec, event in zip(SUMMARY_TABLES, events):
+        store.register(spec, event.snapshot_id)
     return literal_frame(spark, report, REPORT_SCHEMA)
 
 

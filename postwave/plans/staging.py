@@ -3,26 +3,23 @@
 The daily post counts are appended to main, a ``development`` branch is
 forked from main, appended to, main is tagged as a report, main is appended
 again and the branch is dropped.  Every step is a real commit on a
-versioned table, and every ref is read back through its lineage.
+versioned table, and every ref is read back after every step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postwave.functions.numbers import checked_int
 from postwave.operators.stats import POSTS_PER_DAY_SQL, posts_per_day
 from postwave.plans.versions import MAIN, VersionedTable, VersionError
 from postwave.schemas import DAILY_TABLE
-from postwave.sources.tables import literal_frame
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("step", T.IntegerType()), T.StructField("ref", T.StringType()),
-    T.StructField("rows", T.LongType())])
 BRANCH = "development"
 TAG = "1_REPORT"
 REFS = (MAIN, BRANCH, TAG)
@@ -59,7 +56,7 @@ def run_step(table: VersionedTable, step: int, rows: DataFrame) -> None:
 
 
 def stage(spark: SparkSession, rows: DataFrame, root: str, through: int,
-          each_step=None) -> VersionedTable:
+          each_step: Callable[[int, VersionedTable], None] | None = None) -> VersionedTable:
     """Run steps 1..through of the staging scenario on a fresh table at ``root``."""
     table = daily_table(spark, root)
     for step in range(1, through + 1):
@@ -69,30 +66,24 @@ def stage(spark: SparkSession, rows: DataFrame, root: str, through: int,
     return table
 
 
-def ref_count(table: VersionedTable, ref: str) -> int | None:
+def ref_count(table: VersionedTable, ref: str) -> DataFrame:
+    """One row: the number of rows read through a ref, or null when it does not exist."""
     try:
-        return table.read(ref).count()
+        return table.read(ref).agg(F.count(F.lit(1)).alias("rows"))
     except VersionError:
-        return None
+        return table.spark.range(1).select(F.lit(None).cast("bigint").alias("rows"))
 
 
 def staging_report(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """Rows visible through each ref after each of the six steps (null when the ref is absent).
-
-    The heads of the refs are recorded after every step; the rows are then
-    counted per snapshot in one scan, and each ref's count is the sum over
-    its head's lineage (snapshots never change once written).
-    """
-    heads: list[tuple[int, dict]] = []
-
-    def record(step: int, table: VersionedTable) -> None:
-        heads.append((step, {n: r.snapshot_id for n, r in table.refs().items()}))
-
-    table = stage(spark, rows, root, 6, record)
-    per_snapshot = table.snapshot_row_counts()
-    counts = [(step, ref, table.visible_rows(refs[ref], per_snapshot) if ref in refs else None)
-              for step, refs in heads for ref in REFS]
-    return literal_frame(spark, counts, REPORT_SCHEMA)
+    """Rows read through each ref after each of the six steps (null when the ref is absent)."""
+    counts: list[DataFrame] = []
+
+    def read_refs(step: int, table: VersionedTable) -> None:
+        counts.extend(ref_count(table, ref).select(
+            F.lit(step).alias("step"), F.lit(ref).alias("ref"), "rows") for ref in REFS)
+
+    stage(spark, rows, root, 6, read_refs)
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Expected-result SQL (DuckDB) of the staging scenario, stated from the daily counts D.

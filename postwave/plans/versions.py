@@ -1,30 +1,28 @@
 """Append-only versioned tables with branches, tags and snapshot reads.
 
-Every write to a summary table is an append, so a version is a set of
-appended batches.  A versioned table keeps two Parquet datasets:
-
-* ``rows``: the table's columns, partitioned by ``snapshot_id`` and then by
-  the declared partition column;
-* ``log``: an append-only event log.  A ``snapshot`` event records a commit
-  with its parent, branch, commit time, operation, added row count and
-  lineage (the ids of the snapshot and all its ancestors); a ``ref`` event
-  moves, creates or drops a branch or tag head.  The highest ``seq`` per ref
-  name wins and a dropped name is a tombstone.
-
-A read resolves a ref or snapshot id to its lineage and filters ``rows`` on
-``snapshot_id``, which Spark turns into partition pruning.  An append writes
-its rows first and then one log file holding both its snapshot event and its
-ref event, so an unfinished append is never visible, and a retried append
-overwrites only its own snapshot folder.  Only log rows reach the driver.
-The design assumes one writer per table; call ``create()`` before the first use.
+Every write to a summary table is an append, so a version is a set of appended batches.  A
+versioned table keeps two Parquet datasets:
+
+* ``rows``: the table's columns, partitioned by line, snapshot and the declared column;
+* ``log``: one event for each ref that is created, moved by an append, or dropped.
+
+Snapshots form lines.  Main is line 0; a branch starts a line of its own with its first append
+and remembers the snapshot of main that it was forked from.  So the snapshots seen from any
+snapshot are the earlier ones of its line and those of main up to the fork: a range of
+partitions, not a list.  An append writes its rows first and its event last; rows without an
+event are never seen, and a repeated append overwrites only its own folder.  Only the latest
+event of each ref reaches the driver.  The design assumes one writer per table; call
+``create()`` before the first use.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,300 +31,263 @@ from postwave.operators.ordering import cluster_for_write
 from postwave.sources.tables import literal_frame
 
 MAIN = "main"
+MAIN_LINE = 0
+
+
+class VersionError(ValueError):
+    """A ref or snapshot that does not exist, or a name that is already taken."""
+
+
+class Event(NamedTuple):
+    """What happened to a ref: ``action`` is create, append or drop."""
+
+    table_name: str
+    ref_name: str
+    ref_kind: str
+    action: str
+    snapshot_id: int | None = None
+    parent_id: int | None = None
+    line: int | None = None
+    forked_from: int | None = None
+    committed_at: dt.datetime | None = None
+    added_records: int | None = None
+    total_records: int = 0
+
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("table_name", T.StringType()),
-    T.StructField("event", T.StringType()),
+    T.StructField("ref_name", T.StringType()),
+    T.StructField("ref_kind", T.StringType()),
+    T.StructField("action", T.StringType()),
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("parent_id", T.LongType()),
-    T.StructField("branch", T.StringType()),
+    T.StructField("line", T.LongType()),
+    T.StructField("forked_from", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
-    T.StructField("operation", T.StringType()),
     T.StructField("added_records", T.LongType()),
-    T.StructField("lineage", T.ArrayType(T.LongType())),
-    T.StructField("ref_name", T.StringType()),
-    T.StructField("ref_kind", T.StringType()),
-    T.StructField("dropped", T.BooleanType()),
+    T.StructField("total_records", T.LongType()),
 ])
 
 
-REFS_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("snapshot_id", T.LongType())])
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("made_current_at", T.TimestampType()),
-    T.StructField("snapshot_id", T.LongType()), T.StructField("parent_id", T.LongType()),
-    T.StructField("is_current_ancestor", T.BooleanType())])
-SNAPSHOTS_SCHEMA = T.StructType([
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("snapshot_id", T.LongType()), T.StructField("parent_id", T.LongType()),
-    T.StructField("operation", T.StringType()),
-    T.StructField("summary", T.MapType(T.StringType(), T.StringType()))])
-
-
-class VersionError(ValueError):
-    """A ref or snapshot that does not exist, or a name that is already taken."""
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    snapshot_id: int
-    parent_id: int | None
-    branch: str
-    committed_at: dt.datetime
-    operation: str
-    added_records: int
-    lineage: tuple[int, ...]
-    metrics: dict | None = None
-
-
-@dataclass(frozen=True)
-class Ref:
-    name: str
-    kind: str
-    snapshot_id: int | None
+def latest_events(log: DataFrame) -> DataFrame:
+    """The latest event of every ref, and the highest snapshot that it ever had."""
+    return (log.groupBy("table_name", "ref_name")
+            .agg(F.max_by(F.struct(*LOG_SCHEMA.names), "seq").alias("event"),
+                 F.max("snapshot_id").alias("highest")).select("event.*", "highest"))
 
 
 class EventLog:
-    """An append-only log of snapshot and ref events for one or more tables.
+    """The log of one or more tables.
 
-    Several tables may share one log, so that one commit (one file) can
-    publish snapshots of all of them together.  The log is read once and then
-    kept up to date in memory by this object's own commits (one writer).
+    Tables may share a log, so that one commit (one file) publishes snapshots of all of them
+    together.  The refs' latest events are read once and then kept up to date by this
+    object's own commits.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._cache: list[tuple] | None = None
+        self._heads: dict[tuple[str, str], Event] | None = None
+        self._highest: dict[str, int] = {}
+        self._seq = 0
 
     def create(self) -> None:
         """Create the log if absent (appending no events is harmless when it exists)."""
-        literal_frame(self.spark, [], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.path)
+        self._write([])
 
-    def rows(self) -> list[tuple]:
-        if self._cache is None:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
-            self._cache = sorted((tuple(r) for r in rows), key=lambda r: r[0])
-        return list(self._cache)
-
-    def events(self, table_name: str) -> list[tuple]:
-        """Events of one table, without seq and table name, in commit order."""
-        return [r[2:] for r in self.rows() if r[1] == table_name]
-
-    def commit(self, events: list[tuple]) -> None:
-        """Append (table name, event...) tuples as one file, numbering them."""
-        log = self.rows()
-        start = (log[-1][0] + 1) if log else 1
-        rows = [(start + i,) + e for i, e in enumerate(events)]
+    def _write(self, rows: list[tuple]) -> None:
         literal_frame(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path)
-        self._cache = log + rows
+
+    def frame(self) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+
+    def heads(self) -> dict[tuple[str, str], Event]:
+        """The latest event by table and ref name."""
+        if self._heads is None:
+            self._heads = {}
+            for seq, *event, highest in latest_events(self.frame()).collect():
+                self._note(Event(*event), highest or 0)
+                self._seq = max(self._seq, seq)
+        return self._heads
+
+    def _note(self, event: Event, highest: int) -> None:
+        self._heads[event.table_name, event.ref_name] = event
+        self._highest[event.table_name] = max(self._highest.get(event.table_name, 0), highest)
+
+    def next_snapshot(self, table_name: str) -> int:
+        self.heads()
+        return self._highest.get(table_name, 0) + 1
+
+    def commit(self, events: list[Event]) -> None:
+        """Append the events as one file."""
+        self.heads()
+        self._write([(self._seq + i, *event) for i, event in enumerate(events, 1)])
+        self._seq += len(events)
+        for event in events:
+            self._note(event, event.snapshot_id or 0)
 
 
 class VersionedTable:
     """A table of ``schema`` at ``root`` whose appends are snapshots on branches.
 
-    The table keeps its events in ``<root>/log`` unless it is given a shared
-    ``log`` and its ``name`` there.
+    The table keeps its events in ``<root>/log`` unless it is given a shared ``log`` and its
+    ``name`` there.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  partition_by: str | None = None, log: EventLog | None = None,
                  name: str = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self.rows_path = f"{self.root}/rows"
-        self.log = log or EventLog(spark, f"{self.root}/log")
+        self.rows_path = f"{root.rstrip('/')}/rows"
+        self.main_path = f"{self.rows_path}/line={MAIN_LINE}"
+        self.log = log or EventLog(spark, f"{root.rstrip('/')}/log")
         self.name = name
 
-    # ------------------------------------------------------------ logs
-    def _log(self) -> list[tuple]:
-        return self.log.events(self.name)
-
-    def _commit(self, events: list[tuple]) -> None:
-        self.log.commit([(self.name,) + e for e in events])
-
     def create(self) -> "VersionedTable":
         self.log.create()
         return self
 
-    def snapshot_log(self) -> dict[int, Snapshot]:
-        out = {}
-        for r in self._log():
-            if r[0] == "snapshot":
-                out[r[1]] = Snapshot(r[1], r[2], r[3], r[4], r[5], r[6], tuple(r[7]))
-        return out
-
-    def refs(self) -> dict[str, Ref]:
-        """Live refs by name: the latest event of each name, unless it is a tombstone."""
-        latest = {}
-        for r in self._log():
-            if r[0] == "ref":
-                latest[r[8]] = (r[9], r[1], r[10])
-        return {n: Ref(n, k, sid) for n, (k, sid, dropped) in latest.items() if not dropped}
-
-    @staticmethod
-    def _ref_event(name: str, kind: str, snapshot_id: int | None, dropped: bool = False):
-        return ("ref", snapshot_id, None, None, None, None, None, None, name, kind, dropped)
-
-    def _set_ref(self, name: str, kind: str, snapshot_id: int | None,
-                 dropped: bool = False) -> None:
-        self._commit([self._ref_event(name, kind, snapshot_id, dropped)])
+    def head(self, ref: str) -> Event:
+        """The latest event of a live ref; main exists before its first append."""
+        event = self.log.heads().get((self.name, ref))
+        if event is None and ref == MAIN:
+            return Event(self.name, MAIN, "branch", "create", line=MAIN_LINE)
+        if event is None or event.action == "drop":
+            raise VersionError(f"ref {ref!r} does not exist")
+        return event
+
+    def resolve(self, ref: str) -> int | None:
+        """The snapshot that a ref points at; null for an empty main."""
+        return self.head(ref).snapshot_id
 
     # ------------------------------------------------------------ writes
     def append(self, df: DataFrame, branch: str = MAIN,
-               committed_at: dt.datetime | None = None, metrics: dict | None = None) -> Snapshot:
-        """Append ``df`` as a new snapshot on ``branch``; other refs are untouched.
-
-        ``metrics`` maps names to aggregate columns observed during the write;
-        their values are returned in ``Snapshot.metrics`` without a second pass.
-        """
-        snap, events = self.write_snapshot(df, branch, committed_at, metrics)
-        self._commit(events)
-        return snap
+               committed_at: dt.datetime | None = None) -> Event:
+        """Append ``df`` as a new snapshot on ``branch``; other refs are untouched."""
+        event, _ = self.write_snapshot(df, branch, committed_at)
+        self.log.commit([event])
+        return event
 
     def write_snapshot(self, df: DataFrame, branch: str = MAIN,
-                       committed_at: dt.datetime | None = None, metrics: dict | None = None
-                       ) -> tuple[Snapshot, list[tuple]]:
-        """Write the rows of a new snapshot and return it with the events that publish it.
+                       committed_at: dt.datetime | None = None,
+                       metrics: dict[str, Column] | None = None) -> tuple[Event, dict]:
+        """Write the rows of a new snapshot; return the event that publishes it, and metrics.
 
-        Nothing is visible until the events are committed to the log.
+        Nothing is visible until the event is committed to the log.  ``metrics`` maps names
+        to aggregate columns, which are observed as the rows are written.
         """
-        refs = self.refs()
-        if branch not in refs and branch != MAIN:
-            raise VersionError(f"branch {branch!r} does not exist")
-        if branch in refs and refs[branch].kind != "branch":
+        head = self.head(branch)
+        if head.ref_kind != "branch":
             raise VersionError(f"{branch!r} is a tag; tags cannot be written")
-        log = self.snapshot_log()
-        parent_id = refs[branch].snapshot_id if branch in refs else None
-        snapshot_id = max(log, default=0) + 1
-        lineage = (log[parent_id].lineage if parent_id else ()) + (snapshot_id,)
-        when = committed_at or dt.datetime.now(dt.timezone.utc)
+        snapshot_id = self.log.next_snapshot(self.name)
+        line = snapshot_id if head.line is None else head.line
 
         rows = cast_to_schema(df, self.schema)
-        observed = Observation(f"append-{snapshot_id}")
-        extra = [c.alias(n) for n, c in (metrics or {}).items()]
-        rows = rows.observe(observed, F.count(F.lit(1)).alias("added"), *extra)
-        writer_input = rows
         if self.partition_by:
-            # Cluster by the partition column so each value lands in few files.
-            writer_input = cluster_for_write(rows, self.partition_by)
-        writer = writer_input.write.mode("overwrite")
+            rows = cluster_for_write(rows, self.partition_by)
+        # Observed after the shuffle, whose earlier stages may run again.
+        observed = Observation(f"append-{snapshot_id}")
+        writer = rows.observe(observed, F.count(F.lit(1)).alias("added"), *[
+            c.alias(n) for n, c in (metrics or {}).items()]).write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.rows_path}/snapshot_id={snapshot_id}")
+        writer.parquet(f"{self.rows_path}/line={line}/snapshot_id={snapshot_id}")
         values = observed.get
-        added = int(values.get("added", 0) or 0)
-
-        snap = Snapshot(snapshot_id, parent_id, branch, when, "append", added, lineage,
-                        {n: values.get(n) for n in (metrics or {})})
-        return snap, [
-            ("snapshot", snapshot_id, parent_id, branch, when, "append", added, list(lineage),
-             None, None, None),
-            self._ref_event(branch, "branch", snapshot_id)]
+        added = values.get("added") or 0
+        return Event(self.name, branch, "branch", "append", snapshot_id, head.snapshot_id, line,
+                     head.forked_from, committed_at or dt.datetime.now(dt.timezone.utc), added,
+                     head.total_records + added), {n: values.get(n) for n in metrics or {}}
 
-    def create_branch(self, name: str) -> Ref:
+    def create_branch(self, name: str) -> None:
         """A writable ref at main's current head; fails if the name exists."""
-        return self._create_ref(name, "branch")
+        self._create_ref(name, "branch")
 
-    def create_tag(self, name: str) -> Ref:
+    def create_tag(self, name: str) -> None:
         """A fixed ref at main's current head; fails if the name exists."""
-        return self._create_ref(name, "tag")
+        self._create_ref(name, "tag")
 
-    def _create_ref(self, name: str, kind: str) -> Ref:
-        refs = self.refs()
-        if name in refs or name == MAIN:
+    def _create_ref(self, name: str, kind: str) -> None:
+        taken = self.log.heads().get((self.name, name))
+        if name == MAIN or taken and taken.action != "drop":
             raise VersionError(f"ref {name!r} already exists")
-        head = refs[MAIN].snapshot_id if MAIN in refs else None
-        self._set_ref(name, kind, head)
-        return Ref(name, kind, head)
+        main = self.head(MAIN)
+        self.log.commit([Event(self.name, name, kind, "create", main.snapshot_id,
+                               forked_from=main.snapshot_id, total_records=main.total_records)])
 
     def drop_branch(self, name: str) -> None:
         """Remove a branch; its snapshots stay readable by id and through other refs."""
-        refs = self.refs()
-        if name not in refs or refs[name].kind != "branch":
-            raise VersionError(f"branch {name!r} does not exist")
-        if name == MAIN:
-            raise VersionError("main cannot be dropped")
-        self._set_ref(name, "branch", refs[name].snapshot_id, dropped=True)
+        head = self.head(name)
+        if name == MAIN or head.ref_kind != "branch":
+            raise VersionError(f"{name!r} is not a branch that can be dropped")
+        self.log.commit([head._replace(action="drop")])
 
     # ------------------------------------------------------------ reads
-    def _rows_of(self, lineage: tuple[int, ...], with_snapshot: bool = False) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField("snapshot_id", T.LongType())])
-        names = [f.name for f in (full if with_snapshot else self.schema)]
-        if not lineage:
-            return literal_frame(self.spark, [], full).select(names)
-        rows = self.spark.read.schema(full).option("basePath", self.rows_path).parquet(self.rows_path)
-        return rows.where(F.col("snapshot_id").isin(list(lineage))).select(names)
-
-    def resolve(self, ref: str) -> int | None:
-        refs = self.refs()
-        if ref not in refs:
-            if ref == MAIN:
-                return None
-            raise VersionError(f"ref {ref!r} does not exist")
-        return refs[ref].snapshot_id
+    def _events(self) -> DataFrame:
+        return self.log.frame().where(F.col("table_name") == self.name)
+
+    def _appends(self) -> DataFrame:
+        return self._events().where("action = 'append'")
+
+    def _rows(self, wanted: Column) -> DataFrame:
+        """Rows of the committed snapshots that ``wanted``, on line and snapshot, is true for."""
+        full = T.StructType([*self.schema.fields, T.StructField("line", T.LongType()),
+                             T.StructField("snapshot_id", T.LongType())])
+        committed = self._appends().where(wanted).select("line", "snapshot_id")
+        return (self.spark.read.schema(full).option("basePath", self.rows_path)
+                .parquet(self.rows_path).where(wanted)
+                .join(committed, ["line", "snapshot_id"], "left_semi").select(self.schema.names))
+
+    def _as_of(self, event: Event) -> DataFrame:
+        if event.snapshot_id is None:
+            return literal_frame(self.spark, [], self.schema)
+        ranges = ((event.line, event.snapshot_id), (MAIN_LINE, event.forked_from))
+        return self._rows(reduce(or_, [
+            (F.col("line") == line) & (F.col("snapshot_id") <= last)
+            for line, last in ranges if line is not None and last is not None]))
+
+    def _snapshot(self, snapshot_id: int) -> Event:
+        found = self._appends().where(F.col("snapshot_id") == snapshot_id).first()
+        if found is None:
+            raise VersionError(f"snapshot {snapshot_id} does not exist")
+        return Event(*found[1:])
 
     def read(self, ref: str = MAIN) -> DataFrame:
         """Rows as of a branch or tag head."""
-        head = self.resolve(ref)
-        if head is None:
-            return self._rows_of(())
-        return self._rows_of(self.snapshot_log()[head].lineage)
+        return self._as_of(self.head(ref))
 
     def read_snapshot(self, snapshot_id: int) -> DataFrame:
         """Rows as of a snapshot: its own rows and those of its ancestors."""
-        log = self.snapshot_log()
-        if snapshot_id not in log:
-            raise VersionError(f"snapshot {snapshot_id} does not exist")
-        return self._rows_of(log[snapshot_id].lineage)
+        return self._as_of(self._snapshot(snapshot_id))
 
     def read_snapshot_only(self, snapshot_id: int) -> DataFrame:
         """Rows added by one snapshot alone."""
-        if snapshot_id not in self.snapshot_log():
-            raise VersionError(f"snapshot {snapshot_id} does not exist")
-        return self._rows_of((snapshot_id,))
-
-    def snapshot_row_counts(self) -> dict[int, int]:
-        """Rows held by each snapshot itself, from one grouped scan of the rows."""
-        ids = tuple(self.snapshot_log())
-        if not ids:
-            return {}
-        counts = (self._rows_of(ids, with_snapshot=True).groupBy("snapshot_id")
-                  .agg(F.count(F.lit(1)).alias("n")).collect())
-        return {r.snapshot_id: r.n for r in counts}
-
-    def visible_rows(self, head: int | None, counts: dict[int, int]) -> int:
-        """Rows visible at snapshot ``head``: the sum over its lineage."""
-        if head is None:
-            return 0
-        return sum(counts.get(i, 0) for i in self.snapshot_log()[head].lineage)
+        line = self._snapshot(snapshot_id).line
+        return self._rows((F.col("line") == line) & (F.col("snapshot_id") == snapshot_id))
 
     # ------------------------------------------------------------ metadata
     def refs_frame(self) -> DataFrame:
-        rows = [(r.name, r.kind, r.snapshot_id) for r in self.refs().values()]
-        return literal_frame(self.spark, rows, REFS_SCHEMA)
+        """Live branches and tags with the snapshot that each points at."""
+        return latest_events(self._events()).where("action != 'drop'").select(
+            F.col("ref_name").alias("name"), F.col("ref_kind").alias("kind"), "snapshot_id")
 
     def history(self) -> DataFrame:
-        """Snapshots that were main's head, in commit order, with current-ancestry flags."""
-        log = self.snapshot_log()
-        head = self.resolve(MAIN)
-        current = set(log[head].lineage) if head else set()
-        rows = [(s.committed_at, s.snapshot_id, s.parent_id, s.snapshot_id in current)
-                for s in sorted(log.values(), key=lambda s: (s.committed_at, s.snapshot_id))
-                if s.branch == MAIN]
-        return literal_frame(self.spark, rows, HISTORY_SCHEMA)
+        """Snapshots that were main's head, in commit order.
+
+        Main only moves forward, so each of them is an ancestor of its present head.
+        """
+        return (self._appends().where(F.col("ref_name") == MAIN).orderBy("seq")
+                .select(F.col("committed_at").alias("made_current_at"), "snapshot_id",
+                        "parent_id", F.lit(True).alias("is_current_ancestor")))
 
     def snapshots(self) -> DataFrame:
         """Every snapshot on any branch, with a summary map."""
-        log = self.snapshot_log()
-        rows = [(s.committed_at, s.snapshot_id, s.parent_id, s.operation,
-                 {"added-records": str(s.added_records), "branch": s.branch,
-                  "total-records": str(sum(log[i].added_records for i in s.lineage))})
-                for s in sorted(log.values(), key=lambda s: s.snapshot_id)]
-        return literal_frame(self.spark, rows, SNAPSHOTS_SCHEMA)
+        return self._appends().select(
+            "committed_at", "snapshot_id", "parent_id", F.col("action").alias("operation"),
+            F.create_map(F.lit("added-records"), F.col("added_records").cast("string"),
+                         F.lit("branch"), F.col("ref_name"),
+                         F.lit("total-records"), F.col("total_records").cast("string"))
+            .alias("summary"))

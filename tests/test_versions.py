@@ -71,6 +71,23 @@ def test_table_reopened_from_its_folder(spark, daily):
     assert again.read("development").count() == 2 * daily.count()
 
 
+def test_unfinished_appends_and_reused_names(spark, daily):
+    n = daily.count()
+    table = VersionedTable(spark, fresh_folder(spark, "test-lines"), DAILY_TABLE.schema,
+                           DAILY_TABLE.partition_by).create()
+    assert table.read().count() == 0
+    table.append(daily)
+    table.create_branch("trial")
+    table.write_snapshot(daily)  # never committed
+    table.append(daily, "trial")
+    table.append(daily)
+    assert table.read().count() == table.read("trial").count() == 2 * n
+    table.drop_branch("trial")
+    table.create_branch("trial")
+    assert table.append(daily, "trial").snapshot_id == 4
+    assert table.read("trial").count() == 3 * n and table.read_snapshot(2).count() == 2 * n
+
+
 def test_refresh_twice_and_latest(spark, odd):
     lake = jobs.lake_scan(spark, odd)
     n = lake.count()
@@ -90,6 +107,16 @@ def test_refresh_twice_and_latest(spark, odd):
     assert latest.agg(F.sum("count")).first()[0] == n
     table = spark.table(f"test_refresh_ns.{TOPIC_TABLE.name}")
     assert table.count() == 2 * first[TOPIC_TABLE.name][0]
+    # Rows that only a branch holds never show in the catalog table.
+    topics = store.table(TOPIC_TABLE)
+    topics.create_branch("trial")
+    topics.append(latest, "trial")
+    refresh.daily_stats_refresh(spark, lake, store)
+    for spec in SUMMARY_TABLES:
+        shown = spark.table(f"test_refresh_ns.{spec.name}").select(*spec.names)
+        assert shown.count() == 3 * first[spec.name][0]
+        assert shown.exceptAll(store.table(spec).read().select(*spec.names)).isEmpty()
+    assert topics.read("trial").count() == 3 * first[TOPIC_TABLE.name][0]
     types = {f.name: f.dataType.simpleString() for f in
              store.table(SUMMARY_TABLES[2]).read().schema}
     assert types == {"date": "timestamp", "USER_NAME": "string", "count": "int"}

@@ -17,18 +17,18 @@ from postwave.functions.times import day_bucket as bucket
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
-from postwave.plans import ingest, refresh, staging, tables
+from postwave.plans import ingest, refresh, staging, strict, tables
 from postwave.schemas import LAKE_NAMES, TOPIC_TABLE
 from postwave.session import fresh_folder, reliable_checkpoint
 from postwave.sources import listings as listing_src
-from postwave.sources.lake import LAKE_FOLDERS, lake_conform_report, lake_folders
+from postwave.sources.lake import LAKE_FOLDERS, lake_conform_report, lake_folders, rebuild_by_day
 from postwave.sources.lake import lake_scan as scan_lake
 from postwave.sources.tables import read_table, table_path
 from postwave.streaming.ingest import listing_ingest_until_done
 from postwave.streaming.lake import posts_per_day_until_done
-from postwave.streaming.runner import file_stream, run_available
-from postwave.streaming.topics import (land_topics_until_done, landed_rows,
-                                       start_sighting_dedup, topic_counts_until_done)
+from postwave.streaming.runner import file_stream
+from postwave.streaming.topics import (first_sightings_until_done, land_topics_until_done,
+                                       landed_rows, topic_counts_until_done)
 
 # Load time stamped on posts landed from topics by the batch and stream loaders.
 LOAD_TIME = dt.datetime(2024, 12, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -120,6 +120,16 @@ def load_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.load_delay_report(lake(spark, data_dir))
 
 
+def community_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities ranked by subscribers on each load day, with their growth."""
+    return stats.community_growth(lake(spark, data_dir))
+
+
+def lake_rebuild_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake without exact repeats, stored by load day; the new folder read back."""
+    return rebuild_by_day(spark, lake(spark, data_dir), fresh_folder(spark, "lake-by-day"))
+
+
 def load_time_literal() -> F.Column:
     return F.lit(LOAD_TIME).cast("timestamp")
 
@@ -184,6 +194,12 @@ def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_topic_records(spark, out.records)
 
 
+def strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest with every run ending at its first bad listing; where and why each ended."""
+    return strict.strict_ingest(spark, _listings(spark, data_dir), _runs(spark, data_dir),
+                                fresh_folder(spark, "strict-ingest"))
+
+
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records published per topic by the hourly ingest."""
     return ingest.publish_report(hourly_ingest(spark, data_dir))
@@ -248,6 +264,12 @@ def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.post_search(requests, search_index_load(spark, data_dir))
 
 
+def search_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search request: whether it has terms, and its matches before the cut to k."""
+    requests = read_table(spark, data_dir, "search_requests")
+    return search.search_request_log(requests, search_index_load(spark, data_dir))
+
+
 def _store(spark: SparkSession, purpose: str) -> refresh.SummaryStore:
     root = fresh_folder(spark, purpose)
     return refresh.SummaryStore(spark, root, "posts_" + root.rsplit("-", 1)[-1][:12])
@@ -379,8 +401,7 @@ def stream_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First sightings of each post in the topic stream within the allowed delay."""
+    """First sightings of each post in the topic stream, repeats within six hours dropped."""
     root = fresh_folder(spark, "sighting-dedup")
-    run_available(start_sighting_dedup(_table_stream(spark, data_dir, "topic_records"),
-                                       f"{root}/out", f"{root}/checkpoint"))
-    return spark.read.option("basePath", f"{root}/out").parquet(f"{root}/out").drop("batch_id")
+    return first_sightings_until_done(spark, _table_stream(spark, data_dir, "topic_records"),
+                                      f"{root}/out", f"{root}/checkpoint")

@@ -117,3 +117,31 @@ req AS (
 SELECT request_id, CAST(rank AS INTEGER) AS rank, url, CAST(score AS BIGINT) AS score
 FROM ranked WHERE rank <= k_eff
 """
+
+
+def search_request_log(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Per request: whether its query has a term, and how many posts hold all its terms."""
+    asked = requests.select("request_id", F.array_distinct(terms("query")).alias("qterms"))
+    wanted = asked.select("request_id", F.size("qterms").alias("nterms"),
+                          F.explode("qterms").alias("term"))
+    matches = (wanted.join(index, "term").groupBy("request_id", "nterms", "url")
+               .agg(F.count(F.lit(1)).alias("held")).where("held = nterms")
+               .groupBy("request_id").agg(F.count(F.lit(1)).alias("matches")))
+    return asked.join(matches, "request_id", "left").select(
+        "request_id", (F.size("qterms") > 0).alias("has_terms"),
+        F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"))
+
+
+# Expected-result SQL (DuckDB) of the request log.
+SEARCH_REQUEST_LOG_SQL = f"""
+WITH req AS (
+  SELECT request_id,
+         list_distinct(list_transform({_DUCK_TERMS.format(c='query')}, lambda x: lower(x))) AS qterms
+  FROM search_requests
+), hits AS (
+  SELECT request_id, url FROM (SELECT request_id, len(qterms) AS n, unnest(qterms) AS term FROM req)
+  JOIN ({SEARCH_INDEX_SQL}) USING (term) GROUP BY request_id, n, url HAVING count(*) = n
+)
+SELECT r.request_id, len(r.qterms) > 0 AS has_terms, count(h.url) AS matches
+FROM req r LEFT JOIN hits h USING (request_id) GROUP BY ALL
+"""

@@ -175,3 +175,38 @@ SELECT TOPIC AS topic,
        count(*) AS rows
 FROM ({LAKE_SCAN_SQL}) GROUP BY ALL
 """
+
+
+def community_growth(lake: DataFrame) -> DataFrame:
+    """Subscribers of each community on each load day, growth since it was last seen, and rank.
+
+    The largest count of a day stands for it.  Equal counts share a rank; a community's first
+    day has no growth.
+    """
+    size = F.col("SUBREDDIT_SUBSCRIBER_COUNT")
+    daily = (lake.where(F.col("SUBREDDIT").isNotNull() & size.isNotNull())
+             .groupBy(day_bucket("ETL_DATE").cast("date").alias("date"), "SUBREDDIT")
+             .agg(F.max(size).alias("subscribers")).where("date is not null"))
+    before = F.lag("subscribers").over(Window.partitionBy("SUBREDDIT").orderBy("date"))
+    return daily.select(
+        "date", "SUBREDDIT", "subscribers",
+        (F.col("subscribers").cast("bigint") - before).alias("growth"),
+        F.rank().over(Window.partitionBy("date").orderBy(F.desc("subscribers"))).alias("rank"))
+
+
+# Expected-result SQL (DuckDB) of the community growth and of the lake rebuilt by day.
+COMMUNITY_GROWTH_SQL = f"""
+WITH daily AS (
+  SELECT CAST({_duckdb_day('ETL_DATE')} AS DATE) AS date, SUBREDDIT,
+         max(SUBREDDIT_SUBSCRIBER_COUNT) AS subscribers
+  FROM ({LAKE_SCAN_SQL}) WHERE SUBREDDIT IS NOT NULL AND SUBREDDIT_SUBSCRIBER_COUNT IS NOT NULL
+  GROUP BY ALL)
+SELECT date, SUBREDDIT, subscribers,
+       CAST(subscribers AS BIGINT)
+         - lag(subscribers) OVER (PARTITION BY SUBREDDIT ORDER BY date) AS growth,
+       CAST(rank() OVER (PARTITION BY date ORDER BY subscribers DESC) AS INTEGER) AS rank
+FROM daily WHERE date IS NOT NULL
+"""
+LAKE_BY_DAY_SQL = f"""
+SELECT DISTINCT *, CAST({_duckdb_day('ETL_DATE')} AS DATE) AS date FROM ({LAKE_SCAN_SQL})
+"""

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from postwave.functions.times import day_bucket
+from postwave.operators.ordering import cluster_for_write
 from postwave.schemas import LAKE_COLUMNS
 from postwave.sources.tables import table_path
 
@@ -40,8 +44,19 @@ def lake_folders(data_dir: str) -> list[str]:
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A lake folder with every column that any of its files has."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    """A lake folder with every column that any of its files has.
+
+    Files that disagree on a column's type are read with the declared columns alone, each
+    number in its widest form.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except Py4JJavaError as e:
+        if "CANNOT_MERGE" not in str(e.java_exception):
+            raise
+    widest = {T.FloatType(): T.DoubleType(), T.IntegerType(): T.LongType()}
+    return spark.read.schema(T.StructType(
+        [T.StructField(n, widest.get(t, t)) for n, t in LAKE_COLUMNS])).parquet(path)
 
 
 def lake_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -140,3 +155,15 @@ LEFT JOIN (SELECT column_name, count(*) AS n FROM
 
 # Expected-result SQL (DuckDB) of the conform report.
 LAKE_CONFORM_SQL = _conform_report_sql()
+
+
+def rebuild_by_day(spark: SparkSession, lake: DataFrame, folder: str,
+                   compression: str = "zstd") -> DataFrame:
+    """Write the distinct lake rows to ``folder``, split by UTC load day, and read it back.
+
+    ``date`` is the load day; rows without one are kept under a null day.
+    """
+    rows = lake.distinct().withColumn("date", day_bucket("ETL_DATE").cast("date"))
+    (cluster_for_write(rows, "date").write.option("compression", compression)
+     .partitionBy("date").parquet(folder))
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -5,7 +5,7 @@ enriches each micro-batch and writes the lake rows and the quarantined
 records together, idempotently under the batch id.  The running count per topic is a
 stateful streaming aggregation whose updated rows are written per batch; the
 latest row per topic is the current count.  Repeat sightings are dropped
-with a watermark so the deduplication state only spans the allowed delay.
+within fixed spans of event time, in each batch and again when reading.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from postwave.operators.messages import (POSITION, decode_fields, with_message_p
                                          with_parsed_value)
 from postwave.plans.ingest import KIND, landing_rows
 from postwave.schemas import LAKE_COLUMNS
-from postwave.streaming.runner import read_batches, run_available, write_batch
+from postwave.streaming.runner import BATCH, read_batches, run_available, write_batch
 
 LANDED_SCHEMA = T.StructType(
     [T.StructField("source_topic", T.StringType()),
@@ -26,8 +26,9 @@ LANDED_SCHEMA = T.StructType(
      T.StructField("source_offset", T.LongType())]
     + [T.StructField(n, t) for n, t in LAKE_COLUMNS])
 
-# Allowed event-time delay of a repeat sighting that is still recognised as one.
-DEDUP_DELAY = "6 hours"
+SIGHTING = ("topic", "URL", "USER_NAME", "TS")
+# Sightings of a post within one such span of event time count once.
+DEDUP_HOURS = 6
 
 
 def start_topic_landing(topic_stream: DataFrame, load_time: Column, target: str,
@@ -80,15 +81,32 @@ def topic_counts_until_done(spark: SparkSession, topic_stream: DataFrame, target
     return current_counts(spark, target, "topic")
 
 
-def start_sighting_dedup(topic_stream: DataFrame, target: str, checkpoint: str,
-                         delay: str = DEDUP_DELAY):
-    """First sightings only: a repeat of (topic, URL, USER_NAME, TS) within ``delay`` is dropped."""
+def first_sightings(sightings: DataFrame, hours: int = DEDUP_HOURS) -> DataFrame:
+    """The earliest sighting of each (topic, URL, USER_NAME, TS) in each span of ``hours``.
+
+    Spans are counted from midnight UTC on 1 January 1970.  Applying it to parts first, and
+    then to what they keep, gives the same rows.
+    """
+    order = ["timestamp", "partition", "offset"]
+    rest = [c for c in sightings.columns if c not in (*SIGHTING, *order)]
+    span = F.floor(F.unix_seconds("timestamp") / (hours * 3600)).alias("_span")
+    return (sightings.groupBy(*SIGHTING, span)
+            .agg(F.min(F.struct(*order, *rest)).alias("_first"))
+            .select(*SIGHTING, "_first.*").select(sightings.columns))
+
+
+def first_sightings_until_done(spark: SparkSession, topic_stream: DataFrame, target: str,
+                               checkpoint: str, hours: int = DEDUP_HOURS) -> DataFrame:
+    """Store each batch's first sightings; return the first ones over all stored batches.
+
+    No state is kept between batches, so neither their size nor late records change the
+    result, and no record is dropped for being late.
+    """
     decoded = decode_fields(with_parsed_value(topic_stream), *POSITION)
-    first = (decoded.withWatermark("timestamp", delay)
-             .dropDuplicatesWithinWatermark(["topic", "URL", "USER_NAME", "TS"]))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, target)
+        write_batch(first_sightings(batch, hours), batch_id, target)
 
-    return (first.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    run_available(decoded.writeStream.foreachBatch(store)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return first_sightings(read_batches(spark, target, decoded.schema).drop(BATCH), hours)

@@ -9,6 +9,7 @@ from oracle import assert_same, duck
 from postwave import jobs
 from postwave.operators import stats
 from postwave.schemas import LAKE_NAMES, LAKE_SCHEMA
+from postwave.sources.lake import lake_scan
 
 ORACLE = {
     "lake_scan": stats.LAKE_SCAN_ROWS_SQL,
@@ -162,3 +163,18 @@ def test_exact_repeats_law(spark, odd):
     reps = stats.lake_exact_repeats(lake)
     removed = reps.agg(F.sum("copies")).first()[0] - reps.count()
     assert removed == lake.count() - lake.distinct().count()
+
+
+@pytest.mark.parametrize("first", ["float", "double"])
+def test_files_that_disagree_on_a_type(spark, tmp_path, first):
+    folder = str(tmp_path / "lake")
+    second = "double" if first == "float" else "float"
+    for score, dtype, count in ((1.5, first, "int"), (2.5, second, "bigint")):
+        spark.range(1).select(
+            F.lit(score).cast(dtype).alias("SCORE"), F.lit("a").alias("USER_NAME"),
+            F.lit(7).cast(count).alias("SUBREDDIT_SUBSCRIBER_COUNT")
+        ).write.mode("append").parquet(folder)
+    got = lake_scan(spark, [folder])
+    assert got.columns == LAKE_NAMES
+    assert sorted((r.SCORE, r.USER_NAME, r.SUBREDDIT_SUBSCRIBER_COUNT, r.URL)
+                  for r in got.collect()) == [(1.5, "a", 7, None), (2.5, "a", 7, None)]

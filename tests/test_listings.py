@@ -9,9 +9,13 @@ import pytest
 
 import plain
 from oracle import duck
+from pyspark.sql import functions as F
+
 from postwave import jobs
 from postwave.operators import listings as ops
 from postwave.schemas import LISTING_SCHEMA
+from postwave.plans import strict
+from postwave.session import fresh_folder
 from postwave.sources import listings as src
 
 
@@ -292,3 +296,20 @@ def test_quarantine_report_counts_reasons(payloads):
         if reason:
             want[(None, reason)] = want.get((None, reason), 0) + 1
     assert got == want
+
+
+def test_strict_run_raises_and_keeps_what_it_published(spark):
+    # Made-up run: its first keyword has a listing without posts, its second a null body.
+    listings = spark.createDataFrame(
+        [(1, 5, "b", "null"), (2, 5, "a", '{"data": {"children": []}}')],
+        "listing_id bigint, run_id bigint, keyword string, body string").withColumn(
+        "fetched_at", F.current_timestamp())
+    runs = spark.createDataFrame(
+        [(5, "post_search", "a,b", None)],
+        "run_id bigint, dag_id string, conf_names string, default_names string")
+    report = strict.strict_ingest(spark, listings, runs, fresh_folder(spark, "test-strict"))
+    assert [tuple(r) for r in report.collect()] == [(5, "stopped", 1, "null_body", 1, 0)]
+    with pytest.raises(strict.BadListing, match="listing 1: null_body"):
+        strict.strict_run(spark, listings, runs, 5, fresh_folder(spark, "test-strict"))
+    strict.strict_run(spark, listings.where("keyword = 'a'"), runs, 5,
+                      fresh_folder(spark, "test-strict"))

@@ -15,8 +15,8 @@ from postwave.operators.stats import posts_per_day
 from postwave.sources.lake import lake_scan
 from postwave.streaming.ingest import listing_ingest_until_done, quarantined_listings
 from postwave.streaming.lake import posts_per_day_until_done
-from postwave.streaming.runner import file_stream, run_available
-from postwave.streaming.topics import (land_topics_until_done, start_sighting_dedup,
+from postwave.streaming.runner import file_stream
+from postwave.streaming.topics import (first_sightings_until_done, land_topics_until_done,
                                        topic_counts_until_done)
 
 
@@ -108,20 +108,25 @@ def test_stream_posts_per_day_equals_batch(spark, odd, tmp_path):
     assert rows(got) == rows(posts_per_day(lake_scan(spark, paths)))
 
 
-def test_sighting_dedup_keeps_first_sightings(spark, tmp_path):
-    # Made-up topic records: one post seen three times within the delay, one seen once.
+def test_first_sightings_do_not_depend_on_batches(spark, tmp_path):
+    # Made-up topic records: one post seen late, twice in one span of six hours and once in
+    # the next span; another post seen once.
     msg = '{"TS": 1, "URL": "u1", "USER_NAME": "a"}'
     other = '{"TS": 2, "URL": "u2", "USER_NAME": "b"}'
-    ts = pd.Timestamp("2024-11-01 10:00:00", tz="UTC")
+    times = ["2024-11-03 13:00", "2024-11-01 07:00", "2024-11-01 11:59", "2024-11-01 12:00",
+             "2024-11-01 07:00", "2024-11-01 06:30"]
     frame = pd.DataFrame({
-        "topic": ["t", "t", "t", "t"], "partition": [0, 0, 0, 0], "offset": [0, 1, 2, 3],
-        "key": ["data"] * 4, "value": [msg, msg, other, msg],
-        "timestamp": [ts, ts + pd.Timedelta("1h"), ts + pd.Timedelta("1h"), ts + pd.Timedelta("2h")]})
-    folder = tmp_path / "in"
-    folder.mkdir()
-    pq.write_table(pa.Table.from_pandas(frame.astype({"partition": "int32"}), preserve_index=False),
-                   folder / "part-0.parquet", coerce_timestamps="us")
-    stream = file_stream(spark, str(folder), spark.read.parquet(str(folder)).schema)
-    run_available(start_sighting_dedup(stream, str(tmp_path / "out"), str(tmp_path / "ck")))
-    out = spark.read.parquet(str(tmp_path / "out"))
-    assert sorted(r.offset for r in out.collect()) == [0, 2]
+        "topic": "t", "partition": 0, "offset": range(6), "key": "data",
+        "value": [msg, msg, msg, msg, other, msg],
+        "timestamp": [pd.Timestamp(t, tz="UTC") for t in times]}).astype({"partition": "int32"})
+    src = str(tmp_path / "all.parquet")
+    pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), src, coerce_timestamps="us")
+    found = []
+    for parts in (1, 6):
+        folder = str(tmp_path / f"in{parts}")
+        release(split_into_files(src, folder, parts))
+        stream = file_stream(spark, folder, schema_of(spark, src), "*.parquet", 1)
+        found.append(rows(first_sightings_until_done(
+            spark, stream, str(tmp_path / f"out{parts}"), str(tmp_path / f"ck{parts}"))
+            .select("offset")))
+    assert found[0] == found[1] == [(0,), (3,), (4,), (5,)]

@@ -12,13 +12,15 @@ LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 
 
-def text_clean(col: Column | str) -> Column:
+def text_clean(col: Column | str, drop_returns: bool = False) -> Column:
     """Line feeds become spaces, then each literal '/r' is removed in one scan.
 
     The removal is a single left-to-right pass, so '//rr' becomes '/r'.  It is
-    case-sensitive and keeps carriage returns.
+    case-sensitive.  Carriage returns stay unless ``drop_returns`` is set.
     """
     c = F.col(col) if isinstance(col, str) else col
+    if drop_returns:
+        c = F.replace(c, F.lit("\r"), F.lit(""))
     return F.replace(F.replace(c, F.lit("\n"), F.lit(" ")), F.lit("/r"), F.lit(""))
 
 

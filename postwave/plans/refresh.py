@@ -101,12 +101,11 @@ class SummaryStore:
 
     def register(self, spec: SummaryTable, snapshot_id: int) -> None:
         """Show main's new snapshot in the catalog table; older ones are not looked at."""
-        part = f"snapshot_id = {snapshot_id}"
-        parts = [part]
+        parts = [f"snapshot_id = {snapshot_id}"]
         if spec.partition_by:
             values = self.table(spec).read_snapshot_only(snapshot_id).select(
                 F.col(spec.partition_by).cast("string")).distinct().collect()
-            parts = [f"{part}, `{spec.partition_by}` = " + ("null" if v is None else f"'{v}'")
+            parts = [f"{parts[0]}, `{spec.partition_by}` = " + ("null" if v is None else f"'{v}'")
                      for v, in values]
         if parts:
             self.spark.sql(f"ALTER TABLE `{self.namespace}`.`{spec.name}` ADD IF NOT EXISTS "

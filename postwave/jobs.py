@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.functions.times import day_bucket as bucket
+from postwave.operators import documents
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
@@ -264,6 +265,13 @@ def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.post_search(requests, search_index_load(spark, data_dir))
 
 
+def search_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched post stored as one current document; the store read back."""
+    folder = fresh_folder(spark, "search-documents")
+    documents.current_documents(_listings(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def search_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search request: whether it has terms, and its matches before the cut to k."""
     requests = read_table(spark, data_dir, "search_requests")

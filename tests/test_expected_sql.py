@@ -7,7 +7,7 @@ import pytest
 from oracle import assert_same, duck
 from postwave import jobs
 from postwave.operators import listings as listing_ops
-from postwave.operators import messages, newest, search, stats
+from postwave.operators import documents, messages, newest, search, stats
 from postwave.plans import ingest, refresh, staging, strict
 from postwave.sources import lake, listings
 
@@ -46,6 +46,7 @@ EXPECTED = {
     "lake_conform": lake.LAKE_CONFORM_SQL,
     "community_growth": stats.COMMUNITY_GROWTH_SQL,
     "lake_rebuild_by_day": stats.LAKE_BY_DAY_SQL,
+    "search_document_load": documents.CURRENT_DOCUMENTS_SQL,
     "search_request_log": search.SEARCH_REQUEST_LOG_SQL,
     "strict_ingest": strict.STRICT_INGEST_SQL,
 }

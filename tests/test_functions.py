@@ -26,6 +26,11 @@ def test_text_clean(spark, text, cleaned):
     assert df.select(text_clean("s")).first()[0] == cleaned
 
 
+def test_text_clean_drops_returns_if_asked(spark):
+    df = spark.createDataFrame([("a\r\nb/\rr",)], "s string")
+    assert df.select(text_clean("s", drop_returns=True)).first()[0] == "a b"
+
+
 def test_text_clean_laws(spark):
     texts = ["x/r\n/r/r", "//r//r\n\n", "no match", "/r" * 5, "ünï/r\ncödé 🔥/r"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")

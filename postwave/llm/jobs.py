@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from postwave.llm.language_id import held_out, identify_languages, learn_languages
 from postwave.llm.mixing import mix_sources
 from postwave.llm.quality import learn_quality, score_quality
-from postwave.llm.resharding import file_numbers, reshard
+from postwave.llm.resharding import file_numbers, rewrite_shards
 from postwave.llm.sentencepiece_codec import decode_documents, encode_documents
 from postwave.llm.simhash import near_duplicate_groups
 from postwave.llm.threshold_search import scaled_vectors, top_k
 from postwave.llm.wrappers import extract_main_text
+from postwave.session import fresh_folder
 from postwave.sources.tables import read_table
 
 SHARDS = 24
@@ -79,9 +80,11 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents moved from their present files into shards of nearly equal bytes."""
+    """Documents moved from their present files into stored shards of nearly equal bytes."""
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", F.col("_metadata.file_path").alias("file"))
-    return reshard(file_numbers(docs, shards=SHARDS), SHARDS).select(
+        "*", F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
+    numbered = file_numbers(docs, shards=SHARDS).drop("file")
+    return rewrite_shards(numbered, SHARDS, fresh_folder(spark, "shards"), "row").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")

@@ -9,9 +9,9 @@ a transfer is a stretch of that line.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave.llm.running_totals import with_running_total
@@ -19,6 +19,10 @@ from postwave.session import reliable_checkpoint
 
 ROW_OVERHEAD_BYTES = 8
 BUCKET_ROWS = 2000
+# Text bytes of a shard that one task sorts and writes.
+RANGE_BYTES = 32 << 20
+ORDER = ["doc_id", "text_crc32", "size", "row"]
+PLACED = ["doc_id", "size", "text_crc32", "old_shard", "shard", "slot"]
 
 
 def equal_capacities(total: int, shards: int) -> list[int]:
@@ -67,22 +71,22 @@ def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int]) -> list[
     return flow
 
 
-def reshard(docs: DataFrame, shards: int, old_shard: str = "old_shard") -> DataFrame:
-    """Deal documents into ``shards`` shards of nearly equal bytes, moving the fewest bytes.
-
-    ``docs`` needs ``doc_id``, ``text`` and the old shard's number from 0 (null: 0) in
-    ``old_shard``; other columns are ignored.  A document weighs the UTF-8 bytes of its text
-    (null: none) plus 8.  Returns one row per input row: doc_id, size, text_crc32, old_shard,
-    shard, slot (gapless from 0 in each shard).  An old shard keeps its largest documents and
-    sends its smaller ones, so that every cut falls between small documents; a shard is off
-    its capacity by less than one document for each transfer that touches it.  Repeated rows are
-    separate documents.  An old number at or above ``shards`` means that the shard closes.
-    """
-    sized = reliable_checkpoint(docs.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES)
+def _described(docs: DataFrame, old_shard: str, row: Column) -> DataFrame:
+    """Each document as ``doc`` and what its place depends on."""
+    return docs.select(
+        F.struct("*").alias("doc"), "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES)
         .cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.coalesce(F.col(old_shard), F.lit(0)).cast("int").alias("old_shard")))
+        F.coalesce(F.col(old_shard), F.lit(0)).cast("int").alias("old_shard"), row.alias("row"))
+
+
+def _dealer(sized: DataFrame, shards: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``shard`` and ``range``, its part of the shard, to described rows.
+
+    It compares each row with the few rows at which an old shard's line is cut, so that texts
+    needn't be shuffled to learn their shard.
+    """
     old = {r["old_shard"]: (r["bytes"], r["n"]) for r in sized.groupBy("old_shard").agg(
         F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
     sizes = [old.get(i, (0, 0))[0] for i in range(max([*old, shards - 1]) + 1)]
@@ -95,43 +99,81 @@ def reshard(docs: DataFrame, shards: int, old_shard: str = "old_shard") -> DataF
             if sent[j]:
                 stretches.append((i, j, at, at + sent[j]))
                 at += sent[j]
-    spark = docs.sparkSession
-    transfers = spark.createDataFrame(
+    transfers = sized.sparkSession.createDataFrame(
         stretches, "old_shard int, shard int, from_byte long, to_byte long")
 
     # Larger documents first; a size class of many rows is split by hash.
-    most = max((n for _, n in old.values()), default=0)
-    parts = 1 + most // BUCKET_ROWS
-    spread = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts))
-    lined = sized.withColumn("bucket", spread - F.floor(F.log2("size") * 4) * parts)
-    by = ["doc_id", "text_crc32", "size"]
-    start = with_running_total(lined, "old_shard", "bucket", by, "size", "start")
+    parts = 1 + max((n for _, n in old.values()), default=0) // BUCKET_ROWS
+    bucket = (F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts))
+              - F.floor(F.log2("size") * 4) * parts)
+    place = F.struct(bucket.alias("bucket"), *ORDER)
+    start = with_running_total(sized.withColumn("bucket", bucket), "old_shard", "bucket", ORDER,
+                               "size", "start")
     middle = F.col("start") + F.expr("size div 2")
-    dealt = reliable_checkpoint(
-        start.join(transfers, "old_shard")
+    cuts = reliable_checkpoint(
+        start.join(F.broadcast(transfers), "old_shard")
         .where((middle >= F.col("from_byte")) & (middle < F.col("to_byte")))
-        .select("doc_id", "size", "text_crc32", "old_shard", "shard",
-                F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("bucket"),
-                F.lit(1).alias("one")))
-    slots = with_running_total(dealt, "shard", "bucket", by + ["old_shard"], "one", "slot")
-    return slots.select("doc_id", "size", "text_crc32", "old_shard", "shard",
-                        F.col("slot").cast("long").alias("slot"))
+        .groupBy("old_shard", "shard").agg(F.min(place).alias("first"))
+        .withColumn("next", F.lead("first").over(Window.partitionBy("old_shard").orderBy("first"))))
+    ranges = 1 + sum(sizes) // shards // RANGE_BYTES
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("place", place).join(F.broadcast(cuts), "old_shard")
+                .where((F.col("place") >= F.col("first"))
+                       & (F.col("next").isNull() | (F.col("place") < F.col("next"))))
+                .drop("place", "first", "next")
+                .withColumn("range", F.pmod(F.xxhash64(*ORDER), F.lit(ranges)))
+                .withColumn("one", F.lit(1)))
+    return deal
+
+
+def _with_slots(dealt: DataFrame) -> DataFrame:
+    return with_running_total(dealt, "shard", "range", ORDER, "one", "slot").withColumn(
+        "slot", F.col("slot").cast("long"))
+
+
+def reshard(docs: DataFrame, shards: int, old_shard: str = "old_shard") -> DataFrame:
+    """Deal documents into ``shards`` shards of nearly equal bytes, moving the fewest bytes.
+
+    ``docs`` needs ``doc_id``, ``text`` and the old shard's number from 0 (null: 0) in
+    ``old_shard``; other columns are ignored.  A document weighs the UTF-8 bytes of its text
+    (null: none) plus 8.  Returns one row per input row: doc_id, size, text_crc32, old_shard,
+    shard, slot (gapless from 0 in each shard).  An old shard keeps its largest documents and
+    sends its smaller ones, so that every cut falls between small documents; a shard is off
+    its capacity by less than one document for each transfer that touches it.  Repeated rows are
+    separate documents.  An old number at or above ``shards`` means that the shard closes.
+    """
+    sized = reliable_checkpoint(
+        _described(docs, old_shard, F.monotonically_increasing_id()).drop("doc"))
+    return _with_slots(_dealer(sized, shards)(sized)).select(*PLACED)
 
 
-def rewrite_affected(docs: DataFrame, dealt: DataFrame, folder: str) -> list[int]:
-    """Write the shards that gained or lost documents as ``folder``/shard=N; return their numbers.
+def rewrite_shards(docs: DataFrame, shards: int, folder: str, row: str,
+                   old_shard: str = "old_shard") -> DataFrame:
+    """Deal documents as ``reshard`` does and write the shards that gain or lose any.
 
-    ``dealt`` is the result of ``reshard`` for ``docs``, whose ``doc_id`` must be unique.
-    Shards that kept all their documents aren't written, and their old files stay valid.
+    They are written as ``folder``/shard=N with all columns of ``docs``, ``old_shard`` and
+    ``slot``, in files that each hold ranges of slots.  Shards that keep all their documents
+    aren't written, and their old files stay valid.  The returned rows are those of
+    ``reshard``, for written shards taken from the files read back.  The column ``row`` tells
+    repeated rows apart and isn't written; ``docs`` is read more than once, so it must give the
+    same rows each time.
     """
-    moved = (dealt.where("shard != old_shard")
+    rows = _described(docs, old_shard, F.col(row))
+    sized = reliable_checkpoint(rows.drop("doc"))
+    deal = _dealer(sized, shards)
+    moved = (deal(sized).where("shard != old_shard")
              .select(F.explode(F.array("shard", "old_shard")).alias("shard")).distinct())
-    numbers = sorted(r["shard"] for r in moved.collect())
-    placed = dealt.where(F.col("shard").isin(numbers)).select("doc_id", "shard", "slot")
-    (docs.drop("shard", "slot").join(placed, "doc_id")
-     .repartition(max(1, len(numbers)), "shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
-    return numbers
+    affected = F.col("shard").isin([r["shard"] for r in moved.collect()])
+    kept = _with_slots(deal(sized).where(~affected)).select(*PLACED)
+
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns
+               if c not in (row, old_shard, "old_shard", "shard", "slot")]
+    written = _with_slots(deal(rows).where(affected)).select(*columns, "old_shard", "shard", "slot")
+    written.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    stored = docs.sparkSession.read.schema(written.schema).parquet(folder)
+    return _described(stored, "old_shard", F.lit(0)).select(
+        "doc_id", "size", "text_crc32", "old_shard", "doc.shard", "doc.slot").unionByName(kept)
 
 
 def file_numbers(docs: DataFrame, path: str = "file", number: str = "old_shard",

@@ -17,7 +17,8 @@ from postwave.llm.jobs import piece_model
 from postwave.llm.language_id import identify_languages, learn_languages
 from postwave.llm.mixing import mix_sources, mixed_documents
 from postwave.llm.quality import learn_quality, score_quality
-from postwave.llm.resharding import cheapest_transfers, equal_capacities, reshard
+from postwave.llm.resharding import (cheapest_transfers, equal_capacities, reshard,
+                                     rewrite_shards)
 from postwave.llm.sentencepiece_codec import decode_documents, encode_documents
 from postwave.llm.simhash import near_duplicate_groups, simhash, without_near_duplicates
 from postwave.llm.threshold_search import scaled_vectors, top_k
@@ -193,6 +194,33 @@ def test_resharding_moves_the_fewest_bytes(docs, empty):
     assert reshard(empty.withColumn("old_shard", F.lit(0)), 3).count() == 0
 
 
+def test_affected_shards_are_stored_whole(spark, docs, empty):
+    # Made-up repeats: document 7 comes twice, told apart only by its row number.
+    old = docs.where("doc_id < 100").unionByName(docs.where("doc_id = 7")).unionByName(
+        docs.where("doc_id >= 900 and doc_id != 904")).withColumn("row", F.monotonically_increasing_id())
+    old = old.withColumn("old_shard", (F.col("doc_id") % 3).cast("int")).cache()
+    folder = fresh_folder(spark, "shards-test")
+    found = rewrite_shards(old, 5, folder, "row").collect()
+    stored = spark.read.parquet(folder)
+    key = ["doc_id", "text", "lang", "source", "size"]
+    assert sorted(map(str, stored.select(key).collect())) == sorted(map(str, old.select(key).collect()))
+    assert sorted((int(r.shard), r.slot) for r in stored.collect()) == sorted(
+        (r.shard, r.slot) for r in found)
+    for shard in range(5):
+        slots = sorted(r.slot for r in found if r.shard == shard)
+        assert slots == list(range(len(slots))) and slots
+    even = spark.createDataFrame([(i, "same", i, i % 2 + 2 * (i > 7)) for i in range(12)],
+                                 "doc_id int, text string, row int, old_shard int")
+    folder = fresh_folder(spark, "shards-test")
+    found = rewrite_shards(even, 4, folder, "row").collect()
+    assert sorted(r.shard for r in found) == sorted([0, 1, 2, 3] * 3)
+    assert rewrite_shards(empty.withColumn("row", F.lit(0)).withColumn("old_shard", F.lit(0)), 3,
+                          fresh_folder(spark, "shards-test"), "row").count() == 0
+    assert all(r.shard == r.old_shard for r in rewrite_shards(
+        even.withColumn("old_shard", F.col("doc_id") % 4), 4, fresh_folder(spark, "shards-test"),
+        "row").collect())
+
+
 def test_main_text_of_odd_pages(spark):
     # Made-up pages; hosts without an article element need the induced template.
     plain = [(i, f"http://a.org/{i}", f"<body><div>Site name</div><nav>Menu {i}</nav><div class=t>"

@@ -23,8 +23,11 @@ LEAST_QUALITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; without labelled ones, only blank texts."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop documents whose language can't be told; without labelled ones, texts with no letter."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where((F.col("lang_pred") != UNDETERMINED)
                        & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 

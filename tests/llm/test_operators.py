@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from postwave.llm.components import connected_components
 from postwave.llm.html_outline import match_trees
 from postwave.llm.jobs import piece_model
@@ -164,6 +165,14 @@ def test_language_of_held_out_documents(docs, empty):
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_documents_without_any_stated_language_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = keep_known_languages(spark, unlabelled, "")
+    assert left.columns == docs.columns
+    lost = {r.doc_id for r in docs.collect()} - {r.doc_id for r in left.collect()}
+    assert lost == {900, 901, 902, 903}
+
+
 def test_quality_tells_junk_from_prose(spark, docs, empty):
     # Made-up junk: every third document's words are wrapped in symbols.
     marked = docs.where("doc_id < 120").withColumn("text", F.when(

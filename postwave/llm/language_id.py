@@ -2,7 +2,9 @@
 
 Texts are described by the frequencies of their letter groups of one to three characters.
 A linear support vector machine per family tells the families apart; within a family one
-machine for each pair of languages decides, and their votes are added.
+machine for each pair of languages decides, and their votes are added.  The machines always
+name a known language, so how usual the text's letter groups are in that language tells
+whether it is written in it at all.
 """
 
 from __future__ import annotations
@@ -32,6 +34,12 @@ FAMILIES = {
 UNDETERMINED = "und"
 BUCKETS = 1 << 12
 SCALE = 16.0
+# A language with fewer different documents can't tell which texts are unusual in it.
+LEAST_DOCUMENTS = 10
+# So many spreads below its language's documents, a text is as likely foreign as not.
+UNUSUAL = 5.0
+# Sound documents may mix known languages, names and codes, so long ones differ by this much.
+LEAST_SPREAD = 0.2
 
 
 def family_of(language: str) -> str:
@@ -72,11 +80,16 @@ def features(texts: list[str]) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Machines for families and for pairs of languages, as columns of ``weights``."""
+    """Machines for families and for pairs of languages, as columns of ``weights``.
+
+    The last columns give each language's mean log frequency of a text's letter groups;
+    ``usual`` has its median, its spread and the variance of a single group.
+    """
 
     families: dict[str, list[str]]
     pairs: list[tuple[str, str]]
     weights: np.ndarray
+    usual: dict[str, tuple[float, float, float]]
 
     def margins(self, texts: list[str]) -> np.ndarray:
         """The margin of every machine for every text."""
@@ -111,9 +124,36 @@ class LanguageModel:
             found[rows] = np.array(members, object)[best]
             if len(members) > 1:
                 sure[rows] *= sigmoid(4 * least[np.arange(len(rows)), best])
+        sizes = np.array([len(t) + 1 for t in texts])
+        for column, (language, (middle, spread, single)) in enumerate(self.usual.items()):
+            rows = np.flatnonzero(found == language)
+            off = margins[rows, len(names) + len(self.pairs) + column] - middle
+            sure[rows] *= sigmoid(4 * (off / np.sqrt(spread ** 2 + single / sizes[rows]) + UNUSUAL))
         return found.tolist(), sure
 
 
+def _log_shares(x: np.ndarray) -> np.ndarray:
+    x = x + 1e-4
+    return np.log(x / x.sum(-1, keepdims=True))
+
+
+def _usual(x: np.ndarray) -> tuple[np.ndarray, tuple[float, float, float]]:
+    """A language's column of weights and what its documents reach, from their feature rows.
+
+    Each document is held out in turn and judged by the others; copies count once.
+    """
+    x = np.unique(x, axis=0).astype(float)
+    total, shares = x.sum(0), _log_shares(x.mean(0))
+    column = np.append(shares / SCALE, 0.0)
+    if len(x) < LEAST_DOCUMENTS:
+        return column, (0.0, np.inf, 0.0)
+    reached = [row @ _log_shares((total - row) / (len(x) - 1)) / SCALE for row in x]
+    low, middle = np.quantile(reached, [0.05, 0.5])
+    p = np.exp(shares)
+    spread = max((middle - low) / 1.645, LEAST_SPREAD)
+    return column, (middle, spread, p @ shares ** 2 - (p @ shares) ** 2)
+
+
 def fit_languages(x: np.ndarray, languages: list[str]) -> LanguageModel:
     """Train a model on feature rows and their languages."""
     known = np.array(languages)
@@ -127,7 +167,11 @@ def fit_languages(x: np.ndarray, languages: list[str]) -> LanguageModel:
     for a, b in pairs:
         rows = (known == a) | (known == b)
         columns.append(fit_svm(x[rows], np.where(known[rows] == a, 1, -1)))
-    return LanguageModel(families, pairs, np.array(columns).T)
+    usual = {}
+    for language in sorted(set(languages)):
+        column, usual[language] = _usual(x[known == language])
+        columns.append(column)
+    return LanguageModel(families, pairs, np.array(columns).T, usual)
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel | None:

@@ -165,6 +165,19 @@ def test_language_of_held_out_documents(docs, empty):
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_unknown_languages_and_gibberish_are_dropped(spark, docs):
+    # Made-up gibberish, and sentences in languages that no document states.
+    r = random.Random(2)
+    foreign = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz   ") for _ in range(400)),
+               "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan " * 2,
+               "все люди рождаются свободными и равными в своем достоинстве и правах " * 2]
+    more = spark.createDataFrame([(2000 + i, t) for i, t in enumerate(foreign)],
+                                 "doc_id bigint, text string")
+    clean = docs.where("doc_id < 900")
+    left = keep_known_languages(spark, clean.unionByName(more, allowMissingColumns=True), "")
+    assert {x.doc_id for x in left.collect()} == {x.doc_id for x in clean.collect()}
+
+
 def test_documents_without_any_stated_language_stay(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     left = keep_known_languages(spark, unlabelled, "")

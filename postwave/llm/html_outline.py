@@ -15,7 +15,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strong sub sup time tt u var wbr img".split())
 RAW = frozenset(("script", "style", "title", "textarea", "noscript", "iframe", "xmp"))
-# Elements and class, id or role words of menus, notices, adverts, forms and reader comments.
+# Elements and whole class, id or role names of menus, notices, adverts, forms and reader comments.
 CHROME_TAGS = frozenset("head nav footer aside form button select dialog menu template svg "
                         "object canvas audio video".split()) | RAW
 CHROME_WORDS = frozenset(
@@ -24,6 +24,8 @@ CHROME_WORDS = frozenset(
     "notice popup promo related respond search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
 ARTICLE_WORDS = frozenset(("main", "article", "articlebody"))
+# Why an element is hidden: an article may still be found in one hidden only by its name.
+BY_NAME, BY_TAG = 1, 2
 # What a new element closes, and the elements that its search stops at.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
           "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -60,12 +62,14 @@ def read_page(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The page's outline, and its text in page order as (node, text) stretches.
 
     Text inside menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments is left out.  A stretch has single spaces and none at its ends.  Broken
+    and comments is left out.  A name never hides the page's first article, whether it is the
+    article's own or that of an element around it.  A stretch has single spaces and none at its ends.  Broken
     markup is read the way browsers do: paragraphs and list items close each other, and a tag
     cut off at the end of the page is dropped.
     """
     root = Node("page", False)
-    stack = [("", root, False)]
+    stack = [("", root, 0)]
+    found = False
     pieces: list[tuple[Node, list[str]]] = []
 
     def write(text: str) -> None:
@@ -103,12 +107,23 @@ def read_page(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         elif name not in INLINE:
             _close(stack, {"p"}, P_STOPS)
         _, node, hidden = stack[-1]
-        words = [w for v in _marks(attributes) for w in _words(v.lower())] if attributes else []
+        names = ([n for v in _marks(attributes) for n in v.strip("\"'").lower().split()]
+                 if attributes else [])
+        starts = name in ("article", "main") or not ARTICLE_WORDS.isdisjoint(names)
+        if hidden == BY_NAME and starts and not found:
+            hidden = 0
         if not hidden:
             inside = node.article
-            hidden = (name in CHROME_TAGS or not CHROME_WORDS.isdisjoint(words)
-                      or not inside and (name == "header" or "header" in words))
-            article = inside or name in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words)
+            if name in CHROME_TAGS or not inside and name == "header":
+                hidden = BY_TAG
+            elif not CHROME_WORDS.isdisjoint(names) or not inside and "header" in names:
+                # An article within another one is a reader's comment.
+                whole = (name in ("html", "body", "main") or starts and not found
+                         or name == "article" and all(s[0] != "article" for s in stack))
+                hidden = 0 if whole else BY_NAME
+            found = found or starts and not hidden
+            article = inside or starts
+            words = [w for n in names for w in _words(n)]
             if name not in INLINE and len(stack) < MOST_DEPTH:
                 node = node.child(".".join([name, *sorted(set(words))]), article)
         stack.append((name, node, hidden))

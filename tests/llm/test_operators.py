@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from postwave.llm.components import connected_components
-from postwave.llm.html_outline import match_trees
+from postwave.llm.html_outline import match_trees, read_page
 from postwave.llm.jobs import piece_model
 from postwave.llm.language_id import identify_languages, learn_languages
 from postwave.llm.mixing import mix_sources, mixed_documents
@@ -258,6 +258,18 @@ def test_main_text_of_odd_pages(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><article>{}</article>", "<body class='sidebar'><article>{}</article>",
+    "<div class='content has-sidebar'><p>{}</p></div>", "<article class='post comments-open'>{}</article>",
+    "<div class='widget'><div><main>{}</main></div>more</div>", "<article class='related'>{}</article>",
+    "<article>{}</article><div class='comments'><article>reply</article></div>",
+    "<article>{}<article class='comment'>reply</article></article>"])
+def test_names_never_hide_the_article(page):
+    # Made-up pages.
+    _, pieces = read_page(page.format("Whole story"))
+    assert [text for _, text in pieces] == ["Whole story"]
+
+
 def test_arc_archives_survive_the_conversion(spark):
     # Made-up archives of both versions; the payloads hold line ends and header look-alikes.
     v1 = b"1 0 t\nURL IP-address Archive-date Content-type Archive-length\n"

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from postwave.llm.text_arrays import code_points, list_array, slices
 
-GRAM, WINDOW = 20, 81
+# Small enough that a text of one line keeps several hashes.
+GRAM, WINDOW = 5, 4
 BASE = 0x9E3779B97F4A7C15
 POSITION_BITS = np.uint64(32)
 NONE = np.uint64(2**64 - 1)

@@ -109,6 +109,16 @@ def test_winnowing_finds_shared_passages(docs, empty):
     assert with_fingerprints(empty, {"text": "one"}).count() == 0
 
 
+def test_short_edited_texts_stay_alike():
+    # Made-up lines whose last quarter is replaced.
+    r = random.Random(6)
+    for size in range(24, 200, 4):
+        text, other = ("".join(r.choice("abcdefghijklmnop ") for _ in range(size)) for _ in range(2))
+        hashes, _, counts = winnow([text, text[:size - size // 4] + other[:size // 4]])
+        own, edited = set(hashes[:counts[0]].tolist()), set(hashes[counts[0]:].tolist())
+        assert len(own) >= 4 and len(own & edited) / len(own | edited) > 0.2
+
+
 def test_near_copies_equal_brute_force(docs, empty):
     prints = {i: simhash(t or "", 3) & (2**64 - 1)
               for i, t in ((d.doc_id, d.text) for d in docs.collect())}

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.llm.language_id import held_out, identify_languages, learn_languages
+from postwave.llm.license_scan import scan_licenses
 from postwave.llm.mixing import mix_sources
 from postwave.llm.quality import learn_quality, score_quality
+from postwave.llm.ranked_search import ranked_search
 from postwave.llm.resharding import file_numbers, rewrite_shards
 from postwave.llm.sentencepiece_codec import decode_documents, encode_documents
 from postwave.llm.simhash import near_duplicate_groups
+from postwave.llm.source_divergence import source_divergence
 from postwave.llm.threshold_search import scaled_vectors, top_k
 from postwave.llm.wrappers import extract_main_text
 from postwave.session import fresh_folder
@@ -88,3 +91,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewrite_shards(numbered, SHARDS, fresh_folder(spark, "shards"), "row").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels and the places where a license's name stands."""
+    return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for the words of each benchmark item."""
+    return ranked_search(read_table(spark, data_dir, "documents"),
+                         read_table(spark, data_dir, "benchmark"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from those of its language's other sources."""
+    return source_divergence(read_table(spark, data_dir, "documents"))

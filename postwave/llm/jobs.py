@@ -95,7 +95,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's license labels and the places where a license's name stands."""
-    return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_licenses(docs).drop("text")
 
 
 def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

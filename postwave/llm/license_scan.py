@@ -105,21 +105,18 @@ def license_spans(texts: DataFrame, templates: Sequence[Template] = PHRASES + NO
                               (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.bit_or("covers").alias("covered"), F.min("place").alias("start"),
         F.max(F.col("place") + F.col("gram")).alias("stop"))
-    exact = diagonals.where("exact").select(
-        "key", "label", "exact", "start", (F.bit_count("covered") / F.col("words")).alias("likeness")
-    ).where("likeness = 1")
-
     along = Window.partitionBy("key", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SLACK, F.lit(True))
-    merged = (diagonals.where("not exact").withColumn("_new", apart.cast("int"))
+    apart = F.col("exact") | F.coalesce(
+        F.col("diagonal") - F.lag("diagonal").over(along) > SLACK, F.lit(True))
+    merged = (diagonals.withColumn("_new", apart.cast("int"))
               .withColumn("copy", F.sum("_new").over(along))
               .groupBy("key", "template", "label", "exact", "words", "copy").agg(
                   F.bit_or("covered").alias("covered"), F.min("start").alias("start"),
                   F.max("stop").alias("stop")))
     span = F.greatest("words", F.col("stop") - F.col("start"))
-    near = merged.select("key", "label", "exact", "start",
-                         (F.bit_count("covered") / span).alias("likeness"))
-    return exact.unionByName(near.where(F.col("likeness") >= LEAST_LIKENESS))
+    return merged.select(
+        "key", "label", "exact", "start", (F.bit_count("covered") / span).alias("likeness")
+    ).where(F.col("likeness") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_LIKENESS))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text",

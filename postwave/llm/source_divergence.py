@@ -13,14 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwave.llm.byte_terms import LETTERS, split_terms
+from postwave.llm.text_arrays import ranges
 from postwave.session import reliable_checkpoint
 
 LEAST_DOCUMENTS = 3
 TERMS_REPORTED = 200
+SLICE_BYTES = 1 << 21
 # Rows of counts that a task holds before it hands them on, combined.
 ROWS_HELD = 1_000_000
 TERMS_AT_ONCE = 20_000
@@ -34,13 +37,21 @@ def _combined(parts: list[pa.Table]) -> pa.Table:
         ["lang", "source", "term", "n", "docs"])
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in stretches of about ``SLICE_BYTES`` of text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_pylist()
+        for start, end in ranges(sizes, SLICE_BYTES):
+            yield batch.slice(start, end - start)
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents per language, source and term, combined within the task.
 
     Every document also counts one null term, so that a source without terms is seen.
     """
     held, rows = [], 0
-    for batch in batches:
+    for batch in _stretches(batches):
         counted = [Counter(split_terms(t, LETTERS)) for t in batch.column("text").to_pylist()]
         sizes = np.array([len(c) + 1 for c in counted])
         terms = [t for c in counted for t in (None, *c)]
@@ -158,8 +169,10 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang",
     texts = docs.select(F.coalesce(F.col(lang), F.lit("")).alias("lang"),
                         F.coalesce(F.col(source), F.lit("")).alias("source"),
                         F.col(text).cast("binary").alias("text"))
-    counts = texts.mapInArrow(_document_counts, COUNTS).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt out by term once, the counts stay where they are for both groupings.
+    counts = (texts.mapInArrow(_document_counts, COUNTS).repartition("lang", "term")
+              .groupBy("lang", "source", "term")
+              .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     # One row per term holds its counts in all sources of the language that use it.
     terms = reliable_checkpoint(
         counts.groupBy("lang", "term").agg(

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.functions.times import day_bucket as bucket
-from postwave.operators import documents
+from postwave.operators import documents, fetches
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
-from postwave.plans import ingest, refresh, staging, strict, tables
+from postwave.plans import ingest, landing, refresh, staging, strict, tables
 from postwave.schemas import LAKE_NAMES, TOPIC_TABLE
 from postwave.session import fresh_folder, reliable_checkpoint
 from postwave.sources import listings as listing_src
@@ -188,6 +188,16 @@ def keyword_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.keyword_newest(_listings(spark, data_dir), _runs(spark, data_dir))
 
 
+def fetch_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: posts that are new since the keyword's last one, and probable gaps."""
+    return fetches.fetch_gap_report(_listings(spark, data_dir))
+
+
+def post_score_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's score in every listing that holds it, with its growth since the last one."""
+    return fetches.post_score_growth(_listings(spark, data_dir))
+
+
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly ingest into a fresh folder and return the published records."""
     out = ingest.hourly_ingest(spark, _listings(spark, data_dir), _runs(spark, data_dir),
@@ -394,6 +404,20 @@ def lake_land_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_rows(spark, target)
 
 
+def lake_land_restart_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records stored per landing batch after a landing that stopped midway and went on.
+
+    The first run ends in the middle of the records' time span, usually within a batch.
+    """
+    records, target = _topics(spark, data_dir), fresh_folder(spark, "lake-land-restart")
+    middle = records.agg(F.timestamp_micros(F.floor(
+        (F.unix_micros(F.min("timestamp")) + F.unix_micros(F.max("timestamp"))) / 2))).first()[0]
+    if middle is not None:
+        landing.land_missing(spark, records, load_time_literal(), target, until=F.lit(middle))
+    landing.land_missing(spark, records, load_time_literal(), target)
+    return landing.landing_report(records, landing.stored_records(spark, target))
+
+
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodable records per topic, counted by a stream over the records."""
     root = fresh_folder(spark, "topic-counts")

@@ -86,14 +86,14 @@ def post_enrich(decoded: DataFrame, load_time: Column) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB) of the undecodable records and of decodable records per topic.
-_REASON_SQL = ("CASE WHEN value IS NULL THEN 'null_value' WHEN NOT json_valid(value) "
+REASON_SQL = ("CASE WHEN value IS NULL THEN 'null_value' WHEN NOT json_valid(value) "
                "THEN 'not_json' WHEN json_type(value) <> 'OBJECT' THEN 'not_object' END")
 MESSAGE_QUARANTINE_SQL = f"""
 SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", reason
-FROM (SELECT *, {_REASON_SQL} AS reason FROM topic_records) WHERE reason IS NOT NULL
+FROM (SELECT *, {REASON_SQL} AS reason FROM topic_records) WHERE reason IS NOT NULL
 """
 DECODABLE_PER_TOPIC_SQL = f"""
-SELECT topic, count(*) AS count FROM topic_records WHERE ({_REASON_SQL}) IS NULL GROUP BY topic
+SELECT topic, count(*) AS count FROM topic_records WHERE ({REASON_SQL}) IS NULL GROUP BY topic
 """
 
 
@@ -101,7 +101,7 @@ def _duck_decoded() -> str:
     fields = ", ".join(f"{V.duck_json_read('value', '$.' + n, t.simpleString())} AS {n}"
                        for n, t in MESSAGE_COLUMNS)
     return (f"SELECT topic, \"partition\", \"offset\", CAST(\"timestamp\" AS TIMESTAMP) AS "
-            f"\"timestamp\", {fields} FROM (SELECT * FROM topic_records WHERE ({_REASON_SQL}) "
+            f"\"timestamp\", {fields} FROM (SELECT * FROM topic_records WHERE ({REASON_SQL}) "
             f"IS NULL AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END)")
 
 

@@ -75,10 +75,6 @@ def publish_rows(guarded: DataFrame) -> DataFrame:
         "run_id", "fetched_at", "reason")
 
 
-# Tasks that share the writing of one topic.
-TOPIC_SALTS = 8
-
-
 @dataclass
 class IngestOutput:
     records: str
@@ -93,12 +89,12 @@ def hourly_ingest(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
     ``<target>/kind=records/topic_folder=<topic>`` and rejected listings,
     with their reason, under ``<target>/kind=quarantine``.  The exact topic
     stays a data column; the folder name is only a layout, since partition
-    values lose '' and leading zeros on the way back.  Rows are dealt out by
-    kind, topic and one of a few salts: a topic lands in few files, and the
-    largest one is still written by several tasks.
+    values lose '' and leading zeros on the way back.  Rows are gathered by
+    kind and topic, so a topic lands in few files; Spark splits a topic that
+    is too large for one task.
     """
     out = publish_rows(guarded_belonging(listings, dag_runs))
-    (out.repartition(KIND, TOPIC_FOLDER, F.pmod(F.xxhash64("listing_id"), F.lit(TOPIC_SALTS)))
+    (out.hint("rebalance", F.col(KIND), F.col(TOPIC_FOLDER))
      .sortWithinPartitions(KIND, TOPIC_FOLDER, "listing_id", "pos")
      .write.mode("append").option("compression", "zstd")
      .partitionBy(KIND, TOPIC_FOLDER).parquet(target))
@@ -177,16 +173,19 @@ def land_topic_records(records: DataFrame, load_time: F.Column, target: str,
     return f"{target}/{KIND}=lake"
 
 
-def landing_rows(records: DataFrame, load_time: F.Column) -> DataFrame:
-    """Lake rows of decodable records and quarantine rows of the others, tagged by ``kind``."""
+def landing_rows(records: DataFrame, load_time: F.Column, *keep: str) -> DataFrame:
+    """Lake rows of decodable records and quarantine rows of the others, tagged by ``kind``.
+
+    ``keep`` names columns of ``records`` that every row takes along.
+    """
     parsed = with_parsed_value(records)
     fields = [(n, f"variant_get({MSG}, '$.{n}')", t.simpleString()) for n, t in MESSAGE_COLUMNS]
-    typed = read_typed(parsed, fields, [*POSITION, "reason"])
+    typed = read_typed(parsed, fields, [*POSITION, *keep, "reason"])
     decodable = F.col("reason").isNull()
-    stored = enrich_for_storage(typed, load_time, "reason")
+    stored = enrich_for_storage(typed, load_time, *keep, "reason")
     lake = [F.when(decodable, F.col(n)).alias(n) for n in LAKE_NAMES]
     return stored.select(F.when(decodable, "lake").otherwise("quarantine").alias(KIND),
-                         "source_topic", "source_partition", "source_offset", *lake, "reason")
+                         "source_topic", "source_partition", "source_offset", *lake, *keep, "reason")
 
 
 # Expected-result SQL (DuckDB) of the ingest: belonging listings, their records and reports.

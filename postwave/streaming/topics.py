@@ -4,13 +4,13 @@ Topic records arrive as Parquet files of a message log.  Landing decodes and
 enriches each micro-batch and writes the lake rows and the quarantined
 records together, idempotently under the batch id.  The running count per topic is a
 stateful streaming aggregation whose updated rows are written per batch; the
-latest row per topic is the current count.  Repeat sightings are dropped
-within fixed spans of event time, in each batch and again when reading.
+latest row per topic is the current count.  Repeat sightings are joined into
+sessions of event time, in each batch and again when reading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ LANDED_SCHEMA = T.StructType(
     + [T.StructField(n, t) for n, t in LAKE_COLUMNS])
 
 SIGHTING = ("topic", "URL", "USER_NAME", "TS")
-# Sightings of a post within one such span of event time count once.
+# A sighting less than so many hours after the one before it is a repeat.
 DEDUP_HOURS = 6
 
 
@@ -81,32 +81,47 @@ def topic_counts_until_done(spark: SparkSession, topic_stream: DataFrame, target
     return current_counts(spark, target, "topic")
 
 
-def first_sightings(sightings: DataFrame, hours: int = DEDUP_HOURS) -> DataFrame:
-    """The earliest sighting of each (topic, URL, USER_NAME, TS) in each span of ``hours``.
+def as_sessions(sightings: DataFrame) -> DataFrame:
+    """Every sighting as a session of its own, which ``merge_sessions`` joins with its repeats."""
+    return sightings.withColumn("last_seen", F.col("timestamp")).withColumn(
+        "sightings", F.lit(1).cast("bigint"))
 
-    Spans are counted from midnight UTC on 1 January 1970.  Applying it to parts first, and
-    then to what they keep, gives the same rows.
+
+def merge_sessions(sessions: DataFrame, hours: float = DEDUP_HOURS) -> DataFrame:
+    """Join the sessions of a post that lie less than ``hours`` apart.
+
+    A session keeps the columns of its earliest sighting; ``last_seen`` is the time of its last
+    one and ``sightings`` their number.  Merging parts first, and then what they keep, gives the
+    same sessions as merging everything at once.
     """
+    before = (Window.partitionBy(*SIGHTING).orderBy("timestamp", "partition", "offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.unix_micros(F.max("last_seen").over(before)) + int(hours * 3_600_000_000)
+    first = F.coalesce(F.unix_micros("timestamp") >= reach, F.lit(True))
+    here = Window.partitionBy(*SIGHTING).orderBy("timestamp", "partition", "offset")
     order = ["timestamp", "partition", "offset"]
-    rest = [c for c in sightings.columns if c not in (*SIGHTING, *order)]
-    span = F.floor(F.unix_seconds("timestamp") / (hours * 3600)).alias("_span")
-    return (sightings.groupBy(*SIGHTING, span)
-            .agg(F.min(F.struct(*order, *rest)).alias("_first"))
-            .select(*SIGHTING, "_first.*").select(sightings.columns))
+    rest = [c for c in sessions.columns if c not in (*SIGHTING, *order, "last_seen", "sightings")]
+    return (sessions.withColumn("_first", first.cast("int"))
+            .withColumn("_session", F.sum("_first").over(here))
+            .groupBy(*SIGHTING, "_session")
+            .agg(F.min_by(F.struct(*order, *rest), F.struct(*order)).alias("_kept"),
+                 F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings"))
+            .select(*SIGHTING, "_kept.*", "last_seen", "sightings").select(sessions.columns))
 
 
 def first_sightings_until_done(spark: SparkSession, topic_stream: DataFrame, target: str,
-                               checkpoint: str, hours: int = DEDUP_HOURS) -> DataFrame:
-    """Store each batch's first sightings; return the first ones over all stored batches.
+                               checkpoint: str, hours: float = DEDUP_HOURS) -> DataFrame:
+    """The first sighting of each post, without repeats that follow another within ``hours``.
 
-    No state is kept between batches, so neither their size nor late records change the
-    result, and no record is dropped for being late.
+    A post that is seen again after a longer pause counts anew.  Every batch stores its own
+    sessions and reading merges them, so the result doesn't depend on how the records were
+    batched, and none is dropped for being late.  No state is kept between batches.
     """
-    decoded = decode_fields(with_parsed_value(topic_stream), *POSITION)
+    sightings = as_sessions(decode_fields(with_parsed_value(topic_stream), *POSITION))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(first_sightings(batch, hours), batch_id, target)
+        write_batch(merge_sessions(batch, hours), batch_id, target)
 
-    run_available(decoded.writeStream.foreachBatch(store)
+    run_available(sightings.writeStream.foreachBatch(store)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return first_sightings(read_batches(spark, target, decoded.schema).drop(BATCH), hours)
+    return merge_sessions(read_batches(spark, target, sightings.schema).drop(BATCH), hours)

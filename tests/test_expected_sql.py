@@ -7,8 +7,8 @@ import pytest
 from oracle import assert_same, duck
 from postwave import jobs
 from postwave.operators import listings as listing_ops
-from postwave.operators import documents, messages, newest, search, stats
-from postwave.plans import ingest, refresh, staging, strict
+from postwave.operators import documents, fetches, messages, newest, search, stats
+from postwave.plans import ingest, landing, refresh, staging, strict
 from postwave.sources import lake, listings
 
 EXPECTED = {
@@ -48,6 +48,9 @@ EXPECTED = {
     "lake_rebuild_by_day": stats.LAKE_BY_DAY_SQL,
     "search_document_load": documents.CURRENT_DOCUMENTS_SQL,
     "search_request_log": search.SEARCH_REQUEST_LOG_SQL,
+    "fetch_gap_report": fetches.FETCH_GAP_REPORT_SQL,
+    "post_score_growth": fetches.POST_SCORE_GROWTH_SQL,
+    "lake_land_restart_report": landing.LANDING_REPORT_SQL,
     "strict_ingest": strict.STRICT_INGEST_SQL,
 }
 

@@ -108,25 +108,49 @@ def test_stream_posts_per_day_equals_batch(spark, odd, tmp_path):
     assert rows(got) == rows(posts_per_day(lake_scan(spark, paths)))
 
 
-def test_first_sightings_do_not_depend_on_batches(spark, tmp_path):
-    # Made-up topic records: one post seen late, twice in one span of six hours and once in
-    # the next span; another post seen once.
+def made_up_sightings(path: str) -> None:
+    """Made-up topic records of one post seen in four sessions, one late, and of another post."""
     msg = '{"TS": 1, "URL": "u1", "USER_NAME": "a"}'
     other = '{"TS": 2, "URL": "u2", "USER_NAME": "b"}'
-    times = ["2024-11-03 13:00", "2024-11-01 07:00", "2024-11-01 11:59", "2024-11-01 12:00",
-             "2024-11-01 07:00", "2024-11-01 06:30"]
+    times = ["2024-11-03 13:00", "2024-11-01 07:00", "2024-11-01 11:59", "2024-11-01 17:58",
+             "2024-11-01 07:00", "2024-11-01 06:30", "2024-11-01 23:58", "2024-11-02 11:00"]
     frame = pd.DataFrame({
-        "topic": "t", "partition": 0, "offset": range(6), "key": "data",
-        "value": [msg, msg, msg, msg, other, msg],
+        "topic": "t", "partition": 0, "offset": range(8), "key": "data",
+        "value": [msg, msg, msg, msg, other, msg, msg, msg],
         "timestamp": [pd.Timestamp(t, tz="UTC") for t in times]}).astype({"partition": "int32"})
+    pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), path, coerce_timestamps="us")
+
+
+def test_first_sightings_do_not_depend_on_batches(spark, tmp_path):
     src = str(tmp_path / "all.parquet")
-    pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), src, coerce_timestamps="us")
+    made_up_sightings(src)
     found = []
-    for parts in (1, 6):
+    for parts in (1, 3, 8):
         folder = str(tmp_path / f"in{parts}")
         release(split_into_files(src, folder, parts))
         stream = file_stream(spark, folder, schema_of(spark, src), "*.parquet", 1)
         found.append(rows(first_sightings_until_done(
             spark, stream, str(tmp_path / f"out{parts}"), str(tmp_path / f"ck{parts}"))
-            .select("offset")))
-    assert found[0] == found[1] == [(0,), (3,), (4,), (5,)]
+            .select("offset", "sightings")))
+    # The session from 06:30 goes on until 17:58; exactly six hours later a new one begins.
+    assert found[0] == found[1] == found[2] == [(0, 1), (4, 1), (5, 4), (6, 1), (7, 1)]
+
+
+def test_no_kept_sighting_follows_another_within_six_hours(spark, odd, tmp_path):
+    src = f"{odd}/topic_records.parquet"
+    release(split_into_files(src, str(tmp_path / "in"), 5))
+    stream = file_stream(spark, str(tmp_path / "in"), schema_of(spark, src), "*.parquet", 1)
+    kept = first_sightings_until_done(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    seen = {}
+    for r in message_decode(spark.read.parquet(src)).collect():
+        seen.setdefault((r.topic, r.URL, r.USER_NAME, r.TS), []).append(r.timestamp)
+    want = {}
+    for post, times in seen.items():
+        times.sort()
+        starts = [t for t, last in zip(times, [None, *times])
+                  if last is None or (t - last).total_seconds() >= 6 * 3600]
+        want[post] = starts
+    got = {}
+    for r in kept.orderBy("timestamp").collect():
+        got.setdefault((r.topic, r.URL, r.USER_NAME, r.TS), []).append(r.timestamp)
+    assert got == want

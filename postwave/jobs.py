@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.functions.times import day_bucket as bucket
-from postwave.operators import documents, fetches
+from postwave.operators import activity, documents, fetches
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, search, stats
-from postwave.plans import ingest, landing, refresh, staging, strict, tables
+from postwave.plans import (incremental, ingest, landing, refresh, search_store, staging, strict,
+                            tables)
 from postwave.schemas import LAKE_NAMES, TOPIC_TABLE
 from postwave.session import fresh_folder, reliable_checkpoint
 from postwave.sources import listings as listing_src
@@ -27,6 +28,7 @@ from postwave.sources.lake import lake_scan as scan_lake
 from postwave.sources.tables import read_table, table_path
 from postwave.streaming.ingest import listing_ingest_until_done
 from postwave.streaming.lake import posts_per_day_until_done
+from postwave.streaming.leaders import leading_authors_until_done
 from postwave.streaming.runner import file_stream
 from postwave.streaming.topics import (first_sightings_until_done, land_topics_until_done,
                                        landed_rows, topic_counts_until_done)
@@ -40,6 +42,12 @@ def lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lake(spark, lake_folders(data_dir))
 
 
+def newest_day(posts: DataFrame) -> F.Column:
+    """Whether a row was loaded on the latest load day of ``posts``; false without a load day."""
+    latest = posts.agg(F.max(bucket("ETL_DATE"))).first()[0]
+    return F.coalesce(bucket("ETL_DATE") == latest, F.lit(False))
+
+
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lake row, conformed to the 14 declared lake columns."""
     return lake(spark, data_dir)
@@ -106,6 +114,13 @@ def approx_distinct_authors_per_day(spark: SparkSession, data_dir: str) -> DataF
     return stats.approx_distinct_authors_per_day(lake(spark, data_dir))
 
 
+def approx_active_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of each topic's authors and posts in the week and month up to each load day."""
+    folder = fresh_folder(spark, "daily-sketches")
+    activity.daily_sketches(lake(spark, data_dir)).write.parquet(folder)
+    return activity.active_by_period(spark.read.parquet(folder))
+
+
 def sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (TOPIC, URL, USER_NAME, TS) with its number of sightings."""
     return stats.sighting_dedup(lake(spark, data_dir))
@@ -257,11 +272,21 @@ def post_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_ops.post_enrich(message_decode(spark, data_dir), load_time_literal())
 
 
+def _index_folder(spark: SparkSession, data_dir: str) -> str:
+    return search_store.lake_index(spark, lake(spark, data_dir), lake_folders(data_dir))
+
+
 def search_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the term table of the lake; return it read back."""
-    folder = fresh_folder(spark, "search-index")
-    search.store_index(search.search_index(lake(spark, data_dir)), folder)
-    return search.load_index(spark, folder)
+    """The stored term table of the lake, built if none fits the lake's files; read back."""
+    return search_store.read_index(spark, _index_folder(spark, data_dir))
+
+
+def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of all earlier posts brought up to date with the newest load day's."""
+    posts, folder = lake(spark, data_dir), fresh_folder(spark, "search-index-update")
+    newest = newest_day(posts)
+    search_store.store_segment(search.search_index(posts.where(~newest)), folder, 0)
+    return search_store.update_index(spark, posts.where(newest), folder, 1)
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,10 +294,15 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.term_document_frequency(search_index_load(spark, data_dir))
 
 
+def _asked_index(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    return search_store.read_index(spark, _index_folder(spark, data_dir),
+                                   search.asked_terms(requests))
+
+
 def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search request answered with its ranked top-k posts."""
     requests = read_table(spark, data_dir, "search_requests")
-    return search.post_search(requests, search_index_load(spark, data_dir))
+    return search.post_search(requests, _asked_index(spark, data_dir, requests))
 
 
 def search_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +315,7 @@ def search_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search request: whether it has terms, and its matches before the cut to k."""
     requests = read_table(spark, data_dir, "search_requests")
-    return search.search_request_log(requests, search_index_load(spark, data_dir))
+    return search.search_request_log(requests, _asked_index(spark, data_dir, requests))
 
 
 def _store(spark: SparkSession, purpose: str) -> refresh.SummaryStore:
@@ -298,6 +328,15 @@ def daily_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.daily_stats_refresh(spark, lake(spark, data_dir), _store(spark, "refresh"))
 
 
+def incremental_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two refreshes, the second from the newest load day and stored sums; all rows appended."""
+    posts, root = lake(spark, data_dir), fresh_folder(spark, "incremental-refresh")
+    newest = newest_day(posts)
+    incremental.refresh(spark, posts.where(~newest), root, 1)
+    incremental.refresh(spark, posts.where(newest), root, 2)
+    return incremental.appended_rows(spark, root)
+
+
 def summary_tables_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run's five summaries appended to plain summary tables; all their rows read back."""
     root = fresh_folder(spark, "summary-tables")
@@ -437,3 +476,10 @@ def stream_sighting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "sighting-dedup")
     return first_sightings_until_done(spark, _table_stream(spark, data_dir, "topic_records"),
                                       f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_leading_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors of at least a hundredth of a topic's messages, spotted by a stream over them."""
+    root = fresh_folder(spark, "leading-authors")
+    return leading_authors_until_done(spark, _table_stream(spark, data_dir, "topic_records"),
+                                      f"{root}/out", f"{root}/checkpoint")

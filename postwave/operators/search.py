@@ -9,7 +9,7 @@ the query, and is scored by the sum of its term frequencies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,10 @@ def search_index(lake: DataFrame) -> DataFrame:
     """(term, url, tf) over the titles and texts of posts with a URL."""
     versions = (lake.filter(F.col("URL").isNotNull())
                 .select("URL", "TITLE", "TEXT").distinct()
-                .withColumn("version", F.xxhash64("TITLE", "TEXT")))
-    # A hash names the version, so a task that runs again gives it the same name.
+                .withColumn("version", F.xxhash64(
+                    F.col("TITLE").isNull(), "TITLE", F.col("TEXT").isNull(), "TEXT")))
+    # A hash names the version, so a task that runs again gives it the same name.  It passes
+    # over nulls, which the two marks tell apart.
     words = versions.select(
         F.col("URL").alias("url"), "version",
         F.explode(F.concat(terms("TITLE"), terms("TEXT"))).alias("term"))
@@ -39,13 +41,9 @@ def search_index(lake: DataFrame) -> DataFrame:
     return per_version.groupBy("term", "url").agg(F.max("n").cast("bigint").alias("tf"))
 
 
-def store_index(index: DataFrame, folder: str) -> None:
-    """Write the term table sorted by term, so term lookups skip row groups by their min/max."""
-    index.sortWithinPartitions("term").write.mode("overwrite").parquet(folder)
-
-
-def load_index(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(INDEX_SCHEMA).parquet(folder)
+def asked_terms(requests: DataFrame) -> DataFrame:
+    """The distinct terms of all search requests."""
+    return requests.select(F.explode(terms("query")).alias("term")).distinct()
 
 
 def term_document_frequency(index: DataFrame) -> DataFrame:
@@ -81,9 +79,13 @@ def post_search(requests: DataFrame, index: DataFrame, default_k: int = DEFAULT_
 
 # Expected-result SQL (DuckDB) of the term table.
 _DUCK_TERMS = "regexp_extract_all(coalesce({c}, ''), '[\\p{{L}}\\p{{N}}]+')"
-SEARCH_INDEX_SQL = f"""
+
+
+def index_sql(lake_sql: str) -> str:
+    """DuckDB: the term table of the posts that ``lake_sql`` selects."""
+    return f"""
 WITH versions AS (
-  SELECT DISTINCT URL, TITLE, TEXT FROM ({LAKE_SCAN_SQL}) WHERE URL IS NOT NULL
+  SELECT DISTINCT URL, TITLE, TEXT FROM ({lake_sql}) WHERE URL IS NOT NULL
 ), words AS (
   SELECT URL, TITLE, TEXT, lower(unnest(list_concat({_DUCK_TERMS.format(c='TITLE')},
                                                     {_DUCK_TERMS.format(c='TEXT')}))) AS term
@@ -93,6 +95,9 @@ WITH versions AS (
 )
 SELECT term, URL AS url, max(n) AS tf FROM per_version GROUP BY term, URL
 """
+
+
+SEARCH_INDEX_SQL = index_sql(LAKE_SCAN_SQL)
 TERM_DOCUMENT_FREQUENCY_SQL = f"""
 SELECT term, count(*) AS docs, sum(tf)::BIGINT AS occurrences FROM ({SEARCH_INDEX_SQL}) GROUP BY term
 """

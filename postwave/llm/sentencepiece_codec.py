@@ -30,8 +30,6 @@ IDS_AT_ONCE = 1 << 19
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_TEXT = " ⁇ "
 
-_word = re.compile(" +[^ ]*").findall
-
 
 class PieceCodec:
     """Encodes and decodes with a byte-fallback BPE model, given as the model file's bytes.
@@ -50,6 +48,7 @@ class PieceCodec:
                 or BYTE not in kinds or USER_DEFINED in kinds):
             raise ValueError("only BPE models with byte fallback and no normalisation are covered")
         self._read_pieces(proto.pieces)
+        self.words_of = re.compile(self._word_pattern(proto.pieces)).findall
         self._forget()
 
     def _read_pieces(self, pieces) -> None:
@@ -96,6 +95,22 @@ class PieceCodec:
         self.shown_length = np.array([len(x) for x in shown], np.int64)
         self.shown_start = starts_of(self.shown_length)
 
+    def _word_pattern(self, pieces) -> str:
+        """A pattern for words, each with its leading spaces.
+
+        If all pieces of spaces score the same, a run of spaces merges from its left, into pieces
+        of the longest kind where these can be reached.  Those far from the run's end are cut off
+        as words, so that a long run takes no more rounds than a short one.
+        """
+        runs = {len(p.piece): (i, p.score) for i, p in enumerate(pieces)
+                if p.type == NORMAL and len(p.piece) > 1 and not p.piece.strip(SPACE)}
+        longest = max(runs, default=0)
+        if longest and len({score for _, score in runs.values()}) == 1:
+            ids, _ = self.merge([" " * (2 * longest)])
+            if ids.tolist() == [runs[longest][0]] * 2:
+                return f" {{{longest}}}(?= {{{longest + 1}}})| +[^ ]*"
+        return " +[^ ]*"
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.pool = np.zeros(0, np.int32)
@@ -104,7 +119,7 @@ class PieceCodec:
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
-        split = [_word(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        split = [self.words_of(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         if len(self.known) > WORDS_KEPT:
             self._forget()
         new = list({w for words in split for w in words if w not in self.known})
@@ -165,6 +180,7 @@ class PieceCodec:
             step = np.arange(len(hit))
             hit = hit[(step - np.maximum.accumulate(np.where(run, step, 0))) % 2 == 0]
             state, better = self._merged(hit, symbol, group, place, rank, piece, best)
+            better = np.concatenate([better, self._sooner(hit, symbol, group, piece, best)])
             if len(better):
                 # A merge made a pair at least as good, which comes before the next merges.
                 leftmost = np.concatenate([[True], np.diff(group[hit]) != 0])
@@ -176,6 +192,13 @@ class PieceCodec:
         order = np.argsort(place)
         return self._with_bytes(symbol[order], place[order], codes, owner, len(words))
 
+    def _sooner(self, hit, symbol, group, piece, best):
+        """The groups where a merge makes a good pair with a symbol that the next merge takes."""
+        near = hit[:-1][np.diff(hit) == 2]
+        near = near[group[near] == group[near + 2]]
+        found, _ = self._pairs(piece[near], symbol[near + 2])
+        return group[near[found <= best[near]]]
+
     def _merged(self, hit, symbol, group, place, rank, piece, best):
         """The state after merging the pairs at ``hit``, and the groups that got a better pair."""
         keep = np.ones(len(symbol), bool)

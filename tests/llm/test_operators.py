@@ -20,7 +20,7 @@ from postwave.llm.mixing import mix_sources, mixed_documents
 from postwave.llm.quality import learn_quality, score_quality
 from postwave.llm.resharding import (cheapest_transfers, equal_capacities, reshard,
                                      rewrite_shards)
-from postwave.llm.sentencepiece_codec import decode_documents, encode_documents
+from postwave.llm.sentencepiece_codec import PieceCodec, decode_documents, encode_documents
 from postwave.llm.simhash import near_duplicate_groups, simhash, without_near_duplicates
 from postwave.llm.threshold_search import scaled_vectors, top_k
 from postwave.llm.web_archives import arc_records, convert_to_warc, key_of_record_id, read_warc
@@ -75,6 +75,20 @@ def test_piece_ids_equal_the_library(docs, empty):
     assert encode_documents(empty, model).count() == 0
 
 
+def test_piece_ids_of_runs_equal_the_library():
+    model = piece_model()
+    library = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    r = random.Random(8)
+    texts = [pad.format(ch * n) for ch in " \t\n.-=*#0aeétx日" for n in range(1, 301)
+             for pad in ("{}", "word{}next")]
+    texts += ["".join(r.choice([" ", "  ", "a", "the", "=", "\n", "é", "    "])
+                      for _ in range(r.randrange(60))) for _ in range(3000)]
+    texts.append("x" + " " * 100_000 + "y")
+    ids, lengths = PieceCodec(model).encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == library.encode(texts)
+
+
 def test_mix_reaches_its_targets(docs, empty):
     rows = mix_sources(docs, block_words=16).collect()
     assert len(rows) == docs.count()

@@ -15,7 +15,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strong sub sup time tt u var wbr img".split())
 RAW = frozenset(("script", "style", "title", "textarea", "noscript", "iframe", "xmp"))
-# Elements and whole class, id or role names of menus, notices, adverts, forms and reader comments.
+# Elements, and words in class, id or role names, of menus, notices, adverts, forms and comments.
 CHROME_TAGS = frozenset("head nav footer aside form button select dialog menu template svg "
                         "object canvas audio video".split()) | RAW
 CHROME_WORDS = frozenset(
@@ -23,6 +23,9 @@ CHROME_WORDS = frozenset(
     "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
     "notice popup promo related respond search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+# Names with such a word tell of a page's state or of the article, as no-sidebar does.
+STATE_WORDS = frozenset("no not has have with without open closed is are body content entry post "
+                        "article main page layout".split())
 ARTICLE_WORDS = frozenset(("main", "article", "articlebody"))
 # Why an element is hidden: an article may still be found in one hidden only by its name.
 BY_NAME, BY_TAG = 1, 2
@@ -49,6 +52,12 @@ class Node:
         return self.children[key]
 
 
+def _is_chrome(name: str) -> bool:
+    """Whether a class, id or role name is that of a menu, notice, advert, form or comment."""
+    words = _words(name)
+    return not CHROME_WORDS.isdisjoint(words) and STATE_WORDS.isdisjoint(words)
+
+
 def _close(stack: list, names: set | frozenset, stops: set | frozenset) -> None:
     for i in range(len(stack) - 1, 0, -1):
         if stack[i][0] in names:
@@ -63,9 +72,9 @@ def read_page(html: str) -> tuple[Node, list[tuple[Node, str]]]:
 
     Text inside menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and comments is left out.  A name never hides the page's first article, whether it is the
-    article's own or that of an element around it.  A stretch has single spaces and none at its ends.  Broken
-    markup is read the way browsers do: paragraphs and list items close each other, and a tag
-    cut off at the end of the page is dropped.
+    article's own or that of an element around it, nor words within a line.  A stretch has single
+    spaces and none at its ends.  Broken markup is read the way browsers do: paragraphs and list
+    items close each other, and a tag cut off at the end of the page is dropped.
     """
     root = Node("page", False)
     stack = [("", root, 0)]
@@ -116,7 +125,8 @@ def read_page(html: str) -> tuple[Node, list[tuple[Node, str]]]:
             inside = node.article
             if name in CHROME_TAGS or not inside and name == "header":
                 hidden = BY_TAG
-            elif not CHROME_WORDS.isdisjoint(names) or not inside and "header" in names:
+            elif name not in INLINE and (any(map(_is_chrome, names))
+                                         or not inside and "header" in names):
                 # An article within another one is a reader's comment.
                 whole = (name in ("html", "body", "main") or starts and not found
                          or name == "article" and all(s[0] != "article" for s in stack))

@@ -16,8 +16,9 @@ from postwave.llm.components import connected_components
 from postwave.llm.html_outline import match_trees, read_page
 from postwave.llm.jobs import piece_model
 from postwave.llm.language_id import identify_languages, learn_languages
+from postwave.llm.linear import linear
 from postwave.llm.mixing import mix_sources, mixed_documents
-from postwave.llm.quality import learn_quality, score_quality
+from postwave.llm.quality import content_view, learn_quality, score_quality
 from postwave.llm.resharding import (cheapest_transfers, equal_capacities, reshard,
                                      rewrite_shards)
 from postwave.llm.sentencepiece_codec import PieceCodec, decode_documents, encode_documents
@@ -223,6 +224,35 @@ def test_quality_tells_junk_from_prose(spark, docs, empty):
     assert score_quality(docs, model).where("quality_score is null").count() == 0
 
 
+def test_quality_finds_a_rare_kind_of_junk(spark):
+    # Made-up documents: symbols mark the labelled junk; twelve of 10,000 documents are full of
+    # tildes, which no labelled document holds, and most of these come from a bad source.
+    r = random.Random(3)
+    rows, labels = [], []
+    for i in range(10_000):
+        bad_source, rare = i % 5 == 0, i % 833 == 0
+        source = "spam" if bad_source or rare and i % 3 else f"s{i % 7}"
+        words = [r.choice(ENGLISH) for _ in range(r.randrange(20, 60))]
+        text = " ~~~~ ".join(words) if rare else " %% # ".join(words) if source == "spam" else " ".join(words)
+        rows.append((i, text, "en", source, len(text)))
+        if i % 4 == 1 and not rare:
+            labels.append((i, int(source != "spam")))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, n_chars int")
+    model = learn_quality(docs, spark.createDataFrame(labels, "doc_id int, quality int"))
+    # The content classifier has learned the kind from the other one.
+    assert (linear(content_view([t for _, t, *_ in rows if "~~" in t]), model.content) < 0).all()
+    clean = docs.where("source <> 'spam' and text not like '%~~%'")
+    assert score_quality(clean, model).where("quality_score < 0.5").count() == 0
+
+
+def test_quality_with_clashing_columns(docs):
+    clash = docs.select("*", F.lit("x").alias("_size"), F.lit("y").alias("score"), F.lit(1).alias("in0"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    scored = score_quality(clash, learn_quality(clash, labels))
+    assert scored.columns == [*clash.columns, "quality_score"]
+    assert scored.where("_size = 'x' and score = 'y' and in0 = 1").count() == docs.count()
+
+
 def test_resharding_moves_the_fewest_bytes(docs, empty):
     sizes, room = [100, 40, 10, 0], equal_capacities(150, 4)
     flow = cheapest_transfers(sizes, room)

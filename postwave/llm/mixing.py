@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwave.llm.columns import set_aside
 from postwave.llm.running_totals import with_running_total
 from postwave.session import reliable_checkpoint
 
@@ -173,14 +174,13 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """
     copies = (mix_sources(docs, **settings).where("taken > 0")
               .groupBy("doc_id", "text_hash", "source")
-              .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-              .where("_copies > 0")
-              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                      F.col("source").alias("_source"), "_copies"))
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    single = keyed.dropDuplicates(["doc_id", "_text_hash", "source"])
-    same = (single["doc_id"].eqNullSafe(copies["_id"]) & (single["_text_hash"] == copies["_hash"])
-            & single["source"].eqNullSafe(copies["_source"]))
+              .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+              .where("copies > 0")
+              .withColumnsRenamed({"doc_id": "id", "text_hash": "hash", "source": "from"}))
+    renamed, inside, back = set_aside(docs)
+    key = {"id": inside["doc_id"], "hash": "text_hash", "from": inside["source"]}
+    single = renamed.withColumn("text_hash", F.xxhash64(inside["text"])).dropDuplicates(
+        list(key.values()))
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in key.items()]
     return (single.join(copies, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*back))

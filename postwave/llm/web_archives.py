@@ -38,8 +38,9 @@ def arc_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         end = archive.find(b"\n", at)
         if end < 0:
             return
-        line = archive[at:end].strip()
-        if not line:
+        # An empty address leaves the line with a space at its start.
+        line = archive[at:end].rstrip(b"\r\n")
+        if not line.strip():
             at = end + 1
             continue
         size = line.rpartition(b" ")[2]

@@ -253,6 +253,22 @@ def test_quality_with_clashing_columns(docs):
     assert scored.where("_size = 'x' and score = 'y' and in0 = 1").count() == docs.count()
 
 
+def test_mixed_documents_keep_clashing_columns(docs):
+    names = ["_id", "_copy", "_copies", "copies", "text_hash", "in0"]
+    clash = docs.where("doc_id <> 904").select("*", *[F.lit(n).alias(n) for n in names])
+    mixed = mixed_documents(clash, block_words=16)
+    assert mixed.columns == clash.columns and mixed.count() > 0
+    assert mixed.where(" or ".join(f"{n} <> '{n}'" for n in names)).count() == 0
+
+
+def test_archived_page_without_an_address():
+    body = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    archive = b" 0.0.0.0 20240101000000 text/html %d\n%s\n" % (len(body), body)
+    (header, content), = arc_records(archive)
+    assert (header["URL"], header["IP-address"], header["Archive-date"]) == (
+        "", "0.0.0.0", "20240101000000") and content == body
+
+
 def test_resharding_moves_the_fewest_bytes(docs, empty):
     sizes, room = [100, 40, 10, 0], equal_capacities(150, 4)
     flow = cheapest_transfers(sizes, room)

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.functions.times import day_bucket as bucket
-from postwave.operators import activity, documents, fetches
+from postwave.operators import activity, communities, documents, fetches
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
-from postwave.operators import newest, search, stats
+from postwave.operators import newest, recovery, search, stats, trends
 from postwave.plans import (incremental, ingest, landing, refresh, search_store, staging, strict,
-                            tables)
+                            tables, takedown)
 from postwave.schemas import LAKE_NAMES, TOPIC_TABLE
 from postwave.session import fresh_folder, reliable_checkpoint
 from postwave.sources import listings as listing_src
@@ -146,6 +146,22 @@ def lake_rebuild_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_by_day(spark, lake(spark, data_dir), fresh_folder(spark, "lake-by-day"))
 
 
+def lake_takedown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake rewritten without posts that their authors have deleted; the new folder read back."""
+    return takedown.rewrite_without_deleted(spark, lake(spark, data_dir),
+                                            fresh_folder(spark, "lake-takedown"))
+
+
+def community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of communities that share authors, with their similarity."""
+    return communities.community_overlap(lake(spark, data_dir))
+
+
+def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms of each topic and load day that grew most against the week before."""
+    return trends.trending_terms(lake(spark, data_dir))
+
+
 def load_time_literal() -> F.Column:
     return F.lit(LOAD_TIME).cast("timestamp")
 
@@ -203,6 +219,11 @@ def keyword_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.keyword_newest(_listings(spark, data_dir), _runs(spark, data_dir))
 
 
+def quarantine_recover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good posts of rejected listings that no valid listing holds."""
+    return recovery.quarantine_recover(_listings(spark, data_dir))
+
+
 def fetch_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing: posts that are new since the keyword's last one, and probable gaps."""
     return fetches.fetch_gap_report(_listings(spark, data_dir))

@@ -22,7 +22,7 @@ CHILD = "_child"
 REASONS = ("no_response", "null_body", "not_json", "no_children", "bad_child")
 
 
-def _bad_child(c: str) -> str:
+def bad_child(c: str) -> str:
     """SQL: true when child ``c`` is not a complete, well-typed post."""
     data = f"variant_get({c}, '$.data')"
     missing = " OR ".join(f"{V.field(data, k)} IS NULL" for k in REQUIRED_CHILD_KEYS)
@@ -39,7 +39,7 @@ def guard_reason() -> str:
             f"WHEN is_variant_null({DOC}) THEN 'null_body' "
             f"WHEN {DOC} IS NULL THEN 'not_json' "
             f"WHEN {CHILDREN} IS NULL THEN 'no_children' "
-            f"WHEN exists({CHILDREN}, c -> {_bad_child('c')}) THEN 'bad_child' END")
+            f"WHEN exists({CHILDREN}, c -> {bad_child('c')}) THEN 'bad_child' END")
 
 
 def with_guard(parsed: DataFrame) -> DataFrame:
@@ -155,16 +155,21 @@ def message_encode(listings: DataFrame) -> DataFrame:
     return encode_messages(project_posts(with_guard(parse_listings(listings)), "keyword"))
 
 
-def _duck_children_sql() -> str:
-    """DuckDB: listings with their valid-JSON body, children list and rejection reason."""
-    child = "c"
+def duck_good_child(child: str) -> str:
+    """DuckDB: whether ``child`` is a complete, well-typed post."""
     present = " AND ".join(f"json_type({child}, '$.data.{k}') IS NOT NULL"
                            for k in REQUIRED_CHILD_KEYS)
-    good = (f"coalesce(json_type({child}, '$.data') = 'OBJECT' AND {present} AND "
+    return (f"coalesce(json_type({child}, '$.data') = 'OBJECT' AND {present} AND "
             f"json_type({child}, '$.data.title') = 'VARCHAR' AND "
             f"json_type({child}, '$.data.selftext') = 'VARCHAR' AND "
             f"{V.duck_numeric_like(child, '$.data.score')} AND "
             f"{V.duck_numeric_like(child, '$.data.upvote_ratio')}, false)")
+
+
+def _duck_children_sql() -> str:
+    """DuckDB: listings with their valid-JSON body, children list and rejection reason."""
+    child = "c"
+    good = duck_good_child(child)
     return f"""
 SELECT *, CASE WHEN body IS NULL THEN 'no_response' WHEN j IS NULL THEN 'not_json'
                WHEN json_type(j) = 'NULL' THEN 'null_body' WHEN children IS NULL THEN 'no_children'
@@ -184,7 +189,7 @@ FROM (SELECT *, unnest(children) AS c, generate_subscripts(children, 1) AS pos
 """
 
 
-def _duck_message_fields() -> str:
+def duck_message_fields() -> str:
     types = dict(MESSAGE_COLUMNS)
     cols = []
     for key, name in CHILD_FIELDS:
@@ -216,7 +221,7 @@ SELECT listing_id, pos, {V.duck_json_read('c', '$.data.score', 'double')} AS SCO
 FROM ({DUCK_CHILD_ROWS_SQL})
 """
 POST_PROJECT_ROWS_SQL = f"""
-SELECT listing_id, run_id, keyword, fetched_at, pos, {_duck_message_fields()}
+SELECT listing_id, run_id, keyword, fetched_at, pos, {duck_message_fields()}
 FROM ({DUCK_CHILD_ROWS_SQL}) WHERE reason IS NULL
 """
 POST_PROJECT_SQL = f"SELECT * EXCLUDE (run_id, keyword, fetched_at) FROM ({POST_PROJECT_ROWS_SQL})"

@@ -78,7 +78,7 @@ def post_search(requests: DataFrame, index: DataFrame, default_k: int = DEFAULT_
 
 
 # Expected-result SQL (DuckDB) of the term table.
-_DUCK_TERMS = "regexp_extract_all(coalesce({c}, ''), '[\\p{{L}}\\p{{N}}]+')"
+DUCK_TERMS = "regexp_extract_all(coalesce({c}, ''), '[\\p{{L}}\\p{{N}}]+')"
 
 
 def index_sql(lake_sql: str) -> str:
@@ -87,8 +87,8 @@ def index_sql(lake_sql: str) -> str:
 WITH versions AS (
   SELECT DISTINCT URL, TITLE, TEXT FROM ({lake_sql}) WHERE URL IS NOT NULL
 ), words AS (
-  SELECT URL, TITLE, TEXT, lower(unnest(list_concat({_DUCK_TERMS.format(c='TITLE')},
-                                                    {_DUCK_TERMS.format(c='TEXT')}))) AS term
+  SELECT URL, TITLE, TEXT, lower(unnest(list_concat({DUCK_TERMS.format(c='TITLE')},
+                                                    {DUCK_TERMS.format(c='TEXT')}))) AS term
   FROM versions
 ), per_version AS (
   SELECT URL, TITLE, TEXT, term, count(*) AS n FROM words GROUP BY ALL
@@ -105,7 +105,7 @@ POST_SEARCH_SQL = f"""
 WITH idx AS ({SEARCH_INDEX_SQL}),
 req AS (
   SELECT request_id, coalesce(k, {DEFAULT_K}) AS k_eff,
-         list_distinct(list_transform({_DUCK_TERMS.format(c='query')}, lambda x: lower(x))) AS qterms
+         list_distinct(list_transform({DUCK_TERMS.format(c='query')}, lambda x: lower(x))) AS qterms
   FROM search_requests
 ), req_terms AS (
   SELECT request_id, k_eff, len(qterms) AS nterms, unnest(qterms) AS term
@@ -141,7 +141,7 @@ def search_request_log(requests: DataFrame, index: DataFrame) -> DataFrame:
 SEARCH_REQUEST_LOG_SQL = f"""
 WITH req AS (
   SELECT request_id,
-         list_distinct(list_transform({_DUCK_TERMS.format(c='query')}, lambda x: lower(x))) AS qterms
+         list_distinct(list_transform({DUCK_TERMS.format(c='query')}, lambda x: lower(x))) AS qterms
   FROM search_requests
 ), hits AS (
   SELECT request_id, url FROM (SELECT request_id, len(qterms) AS n, unnest(qterms) AS term FROM req)

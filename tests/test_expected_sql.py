@@ -7,8 +7,9 @@ import pytest
 from oracle import assert_same, duck
 from postwave import jobs
 from postwave.operators import listings as listing_ops
-from postwave.operators import documents, fetches, messages, newest, search, stats
-from postwave.plans import ingest, landing, refresh, staging, strict
+from postwave.operators import (communities, documents, fetches, messages, newest, recovery,
+                                search, stats, trends)
+from postwave.plans import ingest, landing, refresh, staging, strict, takedown
 from postwave.sources import lake, listings
 
 EXPECTED = {
@@ -48,6 +49,10 @@ EXPECTED = {
     "lake_rebuild_by_day": stats.LAKE_BY_DAY_SQL,
     "search_document_load": documents.CURRENT_DOCUMENTS_SQL,
     "search_request_log": search.SEARCH_REQUEST_LOG_SQL,
+    "community_overlap": communities.COMMUNITY_OVERLAP_SQL,
+    "trending_terms": trends.TRENDING_TERMS_SQL,
+    "lake_takedown": takedown.LAKE_TAKEDOWN_SQL,
+    "quarantine_recover": recovery.QUARANTINE_RECOVER_SQL,
     "fetch_gap_report": fetches.FETCH_GAP_REPORT_SQL,
     "post_score_growth": fetches.POST_SCORE_GROWTH_SQL,
     "lake_land_restart_report": landing.LANDING_REPORT_SQL,

@@ -2,7 +2,9 @@
 
 Every run of ``gram`` characters is hashed, and of every ``window`` neighbouring hashes the
 smallest is kept, the rightmost on ties.  Two texts that share a passage of at least
-``gram + window - 1`` characters are sure to share a kept hash.
+``gram + window - 1`` characters are sure to share a kept hash.  The first and last windows
+reach beyond the text, so a short text keeps several hashes as well, and texts whose first or
+last ``gram`` characters are the same always share one.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwave.llm.text_arrays import code_points, list_array, slices
+from postwave.llm.text_arrays import SLICE_CHARS, code_points, list_array, ranges
 
-# Small enough that a text of one line keeps several hashes.
-GRAM, WINDOW = 5, 4
+# Hashes of eight hex digits, about one in ten characters: shorter than the text itself.
+GRAM, WINDOW = 8, 20
 BASE = 0x9E3779B97F4A7C15
 POSITION_BITS = np.uint64(32)
 NONE = np.uint64(2**64 - 1)
@@ -57,11 +59,12 @@ def winnow(texts: Sequence[str], gram: int = GRAM, window: int = WINDOW):
     no hash.
     """
     filled = [t.ljust(gram, "\0") if t else "" for t in texts]
-    codes, lengths = code_points([t + "\0" * (gram + window) for t in filled])
-    sizes = np.maximum(lengths - (gram + window) - gram + 1, 0)
+    # The filling behind each text, and before the first, is where windows reach beyond a text.
+    codes, lengths = code_points(["\0" * window, *(t + "\0" * (gram + window) for t in filled)])
+    starts = (np.cumsum(lengths) - lengths)[1:]
+    sizes = np.maximum(lengths[1:] - (gram + window) - gram + 1, 0)
     if not sizes.sum():
         return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-    starts = np.cumsum(lengths) - lengths
     hashes = _rolling_hashes(codes, gram)
     place = np.arange(len(hashes), dtype=np.uint64)
     # Smaller hashes come first and, of equal ones, the larger position.
@@ -73,10 +76,10 @@ def winnow(texts: Sequence[str], gram: int = GRAM, window: int = WINDOW):
     least = _over_windows(keys, window, lambda a, b, _: np.minimum(
         a[:min(len(a), len(b))], b[:min(len(a), len(b))]))
 
-    windows = np.where(sizes, np.maximum(sizes - window, 0) + 1, 0)
+    windows = np.where(sizes, sizes + window - 1, 0)
     owner = np.repeat(np.arange(len(texts)), windows)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows) + starts[owner]
-    kept = least[at]
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    kept = least[at + starts[owner] - (window - 1)]
     new = np.ones(len(kept), bool)
     new[1:] = (kept[1:] != kept[:-1]) | (owner[1:] != owner[:-1])
     kept, owner = kept[new], owner[new]
@@ -86,26 +89,37 @@ def winnow(texts: Sequence[str], gram: int = GRAM, window: int = WINDOW):
             np.bincount(owner, minlength=len(texts)))
 
 
+def hex_texts(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's hashes as one string of eight lower-case hex digits each, in text order."""
+    halves = hashes.view(np.uint32).astype(">u4").view(np.uint8)
+    digits = np.frombuffer(b"0123456789abcdef", np.uint8)[
+        np.stack([halves >> 4, halves & 15], axis=1).ravel()]
+    ends = np.concatenate([[0], np.cumsum(counts * 8)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(counts), pa.py_buffer(ends), pa.py_buffer(digits))
+
+
 def with_fingerprints(docs: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = (),
                       gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """The columns ``keep`` and, for each text column, a fingerprint under the given name.
 
-    A fingerprint is a struct of two arrays in text order: ``hashes`` and ``positions`` (in
-    code points from 0).  Whole texts are read.  Equal texts have equal fingerprints; null
-    counts as empty, whose arrays are empty.  Repeated rows stay.
+    A fingerprint is a struct of two arrays in text order, ``hashes`` and ``positions`` (in
+    code points from 0), and ``digits``, the hashes as one string of eight hex digits each.
+    Whole texts are read.  Equal texts have equal fingerprints; null counts as empty, whose
+    arrays and string are empty.  Repeated rows stay.
     """
-    fields = [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("hashes", "positions")]
+    fields = [*(T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("hashes", "positions")),
+              T.StructField("digits", T.StringType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [[t or "" for t in batch.column(c).to_pylist()] for c in columns]
-            for start, end in slices(texts[0]):
+            for start, end in ranges((sum(map(len, row)) for row in zip(*texts)), SLICE_CHARS):
                 made = []
                 for column in texts:
                     hashes, places, counts = winnow(column[start:end], gram, window)
                     made.append(pa.StructArray.from_arrays(
-                        [list_array(hashes, counts), list_array(places, counts)],
-                        ["hashes", "positions"]))
+                        [list_array(hashes, counts), list_array(places, counts),
+                         hex_texts(hashes, counts)], ["hashes", "positions", "digits"]))
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in keep), *made], [*keep, *columns.values()])
@@ -120,9 +134,3 @@ def likeness(a: str, b: str) -> Column:
     union = F.size(F.array_union(f"{a}.hashes", f"{b}.hashes"))
     shared = F.size(F.array_intersect(f"{a}.hashes", f"{b}.hashes"))
     return F.when(union == 0, F.lit(1.0)).otherwise(shared / union)
-
-
-def fingerprint_text(fingerprint: str) -> Column:
-    """A fingerprint's hashes as one string of eight hex digits each, in text order."""
-    return F.array_join(F.transform(f"{fingerprint}.hashes", lambda h: F.lower(F.lpad(
-        F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")

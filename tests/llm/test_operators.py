@@ -23,9 +23,11 @@ from postwave.llm.resharding import (cheapest_transfers, equal_capacities, resha
                                      rewrite_shards)
 from postwave.llm.sentencepiece_codec import PieceCodec, decode_documents, encode_documents
 from postwave.llm.simhash import near_duplicate_groups, simhash, without_near_duplicates
+from postwave.llm.text_arrays import code_points
 from postwave.llm.threshold_search import scaled_vectors, top_k
 from postwave.llm.web_archives import arc_records, convert_to_warc, key_of_record_id, read_warc
-from postwave.llm.winnowing import GRAM, WINDOW, likeness, winnow, with_fingerprints
+from postwave.llm.winnowing import (GRAM, WINDOW, _rolling_hashes, hex_texts, likeness, winnow,
+                                     with_fingerprints)
 from postwave.llm.wrappers import extract_main_text
 from postwave.session import fresh_folder
 
@@ -124,6 +126,32 @@ def test_winnowing_finds_shared_passages(docs, empty):
     assert with_fingerprints(empty, {"text": "one"}).count() == 0
 
 
+def plain_winnow(hashes):
+    """Kept places by the definition: every window's smallest hash, the rightmost on ties."""
+    kept = []
+    for start in range(1 - WINDOW, len(hashes)) if hashes else ():
+        window = range(max(start, 0), min(start + WINDOW, len(hashes)))
+        place = min(window, key=lambda i: (hashes[i], -i))
+        if not kept or kept[-1] != place:
+            kept.append(place)
+    return kept
+
+
+def test_winnowing_equals_a_plain_loop():
+    r = random.Random(9)
+    texts = ["".join(r.choice("ab 日😀") for _ in range(r.randrange(200))) for _ in range(60)]
+    texts += ["", "a", "a" * 500, "ab" * 300, "\0" * 40]
+    hashes, places, counts = winnow(texts)
+    digits, ends = hex_texts(hashes, counts).to_pylist(), counts.cumsum()
+    for text, end, count, written in zip(texts, ends, counts, digits):
+        filled = text.ljust(GRAM, "\0") if text else ""
+        grams = [filled[i:i + GRAM] for i in range(len(filled) - GRAM + 1)]
+        own = [int(_rolling_hashes(code_points([g])[0], GRAM)[0]) for g in grams]
+        kept = plain_winnow(own)
+        assert places[end - count:end].tolist() == kept
+        assert written == "".join(f"{own[i]:08x}" for i in kept)
+
+
 def test_short_edited_texts_stay_alike():
     # Made-up lines whose last quarter is replaced.
     r = random.Random(6)

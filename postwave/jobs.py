@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postwave.functions.times import day_bucket as bucket
 from postwave.operators import activity, communities, documents, fetches
+from postwave.operators import keyword_review as review
 from postwave.operators import listings as listing_ops
 from postwave.operators import messages as message_ops
 from postwave.operators import newest, recovery, search, stats, trends
@@ -219,6 +220,11 @@ def keyword_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.keyword_newest(_listings(spark, data_dir), _runs(spark, data_dir))
 
 
+def keyword_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community: whether a keyword follows it, its posts, and posts elsewhere naming it."""
+    return review.keyword_review(_listings(spark, data_dir), _runs(spark, data_dir))
+
+
 def quarantine_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good posts of rejected listings that no valid listing holds."""
     return recovery.quarantine_recover(_listings(spark, data_dir))

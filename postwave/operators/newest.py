@@ -36,7 +36,10 @@ def _child(key: str) -> str:
 
 
 def latest_posts(listings: DataFrame) -> DataFrame:
-    """Children of valid listings, one per post id, from the latest fetch of it."""
+    """Children of valid listings, one per post id, from the latest fetch of it.
+
+    Listings fetched at the same time go by their id; within one, the first place counts.
+    """
     rows = explode_children(with_guard(parse_listings(listings)),
                             "listing_id", "fetched_at", only_valid=True)
     posts = V.read_typed(rows, [
@@ -46,10 +49,10 @@ def latest_posts(listings: DataFrame) -> DataFrame:
         ("subreddit", _child("subreddit"), "string"),
         ("title", _child("title"), "string"),
         ("selftext", _child("selftext"), "string"),
-    ], ["listing_id", "fetched_at"])
+    ], ["listing_id", "fetched_at", "pos"])
     fields = F.struct("created_utc", "url", "subreddit", "title", "selftext")
     return (posts.groupBy("post_id")
-            .agg(F.max_by(fields, F.struct("fetched_at", "listing_id")).alias("p"))
+            .agg(F.max_by(fields, F.struct("fetched_at", "listing_id", -F.col("pos"))).alias("p"))
             .select("post_id", "p.*"))
 
 
@@ -111,7 +114,7 @@ WITH latest_run AS (
   SELECT DISTINCT unnest(string_split(default_names, ',')) AS keyword FROM latest_run
   WHERE default_names IS NOT NULL
 ), children AS (
-  SELECT listing_id, fetched_at,
+  SELECT listing_id, fetched_at, pos,
          {V.duck_json_read('c', '$.data.id', 'string')} AS post_id,
          {V.duck_json_read('c', '$.data.created_utc', 'number')} AS created_utc,
          {V.duck_json_read('c', '$.data.url', 'string')} AS url,
@@ -121,7 +124,7 @@ WITH latest_run AS (
   FROM ({DUCK_CHILD_ROWS_SQL}) WHERE reason IS NULL
 ), posts AS (
   SELECT post_id, arg_max(struct_pack(created_utc, url, subreddit, title, selftext),
-                          struct_pack(fetched_at, listing_id)) AS p
+                          struct_pack(fetched_at, listing_id, back := -pos)) AS p
   FROM children GROUP BY post_id
 ), matched AS (
   SELECT k.keyword, s.post_id, s.p.created_utc AS created_utc, s.p.url AS url,

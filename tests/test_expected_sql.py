@@ -7,8 +7,8 @@ import pytest
 from oracle import assert_same, duck
 from postwave import jobs
 from postwave.operators import listings as listing_ops
-from postwave.operators import (communities, documents, fetches, messages, newest, recovery,
-                                search, stats, trends)
+from postwave.operators import (communities, documents, fetches, keyword_review, messages,
+                                newest, recovery, search, stats, trends)
 from postwave.plans import ingest, landing, refresh, staging, strict, takedown
 from postwave.sources import lake, listings
 
@@ -53,6 +53,7 @@ EXPECTED = {
     "trending_terms": trends.TRENDING_TERMS_SQL,
     "lake_takedown": takedown.LAKE_TAKEDOWN_SQL,
     "quarantine_recover": recovery.QUARANTINE_RECOVER_SQL,
+    "keyword_review": keyword_review.KEYWORD_REVIEW_SQL,
     "fetch_gap_report": fetches.FETCH_GAP_REPORT_SQL,
     "post_score_growth": fetches.POST_SCORE_GROWTH_SQL,
     "lake_land_restart_report": landing.LANDING_REPORT_SQL,

@@ -22,6 +22,8 @@ from postwave.schemas import LAKE_COLUMNS
 from postwave.sources.tables import table_path
 
 LAKE_FOLDERS = ("lake_posts", "lake_posts_legacy")
+# Types that hold every number of a column whose files disagree.
+WIDEST = {T.FloatType(): T.DoubleType(), T.IntegerType(): T.LongType()}
 
 
 def conform_column(df: DataFrame, name: str, dtype) -> Column:
@@ -54,14 +56,26 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     except Py4JJavaError as e:
         if "CANNOT_MERGE" not in str(e.java_exception):
             raise
-    widest = {T.FloatType(): T.DoubleType(), T.IntegerType(): T.LongType()}
     return spark.read.schema(T.StructType(
-        [T.StructField(n, widest.get(t, t)) for n, t in LAKE_COLUMNS])).parquet(path)
+        [T.StructField(n, WIDEST.get(t, t)) for n, t in LAKE_COLUMNS])).parquet(path)
+
+
+def read_declared(spark: SparkSession, path: str) -> DataFrame:
+    """The declared columns of a lake folder, each number in its widest form.
+
+    Types come from one file's footer, and Spark widens the numbers of other files, so the
+    footers of a large folder aren't all read before a query starts.  A column that the one
+    file lacks is read with its declared type from those that have it.
+    """
+    one = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    types = [(n, one.get(n, t)) for n, t in LAKE_COLUMNS]
+    return spark.read.schema(T.StructType(
+        [T.StructField(n, WIDEST.get(t, t)) for n, t in types])).parquet(path)
 
 
 def lake_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All rows of all lake folders, conformed; repeated rows stay."""
-    frames = [lake_conform(read_folder(spark, p)) for p in paths]
+    frames = [lake_conform(read_declared(spark, p)) for p in paths]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

@@ -178,3 +178,14 @@ def test_files_that_disagree_on_a_type(spark, tmp_path, first):
     assert got.columns == LAKE_NAMES
     assert sorted((r.SCORE, r.USER_NAME, r.SUBREDDIT_SUBSCRIBER_COUNT, r.URL)
                   for r in got.collect()) == [(1.5, "a", 7, None), (2.5, "a", 7, None)]
+
+
+def test_files_that_lack_columns(spark, tmp_path):
+    folder = str(tmp_path / "lake")
+    for columns in (["URL"], ["URL", "SCORE", "WLS"], ["WLS", "SUBREDDIT_SUBSCRIBER_COUNT"]):
+        types = {"SCORE": "float", "WLS": "double", "SUBREDDIT_SUBSCRIBER_COUNT": "int"}
+        spark.range(1).select(*[F.lit("3").cast(types.get(c, "string")).alias(c) for c in columns]
+                              ).write.mode("append").parquet(folder)
+    got = lake_scan(spark, [folder]).agg(
+        F.count("URL"), F.count("SCORE"), F.sum("WLS"), F.sum("SUBREDDIT_SUBSCRIBER_COUNT")).first()
+    assert tuple(got) == (2, 1, 6.0, 3)

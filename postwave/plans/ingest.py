@@ -75,6 +75,15 @@ def publish_rows(guarded: DataFrame) -> DataFrame:
         "run_id", "fetched_at", "reason")
 
 
+def clustered_by_topic(rows: DataFrame) -> DataFrame:
+    """Published rows gathered by kind and topic, so that a topic is written in few files.
+
+    Spark splits a topic that is too large for one task.
+    """
+    return (rows.hint("rebalance", F.col(KIND), F.col(TOPIC_FOLDER))
+            .sortWithinPartitions(KIND, TOPIC_FOLDER, "listing_id", "pos"))
+
+
 @dataclass
 class IngestOutput:
     records: str
@@ -89,14 +98,10 @@ def hourly_ingest(spark: SparkSession, listings: DataFrame, dag_runs: DataFrame,
     ``<target>/kind=records/topic_folder=<topic>`` and rejected listings,
     with their reason, under ``<target>/kind=quarantine``.  The exact topic
     stays a data column; the folder name is only a layout, since partition
-    values lose '' and leading zeros on the way back.  Rows are gathered by
-    kind and topic, so a topic lands in few files; Spark splits a topic that
-    is too large for one task.
+    values lose '' and leading zeros on the way back.
     """
-    out = publish_rows(guarded_belonging(listings, dag_runs))
-    (out.hint("rebalance", F.col(KIND), F.col(TOPIC_FOLDER))
-     .sortWithinPartitions(KIND, TOPIC_FOLDER, "listing_id", "pos")
-     .write.mode("append").option("compression", "zstd")
+    out = clustered_by_topic(publish_rows(guarded_belonging(listings, dag_runs)))
+    (out.write.mode("append").option("compression", "zstd")
      .partitionBy(KIND, TOPIC_FOLDER).parquet(target))
     return IngestOutput(f"{target}/{KIND}=records", f"{target}/{KIND}=quarantine")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postwave.operators.listings import with_guard
 from postwave.plans.ingest import (KIND, QUARANTINE_SCHEMA, RECORD_SCHEMA, TOPIC_FOLDER,
-                                   publish_rows)
+                                   clustered_by_topic, publish_rows)
 from postwave.sources.listings import parse_listings, search_run_items
 from postwave.streaming.runner import read_batches, run_available, write_batch
 
@@ -27,8 +27,8 @@ def start_listing_ingest(listing_stream: DataFrame, dag_runs: DataFrame, target:
     belonging = listing_stream.join(items, ["run_id", "keyword"], "left_semi")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(publish_rows(with_guard(parse_listings(batch))), batch_id, target,
-                    (KIND, TOPIC_FOLDER))
+        rows = publish_rows(with_guard(parse_listings(batch)))
+        write_batch(clustered_by_topic(rows), batch_id, target, (KIND, TOPIC_FOLDER))
 
     writer = belonging.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -66,6 +66,15 @@ def test_listing_stream_restart_equals_batch(spark, odd, tmp_path):
         F.sum("rejected_listings")).first()[0]
 
 
+def test_listing_stream_writes_few_files(spark, odd, tmp_path):
+    release(split_into_files(f"{odd}/listings.parquet", str(tmp_path / "in"), 12))
+    stream = file_stream(spark, str(tmp_path / "in"), schema_of(spark, f"{odd}/listings.parquet"))
+    runs, out = spark.read.parquet(f"{odd}/dag_runs.parquet"), tmp_path / "out"
+    listing_ingest_until_done(spark, stream, runs, str(out), str(tmp_path / "checkpoint"))
+    topics = list((out / "kind=records").iterdir())
+    assert topics and all(len(list(t.rglob("*.parquet"))) == 1 for t in topics)
+
+
 def test_topic_landing_restart_equals_batch(spark, odd, tmp_path):
     src = f"{odd}/topic_records.parquet"
     staged = split_into_files(src, str(tmp_path / "in"), 4)

@@ -6,7 +6,9 @@ that the stage before it kept.  All but the last return the columns of ``documen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.llm.jobs import piece_model
@@ -22,21 +24,32 @@ LEAST_LANGUAGE_SCORE = 0.25
 LEAST_QUALITY = 0.5
 
 
+def keep_judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], results: list[str],
+                keep: Column) -> DataFrame:
+    """Documents for which ``keep`` holds once ``judge`` has added the columns ``results``.
+
+    Columns of the same names that the documents already have come back unchanged.
+    """
+    own = {c: f"own {c}" for c in docs.columns if c.lower() in results}
+    return judge(docs.withColumnsRenamed(own)).where(keep).select(
+        *[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; without labelled ones, texts with no letter."""
     model = learn_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != UNDETERMINED)
-                       & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return keep_judged(docs, lambda d: identify_languages(d, model), ["lang_pred", "lang_score"],
+                       (F.col("lang_pred") != UNDETERMINED)
+                       & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good; without a model all stay."""
     model = learn_quality(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model).where(
-        F.coalesce(F.col("quality_score") >= LEAST_QUALITY, F.lit(True))).select(*docs.columns)
+    return keep_judged(docs, lambda d: score_quality(d, model), ["quality_score"],
+                       F.coalesce(F.col("quality_score") >= LEAST_QUALITY, F.lit(True)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

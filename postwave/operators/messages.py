@@ -75,7 +75,12 @@ def enrich_for_storage(decoded: DataFrame, load_time: Column, *keep: str) -> Dat
 
 
 def with_message_position(stored: DataFrame) -> DataFrame:
-    """Stored lake rows keyed as topic, partition and offset, then the lake columns."""
+    """Stored lake rows keyed as topic, partition and offset, then the lake columns.
+
+    The rows have both ``topic`` and ``TOPIC``.  Spark writes and reads such rows only in a
+    session that tells names apart by case, so the session of ``stored`` does from now on.
+    """
+    stored.sparkSession.conf.set("spark.sql.caseSensitive", "true")
     return stored.select(*[F.col(v).alias(k) for k, v in STORED_POSITION.items()],
                          *[n for n, _ in LAKE_COLUMNS])
 

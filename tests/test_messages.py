@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 import plain
 from postwave import jobs
@@ -67,3 +69,17 @@ def test_post_enrich_and_landing_agree(spark, odd):
 
     assert types(landed) == types(enriched)
     assert sorted(map(tuple, landed.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
+
+
+@pytest.mark.parametrize("name", ["lake_land_batch"])
+def test_landed_posts_can_be_written_and_read(spark, tmp_path, name):
+    # Made-up messages: one post and one broken record.
+    records = spark.createDataFrame([("t", 0, 0, "data", '{"TITLE": "a", "TS": 5}', None),
+                                     ("t", 0, 1, "data", '{"TITLE"', None)], TOPIC_RECORD_SCHEMA)
+    records = records.withColumn("timestamp", F.lit("2024-12-01 00:00:00").cast("timestamp"))
+    records.write.parquet(f"{tmp_path}/topic_records.parquet")
+    spark.conf.set("spark.sql.caseSensitive", "false")
+    posts = getattr(jobs, name)(spark, str(tmp_path))
+    posts.write.parquet(f"{tmp_path}/posts")
+    (row,) = spark.read.parquet(f"{tmp_path}/posts").collect()
+    assert (row["topic"], row["TOPIC"], row["TITLE"], row["TS"]) == ("t", "t", "a", "5")

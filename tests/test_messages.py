@@ -71,7 +71,7 @@ def test_post_enrich_and_landing_agree(spark, odd):
     assert sorted(map(tuple, landed.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
 
 
-@pytest.mark.parametrize("name", ["lake_land_batch", "post_enrich"])
+@pytest.mark.parametrize("name", ["lake_land_batch", "post_enrich", "topic_lake_stream"])
 def test_landed_posts_can_be_written_and_read(spark, tmp_path, name):
     # Made-up messages: one post and one broken record.
     records = spark.createDataFrame([("t", 0, 0, "data", '{"TITLE": "a", "TS": 5}', None),

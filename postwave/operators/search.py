@@ -52,6 +52,23 @@ def term_document_frequency(index: DataFrame) -> DataFrame:
                                      F.sum("tf").cast("bigint").alias("occurrences"))
 
 
+def matching_posts(asked: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows of ``asked`` with every post that holds all their ``qterms``, and its score.
+
+    The asked terms of a post are gathered once for all requests.  A request looks only at posts
+    that hold its longest term, which is seldom a common one.
+    """
+    wanted = asked.select(F.explode("qterms").alias("term")).distinct()
+    posts = (index.join(wanted, "term", "left_semi").groupBy("url")
+             .agg(F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("held")))
+    longest = F.array_max(F.transform("qterms", lambda t: F.struct(F.length(t), t.alias("term"))))
+    found = (posts.select("url", "held", F.explode(F.map_keys("held")).alias("term"))
+             .join(asked.withColumn("term", longest["term"]), "term"))
+    # A term that the post lacks makes the sum null.
+    score = F.aggregate("qterms", F.lit(0).cast("bigint"), lambda sum_, t: sum_ + F.col("held")[t])
+    return found.select(*asked.columns, "url", score.alias("score")).where("score is not null")
+
+
 def post_search(requests: DataFrame, index: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
     """Top-k posts holding all terms of each request, by summed tf then URL."""
     req = (requests
@@ -127,11 +144,8 @@ FROM ranked WHERE rank <= k_eff
 def search_request_log(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Per request: whether its query has a term, and how many posts hold all its terms."""
     asked = requests.select("request_id", F.array_distinct(terms("query")).alias("qterms"))
-    wanted = asked.select("request_id", F.size("qterms").alias("nterms"),
-                          F.explode("qterms").alias("term"))
-    matches = (wanted.join(index, "term").groupBy("request_id", "nterms", "url")
-               .agg(F.count(F.lit(1)).alias("held")).where("held = nterms")
-               .groupBy("request_id").agg(F.count(F.lit(1)).alias("matches")))
+    matches = (matching_posts(asked, index).groupBy("request_id")
+               .agg(F.count(F.lit(1)).alias("matches")))
     return asked.join(matches, "request_id", "left").select(
         "request_id", (F.size("qterms") > 0).alias("has_terms"),
         F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"))

@@ -67,3 +67,11 @@ def test_hot_topic_and_author_stay_exact(spark):
     # Distinct URLs are shuffled on (topic, URL), so the hot topic spreads over tasks.
     text = plan(stats.distinct_posts_per_topic(lake))
     assert re.search(r"hashpartitioning\(TOPIC#\d+, URL#\d+", text)
+
+
+def exchanges(df) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan(df)))
+
+
+def test_request_log_shuffles_no_row_per_request_and_post(spark, odd):
+    assert not [e for e in exchanges(jobs.search_request_log(spark, odd)) if "request_id" in e and "url" in e]

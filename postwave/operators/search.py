@@ -72,16 +72,10 @@ def matching_posts(asked: DataFrame, index: DataFrame) -> DataFrame:
 def post_search(requests: DataFrame, index: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
     """Top-k posts holding all terms of each request, by summed tf then URL."""
     req = (requests
-           .withColumn("qterms", F.array_distinct(terms("query")))
-           .withColumn("k_eff", F.coalesce(F.col("k"), F.lit(default_k)))
+           .select("request_id", F.array_distinct(terms("query")).alias("qterms"),
+                   F.coalesce(F.col("k"), F.lit(default_k)).alias("k_eff"))
            .filter((F.col("k_eff") >= 1) & (F.size("qterms") >= 1)))
-    req_terms = req.select("request_id", "k_eff", F.size("qterms").alias("nterms"),
-                           F.explode("qterms").alias("term"))
-    hits = (req_terms.join(index, "term")
-            .groupBy("request_id", "url")
-            .agg(F.count(F.lit(1)).alias("matched"), F.sum("tf").alias("score"),
-                 F.first("nterms").alias("nterms"), F.first("k_eff").alias("k_eff"))
-            .filter(F.col("matched") == F.col("nterms")))
+    hits = matching_posts(req, index).select("request_id", "k_eff", "url", "score")
     order = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("url"))
     # A literal bound (the largest k asked) lets Spark keep at most that many
     # rows per request in each task before the shuffle; each request's own k

@@ -75,3 +75,7 @@ def exchanges(df) -> list[str]:
 
 def test_request_log_shuffles_no_row_per_request_and_post(spark, odd):
     assert not [e for e in exchanges(jobs.search_request_log(spark, odd)) if "request_id" in e and "url" in e]
+
+
+def test_search_shuffles_no_row_per_request_and_post(spark, odd):
+    assert not [e for e in exchanges(jobs.post_search(spark, odd)) if "request_id" in e and "url" in e]

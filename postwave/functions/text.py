@@ -35,3 +35,21 @@ def terms(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     raw = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(TERM_PATTERN), F.lit(0))
     return F.transform(raw, lambda t: F.lower(t))
+
+
+def term_counts(*cols: Column | str) -> Column:
+    """Array of (term, n): each term of the texts together with its number of occurrences."""
+    def starts(words: Column) -> Column:
+        return F.array_compact(F.transform(words, lambda word, i: F.when(
+            (i == 0) | (word != F.get(words, i - 1)), i)))
+
+    def runs(words: Column, first: Column) -> Column:
+        return F.transform(first, lambda at, i: F.struct(
+            F.get(words, at).alias("term"),
+            (F.coalesce(F.get(first, i + 1), F.size(words)) - at).alias("n")))
+
+    # Equal terms stand together once sorted.  An array of one value names it, so that it is
+    # made once and not again for each term.
+    words = F.array_sort(F.concat(*[terms(c) for c in cols]))
+    return F.flatten(F.transform(F.array(words), lambda w: F.flatten(
+        F.transform(F.array(starts(w)), lambda first: runs(w, first)))))

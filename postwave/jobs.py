@@ -305,7 +305,7 @@ def _index_folder(spark: SparkSession, data_dir: str) -> str:
 
 def search_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored term table of the lake, built if none fits the lake's files; read back."""
-    return search_store.read_index(spark, _index_folder(spark, data_dir))
+    return search_store.read_index(spark, _index_folder(spark, data_dir), segment=0)
 
 
 def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +323,7 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _asked_index(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
     return search_store.read_index(spark, _index_folder(spark, data_dir),
-                                   search.asked_terms(requests))
+                                   search.asked_terms(requests), segment=0)
 
 
 def post_search(spark: SparkSession, data_dir: str) -> DataFrame:

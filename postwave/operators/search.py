@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwave.functions.text import terms
+from postwave.functions.text import term_counts, terms
 from postwave.sources.lake import LAKE_SCAN_SQL
 
 DEFAULT_K = 10
@@ -27,18 +27,17 @@ INDEX_SCHEMA = T.StructType([
 
 def search_index(lake: DataFrame) -> DataFrame:
     """(term, url, tf) over the titles and texts of posts with a URL."""
-    versions = (lake.filter(F.col("URL").isNotNull())
-                .select("URL", "TITLE", "TEXT").distinct()
-                .withColumn("version", F.xxhash64(
-                    F.col("TITLE").isNull(), "TITLE", F.col("TEXT").isNull(), "TEXT")))
-    # A hash names the version, so a task that runs again gives it the same name.  It passes
-    # over nulls, which the two marks tell apart.
-    words = versions.select(
-        F.col("URL").alias("url"), "version",
-        F.explode(F.concat(terms("TITLE"), terms("TEXT"))).alias("term"))
-    per_version = words.groupBy("url", "version", "term").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_version.groupBy("term", "url").agg(F.max("n").cast("bigint").alias("tf"))
+    # The versions of a post are gathered as texts, and its terms are merged in one row.  So no
+    # row per post and term is shuffled or held before the result.
+    posts = (lake.filter(F.col("URL").isNotNull()).groupBy(F.col("URL").alias("url"))
+             .agg(F.collect_set(F.struct("TITLE", "TEXT")).alias("versions")))
+    counts = posts.select("url", F.array_sort(F.flatten(F.transform(
+        "versions", lambda v: term_counts(v["TITLE"], v["TEXT"])))).alias("counts"))
+    # Sorted by term and count, the last entry of a term has its largest count.
+    largest = F.filter("counts", lambda c, i: ~c["term"].eqNullSafe(
+        F.get("counts", i + 1)["term"]))
+    return counts.select("url", F.inline(largest)).select(
+        "term", "url", F.col("n").cast("bigint").alias("tf"))
 
 
 def asked_terms(requests: DataFrame) -> DataFrame:

@@ -40,11 +40,17 @@ def store_segment(index: DataFrame, folder: str, segment: int) -> None:
      .partitionBy(SEGMENT, BUCKET).parquet(folder))
 
 
-def read_index(spark: SparkSession, folder: str, asked: DataFrame | None = None) -> DataFrame:
+def read_index(spark: SparkSession, folder: str, asked: DataFrame | None = None,
+               segment: int | None = None) -> DataFrame:
     """The term table over all segments, or only the rows of the terms in ``asked``.
 
     ``asked`` has a column ``term``; buckets that none of its terms falls into aren't read.
+    With ``segment``, only that one is read; it has one row per term and post already, so
+    nothing is merged.
     """
+    if segment is not None:
+        return _stored_rows(spark, folder, asked).where(F.col(SEGMENT) == segment).select(
+            *INDEX_SCHEMA.names)
     return merge_segments(_stored_rows(spark, folder, asked)).select(*INDEX_SCHEMA.names)
 
 
@@ -85,8 +91,8 @@ def _lake_state(spark: SparkSession, paths: Sequence[str]) -> str:
 def lake_index(spark: SparkSession, lake: DataFrame, paths: Sequence[str]) -> str:
     """The folder of the index of the lake in ``paths``, built only if the lake has changed.
 
-    A list of finished indexes lies beside them in the shared folder, so that searches of any
-    session find the one that fits the lake's present files.
+    The whole index is segment 0.  A list of finished indexes lies beside them in the shared
+    folder, so that searches of any session find the one that fits the lake's present files.
     """
     state, built = _lake_state(spark, paths), f"{shared_root(spark)}/postwave/search-indexes"
     try:

@@ -79,3 +79,7 @@ def test_request_log_shuffles_no_row_per_request_and_post(spark, odd):
 
 def test_search_shuffles_no_row_per_request_and_post(spark, odd):
     assert not [e for e in exchanges(jobs.post_search(spark, odd)) if "request_id" in e and "url" in e]
+
+
+def test_stored_index_is_read_without_a_shuffle(spark, odd):
+    assert exchanges(jobs.search_index_load(spark, odd)) == []

@@ -25,9 +25,12 @@ def trending_terms(lake: DataFrame, kept: int = TERMS_KEPT) -> DataFrame:
         day_bucket("ETL_DATE").cast("date").alias("date"), F.col("TOPIC").alias("topic"), "URL",
         "TITLE", "TEXT").where("date is not null")
     begin = dated.agg(F.min("date")).first()[0]
-    # Sightings of one version of a post are joined before their texts are cut into terms.
-    held = dated.distinct().select("date", "topic", "URL", F.explode(F.array_distinct(
-        F.concat(terms("TITLE"), terms("TEXT")))).alias("term")).distinct()
+    # A post's versions of a day are gathered before they are cut into terms, so that tasks hold
+    # texts and counts, but no row per post and term.
+    versions = dated.groupBy("date", "topic", "URL").agg(
+        F.collect_set(F.struct("TITLE", "TEXT")).alias("versions"))
+    held = versions.select("date", "topic", F.explode(F.array_distinct(F.flatten(F.transform(
+        "versions", lambda v: F.concat(terms(v["TITLE"]), terms(v["TEXT"])))))).alias("term"))
     daily = held.groupBy("date", "topic", "term").agg(F.count(F.lit(1)).alias("posts"))
     week = (Window.partitionBy("topic", "term").orderBy(F.unix_date("date"))
             .rangeBetween(-DAYS_BEFORE, -1))

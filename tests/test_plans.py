@@ -83,3 +83,7 @@ def test_search_shuffles_no_row_per_request_and_post(spark, odd):
 
 def test_stored_index_is_read_without_a_shuffle(spark, odd):
     assert exchanges(jobs.search_index_load(spark, odd)) == []
+
+
+def test_trending_terms_shuffle_no_row_per_post_and_term(spark, odd):
+    assert not [e for e in exchanges(jobs.trending_terms(spark, odd)) if "URL" in e and "term" in e]

@@ -87,3 +87,8 @@ def test_stored_index_is_read_without_a_shuffle(spark, odd):
 
 def test_trending_terms_shuffle_no_row_per_post_and_term(spark, odd):
     assert not [e for e in exchanges(jobs.trending_terms(spark, odd)) if "URL" in e and "term" in e]
+
+
+def test_search_index_shuffles_posts_once(spark, odd):
+    from postwave.operators.search import search_index
+    assert exchanges(search_index(jobs.lake(spark, odd))) == ["URL"]

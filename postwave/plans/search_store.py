@@ -64,7 +64,8 @@ def _stored_rows(spark: SparkSession, folder: str, asked: DataFrame | None = Non
 
 def merge_segments(rows: DataFrame, updated: int = 0) -> DataFrame:
     """One row per term and post; ``tf_before`` is its frequency before segment ``updated``."""
-    return rows.groupBy("term", "url").agg(
+    # A task seldom reads an entry twice, so merging before the shuffle would only fill memory.
+    return rows.repartition("term", "url").groupBy("term", "url").agg(
         F.max("tf").alias("tf"),
         F.max(F.when(F.col(SEGMENT) < updated, F.col("tf"))).alias("tf_before"))
 

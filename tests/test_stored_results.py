@@ -71,6 +71,13 @@ def test_index_update_equals_a_rebuild_and_repeats_change_nothing(spark, tmp_pat
         assert [r[:3] for r in rows(again)] == [r[:3] for r in updated]
 
 
+def test_index_update_holds_no_entries_before_it_shuffles_them(spark, tmp_path):
+    posts = _lake(spark, [("u1", "apple pear", None)])
+    plan = search_store.update_index(spark, posts, str(tmp_path), 1)._jdf.queryExecution()
+    merged, *read = plan.executedPlan().toString().split("Exchange")
+    assert "HashAggregate" in merged and len(read) == 1 and "Aggregate" not in read[0]
+
+
 def test_index_is_built_once_for_a_state_of_the_lake(spark, odd):
     posts, paths = jobs.lake(spark, odd), lake_folders(odd)
     first = search_store.lake_index(spark, posts, paths)
